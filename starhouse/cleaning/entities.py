@@ -5,19 +5,17 @@ that is null on clean rows. The order of the rules is part of the result.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.config import CATEGORY_SYNONYMS, COUNTRY_SYNONYMS, STATUS_SYNONYMS, Synonyms
+from starhouse.config import CATEGORY_SYNONYMS, COUNTRY_SYNONYMS, STATUS_SYNONYMS
 from starhouse.functions.dates import epoch_ms_to_timestamp, read_date
 from starhouse.functions.numbers import line_total, read_money, read_number, to_cents
 from starhouse.functions.text import canonical, is_valid_email
 from starhouse.operators.frames import tidy_columns
 from starhouse.operators.joins import lookup
-from starhouse.operators.rules import KeepFirst, Known, Require, Rule, accepted, apply_rules
+from starhouse.operators.rules import KeepFirst, Known, Require, Rule, apply_rules
 from starhouse.schemas import (
     CUSTOMER_FIELDS,
     MONEY,
@@ -26,7 +24,6 @@ from starhouse.schemas import (
     ORDER_FIELDS,
     PRODUCT_FIELDS,
 )
-from starhouse.sources.tables import ShopTables
 
 MALFORMED_EMAIL = "malformed email"
 UNKNOWN_COUNTRY = "unknown country"
@@ -164,37 +161,3 @@ def label_missing_amounts(raw_orders: DataFrame, prices: DataFrame) -> DataFrame
         "amount", line_total(F.col("price"), F.col("quantity")).try_cast(MONEY)
     )
     return apply_rules(priced, [Require(MISSING_AMOUNT, F.col("amount").isNotNull())])
-
-
-@dataclass(frozen=True)
-class LabelledSources:
-    """All four sources labelled together, with facts checked against the clean dimensions.
-
-    Each frame is planned when it is first asked for.
-    """
-
-    raw: ShopTables
-    synonyms: Synonyms = field(default_factory=Synonyms)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return label_customers(self.raw.customers, self.synonyms.countries)
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return label_products(self.raw.products, self.synonyms.categories)
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        customers, products = accepted(self.customers), accepted(self.products)
-        return label_orders(self.raw.orders, customers, products, self.synonyms.statuses)
-
-    @cached_property
-    def web_events(self) -> DataFrame:
-        return label_web_events(self.raw.web_events, accepted(self.customers))
-
-    @cached_property
-    def order_keys(self) -> DataFrame:
-        """The orders' customer and product ids straight from the scan, for finding hot keys."""
-        keys = ["customer_id", "product_id"]
-        return tidy_columns(self.raw.orders.select(keys), keys)

@@ -7,7 +7,6 @@ from starhouse.operators.frames import cast_to, named, union_all
 from starhouse.operators.rules import rejected
 from starhouse.schemas import ENTITIES, Entity, with_rejection
 from starhouse.sources.store import Store
-from starhouse.sources.tables import ShopTables
 
 CLEANED_TABLES = {
     **{entity.clean_table: entity.clean_schema for entity in ENTITIES},
@@ -50,11 +49,6 @@ def read_labelled(store: Store, clean_table: str, reject_table: str) -> DataFram
     return union_all([store.read(clean_table), store.read(reject_table).drop("rejected_at")])
 
 
-def read_clean(cleaned: Store) -> ShopTables:
-    """The four clean tables."""
-    return ShopTables(*(cleaned.read(entity.clean_table) for entity in ENTITIES))
-
-
 def read_rejects(cleaned: Store) -> DataFrame:
     """All four reject tables as one, with each row's id, or its user, as ``record_key``."""
     return union_all(

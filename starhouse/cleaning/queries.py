@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.cleaning.entities import LabelledSources, label_missing_amounts
+from starhouse.cleaning.entities import label_missing_amounts
+from starhouse.cleaning.labelled import LabelledSources
 from starhouse.cleaning.quarantine import open_cleaned, read_labelled, sort_out, store_entity
 from starhouse.config import Synonyms
 from starhouse.schemas import (

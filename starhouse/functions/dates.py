@@ -55,3 +55,8 @@ def epoch_ms_to_timestamp(millis: Column, unit_ms: int = SECOND_MS) -> Column:
     """The time rounded down to a whole unit; null outside the years 1 to 9999."""
     rounded = millis - F.pmod(millis, F.lit(unit_ms))
     return F.when(millis.between(_FIRST_MS, _LAST_MS), F.timestamp_millis(rounded))
+
+
+def utc_date(time: Column) -> Column:
+    """The calendar day of a timestamp in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(time) / (24 * HOUR_MS)).cast("int"))

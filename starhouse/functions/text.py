@@ -38,12 +38,13 @@ MISSING_MARKERS = (
 # A valid email: no white space, one @ with text before it, and a dot inside the domain.
 EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _CSV_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def null_if_missing(value: Column) -> Column:
-    """Null for a missing-value marker. Padding counts, so ``' NA'`` stays text."""
-    return F.when(~value.isin(*MISSING_MARKERS), value)
+def null_if_missing(column: str) -> Column:
+    """The named column with null for a missing-value marker. A padded marker stays text."""
+    return F.expr(f"if(`{column}` IN ({_MARKER_LIST}), NULL, `{column}`)")
 
 
 def trim(value: Column) -> Column:
@@ -51,9 +52,20 @@ def trim(value: Column) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
-def tidy(value: Column) -> Column:
-    """Null if missing, else trimmed. A value of nothing but white space becomes empty."""
-    return trim(null_if_missing(value))
+def tidy(column: str) -> Column:
+    """The named column, null if missing and else trimmed; plain white space becomes empty.
+
+    This runs on every field of every row. Most values begin and end with a visible ASCII byte, and
+    testing for that costs a quarter of a trim.
+    """
+    value = f"`{column}`"
+    return F.expr(
+        f"""CASE WHEN {value} IN ({_MARKER_LIST}) THEN NULL
+                 WHEN {value} >= '!' AND {value} < '~'
+                      AND substring(binary({value}), -1) BETWEEN binary('!') AND binary('~')
+                 THEN {value}
+                 ELSE btrim({value}, '{WHITE_SPACE}') END"""
+    )
 
 
 def is_valid_email(email: Column) -> Column:

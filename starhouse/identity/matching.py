@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.cleaning.entities import UNKNOWN_CUSTOMER, LabelledSources, normalise_customers
+from starhouse.cleaning.entities import UNKNOWN_CUSTOMER, normalise_customers
+from starhouse.cleaning.labelled import LabelledSources
 from starhouse.functions.text import is_valid_email
 from starhouse.operators.components import connected_components
 from starhouse.operators.frames import named, union_all
 from starhouse.operators.joins import lookup
-from starhouse.operators.rules import accepted
 from starhouse.operators.similarity import pairs_within_one_edit
 from starhouse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def propose_customers(labelled: LabelledSources) -> DataFrame:
     clusters = identity_clusters(labelled.raw.customers).where(F.col("cluster_size") > 1)
     linked = materialize(clusters.drop("email_count"), "linked-customers")
     survivors = (
-        linked.join(accepted(labelled.customers), "customer_id", "left_semi")
+        linked.join(labelled.known_customers, "customer_id", "left_semi")
         .groupBy("cluster_id")
         .agg(*named(proposed_customer_id=F.min("customer_id"), survivors=F.count("*")))
         .where(F.col("survivors") == 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import count_total
 from starhouse.operators.joins import lookup
+from starhouse.reports.sales import order_details
 from starhouse.sources.scratch import materialize
 
 _ATTRIBUTES = ("country", "category")
@@ -43,9 +44,7 @@ def score_recent_orders(
 
 
 def _described(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    located = lookup(orders, customers.select("customer_id", "country"), "customer_id")
-    categories = products.select("product_id", "category")
-    return lookup(located, categories, "product_id", keys_like=orders).select(
+    return order_details(orders, customers, products).select(
         *("order_id", "order_date", "amount", *_ATTRIBUTES),
         (F.col("status") == "Cancelled").alias("cancelled"),
         F.round(F.log1p(F.abs("amount")), 1).alias("log_amount"),

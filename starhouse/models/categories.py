@@ -2,14 +2,15 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.frames import named
 
-_HASH_BUCKETS = 1 << 16
+_MAX_TERMS = 1 << 16
+_MIN_ROWS_PER_TERM = 2
 _PRICE_BANDS_PER_DOUBLING = 1.5
 _SMOOTHING = 0.5
 
@@ -18,21 +19,20 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """``products`` with a ``predicted_category`` and the model's ``confidence`` in it.
 
     Naive Bayes learns the ``category`` of the ``training`` rows by counting, so it needs no
-    iterations, and hashing bounds the model whatever the vocabulary. Both new columns are null
-    if there is nothing to learn from.
+    iterations. It knows a bounded number of the most common words and price bands. Both new
+    columns are null if there is nothing to learn from.
     """
-    if training.isEmpty():
-        unknown = F.lit(None)
-        return products.select(
-            "*", *named(predicted_category=unknown.cast("string"), confidence=unknown.cast("double"))
-        )
+    min_rows = training.limit(_MIN_ROWS_PER_TERM).count()
+    if not min_rows:
+        unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        return products.selectExpr("*", *unknown)
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_MAX_TERMS, minDF=min_rows),
+        NaiveBayes(featuresCol="counts", smoothing=_SMOOTHING),
     ]
-    indexer, hasher, classifier = Pipeline(stages=stages).fit(_with_terms(training)).stages
-    scored = classifier.transform(hasher.transform(_with_terms(products)))
+    indexer, vocabulary, classifier = Pipeline(stages=stages).fit(_with_terms(training)).stages
+    scored = classifier.transform(vocabulary.transform(_with_terms(products)))
     return scored.select(
         *products.columns,
         *named(
@@ -43,8 +43,10 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_terms(products: DataFrame) -> DataFrame:
+    """Each product's words and price band, and one term for all, so that some term is common."""
     words = F.regexp_extract_all(F.lower(F.ifnull("product_name", F.lit(""))), F.lit(r"(\p{L}+)"))
-    return products.withColumn("terms", F.concat(words, F.array_compact(F.array(_price_band()))))
+    others = F.array_compact(F.array(_price_band(), F.lit("any product")))
+    return products.withColumn("terms", F.array_union(words, others))
 
 
 def _price_band() -> Column:

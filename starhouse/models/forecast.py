@@ -11,7 +11,7 @@ from starhouse.sources.scratch import materialize
 HORIZON_DAYS = 14
 LEVEL_DAYS = 28
 
-# A category's own growth and weekly rhythm count as much as the shop's once it has this many orders.
+# With this many orders, a category's own growth and rhythm count as much as the shop's.
 _PRIOR_ORDERS = 2_000
 _MAX_GROWTH = 2.0
 
@@ -74,5 +74,5 @@ def _growth_until(day: Column) -> Column:
 
 def _weekday_factor(day: Column) -> Column:
     shop = (F.get("shop.weekdays", day % 7) + 1) / F.expr("shop.recent + shop.former + 7")
-    own_orders = F.expr("own.recent + own.former")
-    return 7 * (F.get("own.weekdays", day % 7) + _PRIOR_ORDERS * shop) / (own_orders + _PRIOR_ORDERS)
+    on_weekday = F.get("own.weekdays", day % 7) + _PRIOR_ORDERS * shop
+    return 7 * on_weekday / (F.expr("own.recent + own.former") + _PRIOR_ORDERS)

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.cleaning import entities
+from starhouse.cleaning.labelled import LabelledSources
 from starhouse.functions.dates import DATE_FORMATS, date_format_name
 from starhouse.functions.numbers import read_money
+from starhouse.functions.text import tidy
 from starhouse.operators.frames import named, tidy_columns, union_all
-from starhouse.quality.values import daily_file_date
+from starhouse.operators.rules import KeepRows
+from starhouse.quality.order_files import daily_file_date
 from starhouse.schemas import ORDER_FIELDS
 from starhouse.sources.scratch import materialize
 
@@ -30,7 +33,7 @@ _REJECT_REASONS = (
 _MAD_IN_SIGMAS = 0.6745
 
 
-def score_files(labelled: entities.LabelledSources, threshold: float = 6.0) -> DataFrame:
+def score_files(labelled: LabelledSources, threshold: float = 6.0) -> DataFrame:
     """One row per order file with its most unusual ``metric``, and whether it is ``unusual``.
 
     ``observed`` and ``expected`` are that metric's values and ``score`` is their distance.
@@ -52,7 +55,7 @@ def score_files(labelled: entities.LabelledSources, threshold: float = 6.0) -> D
     )
 
 
-def _measure(labelled: entities.LabelledSources) -> DataFrame:
+def _measure(labelled: LabelledSources) -> DataFrame:
     """Per file, its ``row_count`` and one column for each kind of row that is counted."""
     amount, date_format = F.col("amount"), F.col("date_format")
     written = {
@@ -71,19 +74,35 @@ def _measure(labelled: entities.LabelledSources) -> DataFrame:
         "date_format", date_format_name(F.col("order_date"))
     )
     return counts(texts, {"row_count": F.lit(True), **written}).join(
-        counts(labelled.orders, judged), "source_file"
+        counts(_judged_in_name_order(labelled), judged), "source_file"
     )
 
 
+def _judged_in_name_order(labelled: LabelledSources) -> DataFrame:
+    """The orders as if no file had come late: losing ids to later files does not damage a file."""
+    first_rows = labelled.raw.orders.groupBy(tidy("order_id")).agg(
+        F.min(F.struct("source_file", "row_no"))["row_no"].alias("row_no")
+    )
+    uniqueness = KeepRows(entities.DUPLICATE_ORDER, first_rows)
+    statuses = labelled.synonyms.statuses
+    return entities.label_orders(labelled.raw.orders, *labelled.dimensions, statuses, uniqueness)
+
+
 def _rates(files: DataFrame) -> DataFrame:
     """Shares of rows, compared on the arcsine scale, where chance depends on the file size only."""
     shares = files.unpivot(["source_file", "row_count"], None, "metric", "rows").withColumn(
         "observed", F.col("rows") / F.col("row_count")
     )
-    departure = 2 * (F.asin(F.sqrt("observed")) - F.asin(F.sqrt("expected")))
+    departure = _arcsine("observed") - _arcsine("expected")
     return _departures(_with_median(shares, "expected", F.col("observed"), "metric"), departure)
 
 
+def _arcsine(share: str) -> Column:
+    """Anscombe's form of the transform, which also holds for counts near zero."""
+    rows = F.col("row_count")
+    return 2 * F.asin(F.sqrt((F.col(share) * rows + 3 / 8) / (rows + 3 / 4)))
+
+
 def _volumes(files: DataFrame) -> DataFrame:
     """Row counts, against steady growth and a level for each weekday.
 
@@ -101,8 +120,8 @@ def _volumes(files: DataFrame) -> DataFrame:
         ),
     ).withColumn("weekday", F.coalesce(F.pmod("day", F.lit(7)), F.lit(-1)))
     weekly = Window.partitionBy("weekday").orderBy("day")
-    change = (F.col("size") - F.lag("size").over(weekly)) / (F.col("day") - F.lag("day").over(weekly))
-    changes = dated.where(F.isnotnull("day")).select(change.alias("change"))
+    rise, days = (F.col(name) - F.lag(name).over(weekly) for name in ("size", "day"))
+    changes = dated.where(F.isnotnull("day")).select((rise / days).alias("change"))
     growth = F.zeroifnull(changes.agg(_median(F.col("change"))).scalar() * F.col("day"))
 
     grown = dated.withColumn("growth", growth)

@@ -6,7 +6,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +37,7 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def tidy_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Tidy the named columns in a projection of their own, which later expressions share."""
-    return rows.withColumns({name: tidy(F.col(name)) for name in names})
+    return rows.withColumns({name: tidy(name) for name in names})
 
 
 def named(**expressions: Column) -> list[Column]:

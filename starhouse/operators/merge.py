@@ -63,6 +63,11 @@ def compare_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     return packed(before, "before").join(packed(after, "after"), key, "full")
 
 
+def changed_columns(names: Sequence[str]) -> Column:
+    """The ``names`` that differ between the structs ``before`` and ``after``, joined by commas."""
+    return F.concat_ws(",", *(F.when(~F.expr(f"before.{n} <=> after.{n}"), n) for n in names))
+
+
 def label_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The rows of ``after`` with a ``change`` of 'added', 'changed' or 'same'.
 

@@ -10,15 +10,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import named
+from starhouse.operators.frames import from_records, named
 from starhouse.operators.joins import lookup
 from starhouse.schemas import BIGINT, TEXT, TIMESTAMP, columns
+from starhouse.sources.scratch import materialize
+
+SESSION_GAP = timedelta(minutes=30)
 
 _SPAN = columns(user_id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, event_count=BIGINT)
 SESSIONS = columns(_SPAN, page_count=BIGINT)
 PAGE_VISITS = columns(_SPAN, slot=BIGINT, page=TEXT)
 
 
+def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per user and session; a pause longer than ``gap`` starts a new session."""
+    visits = materialize(page_visits(events, gap), "page-visits")
+    none_yet = from_records(events.sparkSession, [], SESSIONS)
+    return count_pages(materialize(extend_sessions(none_yet, visits, gap), "sessions"), visits, gap)
+
+
 def slot_of(time: str, gap: timedelta) -> Column:
     """The number of the slot that holds a timestamp."""
     micros, width = F.unix_micros(time), F.lit(gap // timedelta(microseconds=1))

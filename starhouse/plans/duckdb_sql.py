@@ -11,16 +11,16 @@ EMPTY_WAREHOUSE = ", ".join(f"empty_{table} AS (FROM {table} LIMIT 0)" for table
 
 
 def loaded_warehouse(
-    after: str, before: str = "", orders: str = "clean_orders", proceed: str = "true"
+    after: str, before: str = "", orders: str = "clean_orders", proceed: str = "outcome = 'loaded'"
 ) -> str:
     """Common table expressions for a load, under table names that start with ``after``.
 
-    They give the four tables and ``loads``. Nothing changes unless ``proceed`` holds.
+    They give ``loads`` and the four tables. A table changes if ``proceed`` holds for its load.
     """
 
     def offered(table: str, source: str) -> str:
-        loaded = f"(SELECT outcome = 'loaded' FROM {after}loads WHERE table_name = '{table}')"
-        return f"{after}offered_{table} AS (FROM {source} WHERE {proceed} AND {loaded})"
+        loaded = f"(SELECT {proceed} FROM {after}loads WHERE table_name = '{table}')"
+        return f"{after}offered_{table} AS (FROM {source} WHERE {loaded})"
 
     def upserted(table: str, values: str, *keys: str) -> str:
         unmatched = " ".join(
@@ -91,6 +91,9 @@ def _publish_trial(trial: str, before: str, after: str) -> str:
 
 
 WITH_LOADED_WAREHOUSE = f"{WITH_LABELLED_SOURCES}, {loaded_warehouse('new_')}"
+WITH_EACH_TABLE_LOADED = (
+    f"{WITH_LABELLED_SOURCES}, {loaded_warehouse('new_', proceed='blocking_rows = 0')}"
+)
 
 TRANSFORM_ALL = f"""
 {WITH_LABELLED_SOURCES}
@@ -98,13 +101,13 @@ SELECT entity, coalesce(reason, 'clean') AS outcome, count(*) AS row_count
 FROM verdicts GROUP BY ALL
 """
 
-UPSERT_CUSTOMERS = f"{WITH_LOADED_WAREHOUSE} SELECT * FROM new_dim_customers"
+UPSERT_CUSTOMERS = f"{WITH_EACH_TABLE_LOADED} SELECT * FROM new_dim_customers"
 
-UPSERT_PRODUCTS = f"{WITH_LOADED_WAREHOUSE} SELECT * FROM new_dim_products"
+UPSERT_PRODUCTS = f"{WITH_EACH_TABLE_LOADED} SELECT * FROM new_dim_products"
 
-UPSERT_ORDERS = f"{WITH_LOADED_WAREHOUSE} SELECT * FROM new_fact_orders"
+UPSERT_ORDERS = f"{WITH_EACH_TABLE_LOADED} SELECT * FROM new_fact_orders"
 
-REPLACE_WEB_EVENTS = f"{WITH_LOADED_WAREHOUSE} SELECT * FROM new_fct_web_events"
+REPLACE_WEB_EVENTS = f"{WITH_EACH_TABLE_LOADED} SELECT * FROM new_fct_web_events"
 
 LOAD_STAR_SCHEMA = f"""
 {WITH_LOADED_WAREHOUSE}

@@ -10,29 +10,13 @@ from pyspark.sql import functions as F
 from starhouse.operators.frames import cast_to, union_all
 from starhouse.operators.merge import upsert
 from starhouse.operators.numbering import number_rows
-from starhouse.schemas import (
-    CUSTOMERS,
-    DIMENSIONS,
-    ENTITIES,
-    FACTS,
-    ORDERS,
-    PRODUCTS,
-    WEB_EVENTS,
-    Entity,
-)
+from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, Entity
 from starhouse.session import run_together
 from starhouse.sources.store import Store
 from starhouse.sources.tables import ShopTables
 
 WAREHOUSE_TABLES = {entity.warehouse_table: entity.warehouse_schema for entity in ENTITIES}
 
-# An offered row replaces every stored row that it shares one of these columns with.
-CONFLICT_KEYS = {
-    CUSTOMERS.name: ("customer_id", "email"),
-    PRODUCTS.name: ("product_id",),
-    ORDERS.name: ("order_id",),
-}
-
 LOADED, REFUSED, SKIPPED = "loaded", "refused", "skipped"
 
 
@@ -126,11 +110,10 @@ def refusal(loads: Sequence[TableLoad]) -> TableLoad | None:
 
 def _merge(entity: Entity, offered: DataFrame, warehouse: Store) -> None:
     stored = warehouse.read(entity.warehouse_table).select(entity.warehouse_schema.names)
-    if entity is WEB_EVENTS:
-        merged = _with_new_ids(offered, stored)
+    if entity.unique:
+        merged = upsert(stored, cast_to(offered, entity.warehouse_schema), entity.unique)
     else:
-        typed = cast_to(offered, entity.warehouse_schema)
-        merged = upsert(stored, typed, CONFLICT_KEYS[entity.name])
+        merged = _with_new_ids(offered, stored)
     warehouse.replace(entity.warehouse_table, merged)
 
 

@@ -17,7 +17,7 @@ def column_profile(raw: ShopTables) -> DataFrame:
     Equal values are counted first, so a dominant value is one row by the time it is shuffled.
     """
     cells = union_all(
-        table.select(*(_present(entity, name).cast(TEXT).alias(name) for name in entity.fields.names))
+        table.select(*(_present(entity, n).cast(TEXT).alias(n) for n in entity.fields.names))
         .unpivot([], None, "column_name", "value")
         .withColumn("table_name", F.lit(entity.raw_table))
         for entity, table in zip(ENTITIES, raw, strict=True)
@@ -42,7 +42,7 @@ def column_profile(raw: ShopTables) -> DataFrame:
 
 
 def distinct_estimates(raw: ShopTables) -> DataFrame:
-    """Each source column's values and estimated distinct values, in one pass with no big shuffle."""
+    """Each source column's values and estimated distinct values; only sketches are shuffled."""
 
     def estimate(entity: Entity, name: str) -> Column:
         value = _present(entity, name)
@@ -63,4 +63,4 @@ def distinct_estimates(raw: ShopTables) -> DataFrame:
 
 def _present(entity: Entity, name: str) -> Column:
     """The value as written, or null if missing. Missing-value markers exist only in CSV files."""
-    return F.col(name) if entity is WEB_EVENTS else null_if_missing(F.col(name))
+    return F.col(name) if entity is WEB_EVENTS else null_if_missing(name)

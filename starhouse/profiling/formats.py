@@ -20,7 +20,7 @@ def value_variants(raw: ShopTables, synonyms: Synonyms = Synonyms()) -> DataFram
         (raw.orders, "status", synonyms.statuses),
     ]
     return union_all(
-        table.groupBy(null_if_missing(F.col(name)).alias("variant"))
+        table.groupBy(null_if_missing(name).alias("variant"))
         .agg(F.count("*").alias("row_count"))
         .select(
             F.lit(name).alias("column_name"),
@@ -106,5 +106,5 @@ def _texts(table: DataFrame, name: str) -> DataFrame:
     return (
         table.groupBy(name)
         .agg(F.count("*").alias("rows"))
-        .select("rows", *named(column_name=F.lit(name), text=tidy(F.col(name))))
+        .select("rows", *named(column_name=F.lit(name), text=tidy(name)))
     )

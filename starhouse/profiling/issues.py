@@ -62,7 +62,8 @@ def issue_summary(raw: ShopTables, synonyms: Synonyms = Synonyms()) -> DataFrame
 
 
 def _failures(rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
-    return rows.agg(*((F.count("*") - F.count_if(test)).alias(name) for name, test in tests.items()))
+    failing = ((F.count("*") - F.count_if(test)).alias(issue) for issue, test in tests.items())
+    return rows.agg(*failing)
 
 
 def _surplus(issue: str, rows: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """DuckDB statements that give the same rows as the gates and audits, to cross-check them."""
 
-from starhouse.cleaning.duckdb_sql import WITH_LABELLED_SOURCES, labelled_orders
+from starhouse.cleaning.duckdb_sql import WITH_LABELLED_SOURCES, labelled_orders, normalised_orders
 from starhouse.config import STATUSES
 from starhouse.functions import duckdb_sql as sql
+from starhouse.schemas import ENTITIES, ORDER_FIELDS
 
 
 def gate_results(prefix: str, rejects: str) -> str:
@@ -230,3 +231,68 @@ FROM (SELECT row_no, order_id, {sql.date_readings("source_file[8:17]")["Y-M-D"]}
       WHERE regexp_full_match(source_file, 'orders_.{{10}}[.]csv'))
 WHERE abs(suggested_date - file_date) < abs(read_date - file_date)
 """
+
+PRELOAD_CHECKS = WITH_LABELLED_SOURCES + " UNION ALL ".join(
+    f"""
+    SELECT '{entity.name}' AS entity, '{name}' AS check_name, count(*) AS observed,
+           observed {test} AS passed
+    FROM {entity.clean_table} WHERE {counted}
+    """
+    for entity in ENTITIES
+    for name, counted, test in (
+        ("preload_non_empty", "true", "> 0"),
+        *((f"required_{column}", f"{column} IS NULL", "= 0") for column in entity.required),
+    )
+)
+
+REJECTED_SOURCE_VALUES = WITH_LABELLED_SOURCES + " UNION ALL ".join(
+    f"""
+    SELECT '{entity}' AS entity, reason, r.{field} AS source_value, count(*) AS row_count,
+           min(row_no) AS first_row_no
+    FROM labelled_{entity} JOIN raw_{entity} r USING (row_no)
+    WHERE reason = '{reason}' GROUP BY ALL
+    """
+    for entity, reason, field in (
+        ("customers", "malformed email", "email"),
+        ("customers", "unknown country", "country"),
+        ("products", "invalid price", "price"),
+        ("products", "unrecognised category", "category"),
+        ("orders", "invalid quantity", "quantity"),
+        ("orders", "unknown status", "status"),
+    )
+)
+
+_CORRECTED = ", ".join(
+    f"if(k.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in ORDER_FIELDS.names[1:]
+)
+
+IGNORED_ORDER_CORRECTIONS = f"""
+WITH versions AS MATERIALIZED ({normalised_orders()})
+SELECT order_id, k.row_no AS kept_row_no, l.row_no AS latest_row_no, l.source_file AS latest_file,
+       concat_ws(',', {_CORRECTED}) AS changed_columns, k.status AS kept_status,
+       l.status AS latest_status, l.amount::DECIMAL(38, 6) - k.amount AS amount_change
+FROM (FROM versions QUALIFY row_no = min(row_no) OVER (PARTITION BY order_id)) k
+JOIN (FROM versions QUALIFY row_no = max(row_no) OVER (PARTITION BY order_id)) l USING (order_id)
+WHERE changed_columns <> ''
+"""
+
+ORDER_FILE_CALENDAR = f"""
+WITH named_days AS (
+    SELECT {sql.date_readings("filename[8:17]")["Y-M-D"]} AS named_day
+    FROM (SELECT filename FROM file_ledger UNION SELECT source_file FROM raw_orders)
+    WHERE regexp_full_match(filename, 'orders_.{{10}}[.]csv')
+), calendar AS (
+    SELECT file_date, 'orders_' || file_date || '.csv' AS expected
+    FROM (SELECT unnest(generate_series(min(named_day), max(named_day), INTERVAL 1 DAY))::DATE
+              AS file_date FROM named_days)
+)
+SELECT file_date, loaded_at, count(row_no) AS row_count,
+       ((loaded_at AT TIME ZONE 'UTC')::DATE - file_date)::INT AS days_to_load,
+       CASE WHEN loaded_at IS NULL THEN if(row_count = 0, 'missing', 'waiting')
+            WHEN row_count = 0 THEN 'empty'
+            ELSE if(days_to_load > 1, 'late', 'on_time') END AS state
+FROM calendar
+LEFT JOIN file_ledger ON filename = expected
+LEFT JOIN raw_orders ON source_file = expected
+GROUP BY file_date, loaded_at
+"""

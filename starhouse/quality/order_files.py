@@ -1,13 +1,21 @@
 """Accounts of order files: how delivered ones fared, and whether new ones are safe to deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.cleaning.entities import DUPLICATE_ORDER, label_orders
+from starhouse.functions.dates import ISO, utc_date
 from starhouse.functions.numbers import count_total, money_total
 from starhouse.operators.frames import named, union_all
 from starhouse.operators.rules import KeepFirst
 
+_DAILY_FILE = r"^orders_(\d{4}-\d\d-\d\d)\.csv\z"
+
+
+def daily_file_date(file_name: Column) -> Column:
+    """The date in a name of exactly the form ``orders_YYYY-MM-DD.csv``, else null."""
+    return ISO.read(F.regexp_extract(file_name, _DAILY_FILE, 1))
+
 
 def screen_files(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Judge each ``source_file`` as if it were the only one, looking for faults that stop a run.
@@ -52,3 +60,30 @@ def file_scorecard(labelled_orders: DataFrame, ledger: DataFrame) -> DataFrame:
         top_reason=F.min_by("reason", F.when(~clean, most_frequent_first)),
     )
     return union_all([per_reason, loads]).groupBy("source_file").agg(*scores)
+
+
+def delivery_calendar(raw_orders: DataFrame, ledger: DataFrame, due_days: int = 1) -> DataFrame:
+    """Every day from the first daily file to the last, and what became of that day's file.
+
+    The ``state`` is 'missing', 'waiting' (delivered but not in the ledger), 'empty' (loaded
+    without rows), 'late' (loaded more than ``due_days`` after its day) or 'on_time'.
+    """
+    sizes = raw_orders.groupBy(F.col("source_file").alias("filename")).count()
+    files = sizes.join(ledger, "filename", "full").withColumn(
+        "file_date", daily_file_date(F.col("filename"))
+    )
+    days = files.agg(F.sequence(F.min("file_date"), F.max("file_date")).alias("days"))
+    days_to_load = F.datediff(utc_date(F.col("loaded_at")), "file_date")
+    state = (
+        F.when(F.isnull("filename"), "missing")
+        .when(F.isnull("loaded_at"), "waiting")
+        .when(F.isnull("count"), "empty")
+        .when(days_to_load > due_days, "late")
+        .otherwise("on_time")
+    )
+    figures = named(row_count=F.zeroifnull("count"), days_to_load=days_to_load, state=state)
+    return (
+        days.select(F.explode("days").alias("file_date"))
+        .join(files, "file_date", "left")
+        .select("file_date", "loaded_at", *figures)
+    )

@@ -8,8 +8,8 @@ from starhouse.operators.rules import accepted
 from starhouse.operators.sampling import sample_per_group
 from starhouse.quality import order_files, reconcile, rejects, values
 from starhouse.quality.gates import evaluate_gates
-from starhouse.quality.violations import list_violations
-from starhouse.sources.tables import read_table, read_warehouse
+from starhouse.quality.violations import list_load_obstacles, list_violations
+from starhouse.sources.tables import read_table, read_tables, read_warehouse
 
 
 def gate_suite(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimits()) -> DataFrame:
@@ -18,6 +18,11 @@ def gate_suite(spark: SparkSession, data_dir: str, limits: GateLimits = GateLimi
     return evaluate_gates(read_warehouse(spark, data_dir), stored_rejects, limits).drop("measure")
 
 
+def preload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would stop today's load before it starts: an empty entity or a null required value."""
+    return list_load_obstacles(label_sources(spark, data_dir))
+
+
 def gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that make gates fail, as a repair list."""
     return list_violations(read_warehouse(spark, data_dir))
@@ -25,12 +30,8 @@ def gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which back-fill files would be empty, be refused by the load or fail a gate."""
-    labelled = label_sources(spark, data_dir)
-    return order_files.screen_files(
-        read_table(spark, data_dir, "backfill_orders"),
-        accepted(labelled.customers),
-        accepted(labelled.products),
-    )
+    backfill = read_table(spark, data_dir, "backfill_orders")
+    return order_files.screen_files(backfill, *label_sources(spark, data_dir).dimensions)
 
 
 def order_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,12 @@ def order_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.file_scorecard(label_sources(spark, data_dir).orders, ledger)
 
 
+def order_file_calendar(spark: SparkSession, data_dir: str, due_days: int = 1) -> DataFrame:
+    """For each calendar day, whether its order file is missing, waiting, empty, late or on time."""
+    raw_orders, ledger = read_tables(spark, data_dir, "raw_orders", "file_ledger")
+    return order_files.delivery_calendar(raw_orders, ledger, due_days)
+
+
 def reconcile_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the order ids on which the clean source and the stored fact (dis)agree."""
     clean_orders = accepted(label_sources(spark, data_dir).orders)
@@ -74,6 +81,16 @@ def recheck_orders_on_new_dimensions(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def rejected_source_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered emails, countries, prices and other values that got rows rejected."""
+    return rejects.offending_values(label_sources(spark, data_dir))
+
+
+def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later versions of orders, such as cancellations, that the keep-first rule leaves out."""
+    return rejects.ignored_corrections(read_table(spark, data_dir, "raw_orders"))
+
+
 def sample_rejects_for_review(
     spark: SparkSession, data_dir: str, n: int = 20, seed: int = 0
 ) -> DataFrame:

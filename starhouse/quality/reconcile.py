@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import money_total
 from starhouse.operators.frames import cast_to, named
-from starhouse.operators.merge import compare_versions
+from starhouse.operators.merge import changed_columns, compare_versions
 from starhouse.schemas import DIM_CUSTOMERS, FACT_ORDERS
 
 
@@ -55,16 +55,12 @@ def preview_customer_load(
     A stored customer is evicted when another row takes their email, which orphans their orders.
     """
     versions = compare_versions(dim_customers, clean_customers, "customer_id")
-    differing = (
-        F.when(~F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}")), name)
-        for name in DIM_CUSTOMERS.names[1:]
-    )
     changed = F.col("before") != F.col("after")
     offered = versions.where(F.col("after").isNotNull()).select(
         "customer_id",
         *named(
             change=F.when(changed, "changed").when(~changed, "same").otherwise("new"),
-            changed_columns=F.when(changed, F.concat_ws(",", *differing)),
+            changed_columns=F.when(changed, changed_columns(DIM_CUSTOMERS.names[1:])),
         ),
     )
 

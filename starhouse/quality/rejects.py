@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.cleaning.entities import (
-    UNKNOWN_CUSTOMER,
-    UNKNOWN_PRODUCT,
-    LabelledSources,
-    label_orders,
-)
+from starhouse.cleaning import entities
+from starhouse.cleaning.labelled import LabelledSources
 from starhouse.functions.numbers import count_total
 from starhouse.operators.frames import named, union_all
+from starhouse.operators.merge import changed_columns
 from starhouse.operators.rules import rejected
 from starhouse.schemas import CUSTOMERS, ENTITIES, NUMBER_TOTAL, ORDERS, PRODUCTS, WEB_EVENTS
 
+_BLAMED_FIELDS = {
+    CUSTOMERS.name: {entities.MALFORMED_EMAIL: "email", entities.UNKNOWN_COUNTRY: "country"},
+    PRODUCTS.name: {entities.INVALID_PRICE: "price", entities.UNKNOWN_CATEGORY: "category"},
+    ORDERS.name: {entities.INVALID_QUANTITY: "quantity", entities.UNKNOWN_STATUS: "status"},
+}
+
 
 def root_causes(labelled: LabelledSources) -> DataFrame:
     """Trace rows rejected for an unknown key to what happened to that customer or product.
@@ -21,8 +24,9 @@ def root_causes(labelled: LabelledSources) -> DataFrame:
     The ``root_cause`` is 'null key', 'not in source', or the reason for which the id's first row
     was rejected. ``lost_amount`` is what the affected orders would have been worth.
     """
-    lacks_product = F.col("reason") == UNKNOWN_PRODUCT
-    orders = labelled.orders.where(F.col("reason").isin(UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)).select(
+    lacks_product = F.col("reason") == entities.UNKNOWN_PRODUCT
+    lacks_customer = F.col("reason") == entities.UNKNOWN_CUSTOMER
+    orders = labelled.orders.where(lacks_customer | lacks_product).select(
         "reason",
         "amount",
         *named(
@@ -33,7 +37,8 @@ def root_causes(labelled: LabelledSources) -> DataFrame:
     )
     events = rejected(labelled.web_events).select(
         "reason",
-        *named(entity=F.lit(WEB_EVENTS.name), dimension=F.lit(CUSTOMERS.name), key=F.col("user_id")),
+        F.col("user_id").alias("key"),
+        *named(entity=F.lit(WEB_EVENTS.name), dimension=F.lit(CUSTOMERS.name)),
     )
     per_key = (
         union_all([orders, events])
@@ -88,7 +93,7 @@ def changed_verdicts(
     labelled: LabelledSources, old_customers: DataFrame, old_products: DataFrame
 ) -> DataFrame:
     """The orders that today's dimensions judge differently than the old ones did."""
-    before = label_orders(
+    before = entities.label_orders(
         labelled.raw.orders, old_customers, old_products, labelled.synonyms.statuses
     ).select("row_no", _outcome().alias("old_outcome"))
     ids = ["row_no", "order_id", "customer_id", "product_id"]
@@ -105,5 +110,58 @@ def changed_verdicts(
     )
 
 
+def offending_values(labelled: LabelledSources) -> DataFrame:
+    """The values, exactly as delivered, for which rows were rejected as invalid, with counts.
+
+    The quarantine holds normalised rows, in which an unknown country is already null. Its
+    ``row_no`` leads back to what was written, and so to the synonym or format that is missing.
+    """
+    counted = []
+    for entity, blamed in _BLAMED_FIELDS.items():
+        rejects = getattr(labelled, entity).where(F.col("reason").isin(*blamed))
+        value = F.coalesce(*(F.when(F.col("reason") == r, F.col(f)) for r, f in blamed.items()))
+        counted.append(
+            getattr(labelled.raw, entity)
+            .join(rejects.select("row_no", "reason"), "row_no")
+            .groupBy(F.lit(entity).alias("entity"), "reason", value.alias("source_value"))
+            .agg(*named(row_count=F.count("*"), first_row_no=F.min("row_no")))
+        )
+    return union_all(counted)
+
+
+def ignored_corrections(raw_orders: DataFrame) -> DataFrame:
+    """Orders whose latest version differs from the first, which is the one that cleaning keeps.
+
+    Values are compared after normalising, so another date format alone is no correction.
+    """
+    orders = entities.normalise_orders(raw_orders).where(F.isnotnull("order_id"))
+    ends = (
+        orders.groupBy("order_id")
+        .agg(*named(kept=F.min("row_no"), latest=F.max("row_no")))
+        .where("kept < latest")
+        .select(F.explode(F.array("kept", "latest")).alias("row_no"))
+    )
+    fields = ORDERS.fields.names[1:]
+    version = F.struct("row_no", "source_file", *fields)
+    return (
+        orders.join(ends, "row_no", "left_semi")
+        .groupBy("order_id")
+        .agg(*named(before=F.min(version), after=F.max(version)))
+        .select(
+            "order_id",
+            *named(
+                kept_row_no=F.col("before.row_no"),
+                latest_row_no=F.col("after.row_no"),
+                latest_file=F.col("after.source_file"),
+                changed_columns=changed_columns(fields),
+                kept_status=F.col("before.status"),
+                latest_status=F.col("after.status"),
+                amount_change=F.expr("after.amount - before.amount").cast(NUMBER_TOTAL),
+            ),
+        )
+        .where(F.col("changed_columns") != "")
+    )
+
+
 def _outcome() -> Column:
     return F.coalesce("reason", F.lit("clean"))

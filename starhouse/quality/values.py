@@ -5,15 +5,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.cleaning.entities import LabelledSources
-from starhouse.functions.dates import DAY_FIRST, ISO, MONTH_FIRST
+from starhouse.cleaning.labelled import LabelledSources
+from starhouse.functions.dates import DAY_FIRST, MONTH_FIRST
 from starhouse.functions.numbers import line_total, money_total
 from starhouse.operators.frames import named, tidy_columns
 from starhouse.operators.joins import lookup
+from starhouse.quality.order_files import daily_file_date
 from starhouse.schemas import MONEY, MONEY_TOTAL
 
-_DAILY_FILE = r"^orders_(\d{4}-\d\d-\d\d)\.csv\z"
-
 
 def implausible_amounts(clean_orders: DataFrame, factor: float | Decimal = 2) -> DataFrame:
     """Orders whose supplied amount is off price times quantity by more than ``factor`` times."""
@@ -71,8 +70,3 @@ def misread_dates(raw_orders: DataFrame) -> DataFrame:
         .select("row_no", "order_id", *readings)
         .where(days_from_file("suggested_date") < days_from_file("read_date"))
     )
-
-
-def daily_file_date(file_name: Column) -> Column:
-    """The date in a name of exactly the form ``orders_YYYY-MM-DD.csv``, else null."""
-    return ISO.read(F.regexp_extract(file_name, _DAILY_FILE, 1))

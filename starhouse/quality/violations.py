@@ -1,13 +1,15 @@
-"""The stored rows behind failing quality gates, listed so that they can be repaired."""
+"""What stands in the way of a load or a gate, listed so that it can be repaired."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.cleaning.labelled import LabelledSources
 from starhouse.config import GateLimits
 from starhouse.operators.frames import named, union_all
 from starhouse.operators.joins import lookup
+from starhouse.operators.rules import accepted
 from starhouse.quality import gates
-from starhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, TEXT, WEB_EVENTS, Entity
+from starhouse.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, TEXT, WEB_EVENTS, Entity
 from starhouse.sources.tables import ShopTables
 
 
@@ -47,6 +49,27 @@ def list_violations(warehouse: ShopTables, limits: GateLimits = GateLimits()) ->
     )
 
 
+def list_load_obstacles(labelled: LabelledSources) -> DataFrame:
+    """The checks that come before a load, each with its ``observed`` count and if it ``passed``.
+
+    An entity needs a clean row, and no clean row may have a null in a required column.
+    """
+
+    def result(name: str, observed: Column, passed: Column) -> Column:
+        return F.struct(*named(check_name=F.lit(name), observed=observed, passed=passed))
+
+    def results(entity: Entity) -> DataFrame:
+        nulls = {name: F.count_if(F.isnull(name)) for name in entity.required}
+        checks = F.array(
+            result(gates.NON_EMPTY, F.count("*"), F.count("*") > 0),
+            *(result(f"required_{name}", count, count == 0) for name, count in nulls.items()),
+        )
+        clean = accepted(getattr(labelled, entity.name))
+        return clean.agg(*named(entity=F.lit(entity.name), checks=checks))
+
+    return union_all(map(results, ENTITIES)).select("entity", F.inline("checks"))
+
+
 def _repeated_ids(orders: DataFrame) -> DataFrame:
     """The id of every row whose id repeats. Inside a struct, a null id matches itself."""
     ids = orders.select(F.struct("order_id").alias("id"))

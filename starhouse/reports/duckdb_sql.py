@@ -1,7 +1,7 @@
 """DuckDB statements that give the same rows as the reports, to cross-check them."""
 
 from starhouse.cleaning.duckdb_sql import WITH_LABELLED_SOURCES
-from starhouse.plans.duckdb_sql import WITH_LOADED_WAREHOUSE
+from starhouse.plans.duckdb_sql import WITH_EACH_TABLE_LOADED
 
 _ORDER_TOTALS = """
 count(*) AS orders, sum(amount)::DECIMAL(38, 2) AS revenue,
@@ -87,7 +87,7 @@ GROUP BY CUBE (period, o.country, o.category) HAVING count(*) > 0
 """
 
 REFRESH_DAILY_TREND = f"""
-{WITH_LOADED_WAREHOUSE}
+{WITH_EACH_TABLE_LOADED}
 SELECT order_date, coalesce(n.orders, 0) AS orders, coalesce(n.revenue, 0) AS revenue,
        coalesce(n.unique_customers, 0) AS unique_customers,
        CASE WHEN o.orders IS NULL THEN 'new'
@@ -99,3 +99,25 @@ FROM ({DAILY_ORDER_TREND}) o
 FULL JOIN (SELECT order_date, {_ORDER_TOTALS} FROM new_fact_orders GROUP BY order_date) n
     USING (order_date)
 """
+
+ORDER_DETAILS = """
+SELECT *
+FROM fact_orders
+LEFT JOIN dim_customers USING (customer_id)
+LEFT JOIN dim_products USING (product_id)
+"""
+
+WEB_SESSIONS = """
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       count(*) AS event_count, count(DISTINCT page) AS page_count
+FROM (
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts)
+        AS visit
+    FROM (
+        SELECT *, epoch_us(event_ts)
+            - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+        FROM fct_web_events
+    )
+)
+GROUP BY user_id, visit
+"""

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from starhouse.functions.sketches import distinct_sketch, quantile_sketch
 from starhouse.operators.frames import named
 from starhouse.operators.joins import lookup
-from starhouse.schemas import BIGINT, DATE, MONEY, columns
+from starhouse.schemas import BIGINT, MONEY
 
-DAILY_SKETCHES = columns(order_date=DATE, orders=BIGINT, customers=BinaryType())
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
 

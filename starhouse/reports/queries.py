@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.cleaning.queries import clean_entity, label_sources
 from starhouse.operators.rules import accepted
+from starhouse.operators.sessions import sessionize
 from starhouse.plans.load import load, open_warehouse
 from starhouse.plans.queries import copy_warehouse
 from starhouse.reports import estimates, report, sales, trend
@@ -63,6 +64,17 @@ def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.customer_activity(*read_tables(spark, data_dir, *inputs))
 
 
+def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema flattened to one row per order, for tools that cannot join."""
+    inputs = ("fact_orders", "dim_customers", "dim_products")
+    return sales.order_details(*read_tables(spark, data_dir, *inputs))
+
+
+def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events grouped into visits in one batch, as the session stream would."""
+    return sessionize(read_table(spark, data_dir, "fct_web_events"))
+
+
 def revenue_cube_from_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sales figures. Every stored order counts, cancelled ones included.
 
-Facts are summed per customer or product before they meet a dimension. Each join is then one to
+Totals are summed per customer or product before they meet a dimension. Each join is then one to
 one, and a dominant customer or product is a single row.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numbers import money_average, money_total
 from starhouse.operators.frames import named
+from starhouse.operators.joins import lookup
 from starhouse.operators.numbering import top_per_group
 from starhouse.schemas import MONEY, MONEY_TOTAL, TEXT
 
@@ -101,6 +102,13 @@ def customer_activity(customers: DataFrame, orders: DataFrame, web_events: DataF
     )
 
 
+def order_details(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order with the columns of its customer and product, which are null if unknown."""
+    located = lookup(orders, customers, "customer_id")
+    described = lookup(located, products, "product_id", keys_like=orders)
+    return described.select(*dict.fromkeys([*orders.columns, *described.columns]))
+
+
 def revenue_cube(orders: DataFrame) -> DataFrame:
     """Orders, revenue and distinct customers by month, country and category, with subtotals.
 

@@ -88,7 +88,11 @@ def with_rejection(schema: StructType) -> StructType:
 
 
 class Entity(NamedTuple):
-    """One kind of record and the tables it passes through on its way to the warehouse."""
+    """One kind of record and the tables it passes through on its way to the warehouse.
+
+    In the warehouse, each ``unique`` column is a key of its own, on which a loaded row replaces
+    stored ones, and no ``required`` column may be null.
+    """
 
     name: str
     record_key: str
@@ -97,6 +101,7 @@ class Entity(NamedTuple):
     clean_schema: StructType
     warehouse_table: str
     warehouse_schema: StructType
+    unique: tuple[str, ...]
     required: tuple[str, ...]
 
     @property
@@ -124,6 +129,7 @@ CUSTOMERS = Entity(
     clean_schema=CLEAN_CUSTOMERS,
     warehouse_table="dim_customers",
     warehouse_schema=DIM_CUSTOMERS,
+    unique=("customer_id", "email"),
     required=("name", "email", "country"),
 )
 PRODUCTS = Entity(
@@ -134,6 +140,7 @@ PRODUCTS = Entity(
     clean_schema=CLEAN_PRODUCTS,
     warehouse_table="dim_products",
     warehouse_schema=DIM_PRODUCTS,
+    unique=("product_id",),
     required=("product_name", "category", "price"),
 )
 ORDERS = Entity(
@@ -144,6 +151,7 @@ ORDERS = Entity(
     clean_schema=CLEAN_ORDERS,
     warehouse_table="fact_orders",
     warehouse_schema=FACT_ORDERS,
+    unique=("order_id",),
     required=("customer_id", "product_id", "quantity", "order_date", "amount", "status"),
 )
 WEB_EVENTS = Entity(
@@ -154,6 +162,7 @@ WEB_EVENTS = Entity(
     clean_schema=CLEAN_WEB_EVENTS,
     warehouse_table="fct_web_events",
     warehouse_schema=FCT_WEB_EVENTS,
+    unique=(),
     required=("user_id", "event", "event_ts"),
 )
 DIMENSIONS = (CUSTOMERS, PRODUCTS)

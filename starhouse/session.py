@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site costs a dozen JVM calls per column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Clean and rejected rows leave one task for two folders; two open files spare a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the default encoding, this one has the min/max statistics that skip old files.

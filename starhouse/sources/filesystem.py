@@ -50,10 +50,6 @@ class FileSystem:
         found = (Entry(s.getPath().toString(), s.getLen(), s.isDirectory()) for s in listed)
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
-    def count(self, folder: str, pattern: str) -> int:
-        """How many names in ``folder`` fit a glob pattern; 0 if there is no such folder."""
-        return len(self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ())
-
     def read_text(self, path: str, max_bytes: int | None = None) -> str:
         """A small file's text, or its first ``max_bytes``, without a byte order mark."""
         stream = self._fs.open(self._path(path))

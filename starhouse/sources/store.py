@@ -7,8 +7,11 @@ is ever deleted, so a DataFrame keeps showing the version that it was read from.
 """
 
 import json
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +46,7 @@ class Store:
         self.schemas = schemas
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
-        self.version = self._files.count(f"{self.path}/commits", "*.json")
+        self.version = self._last_version()
         self.notes: dict[str, Any] = {}
         self._parts: dict[str, list[Part]] = {table: [] for table in schemas}
         if self.version:
@@ -104,6 +107,15 @@ class Store:
         """Make the table consist of these written parts; of none, to empty it."""
         self._parts[table] = list(parts)
 
+    def compact(self, max_parts: int = 64) -> None:
+        """Rewrite the smaller half of a table's parts as one, wherever appends have piled up."""
+        for table in self.schemas:
+            parts = self._parts[table]
+            if len(parts) > max_parts:
+                small = sorted(parts, key=lambda part: part.rows or math.inf)[: len(parts) // 2]
+                others = [part for part in parts if part not in small]
+                self._write(table, self.read(table, small), others, {})
+
     def commit(self) -> None:
         """Show every change made so far to readers, all at once."""
         content = json.dumps({"tables": self._parts, "notes": self.notes}, indent=1)
@@ -134,6 +146,15 @@ class Store:
     def _locate(self, part: Part) -> str:
         return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
 
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a binary search spares listing them all."""
+
+        def absent(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        beyond = next(filter(absent, (2**power for power in count())))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 

@@ -11,13 +11,13 @@ from starhouse.cleaning.quarantine import quarantine
 from starhouse.config import COUNTRY_SYNONYMS
 from starhouse.operators.merge import apply_changes
 from starhouse.operators.rules import Require, accepted, apply_rules
-from starhouse.schemas import BIGINT, CLEAN_CUSTOMERS, DIM_CUSTOMERS, columns, with_rejection
+from starhouse.schemas import BIGINT, CUSTOMERS, columns, with_rejection
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import start_stream
 
 CUSTOMER_TABLES = {
-    "dim_customers": columns(DIM_CUSTOMERS, row_no=BIGINT),
-    "rej_customers": with_rejection(CLEAN_CUSTOMERS),
+    "dim_customers": columns(CUSTOMERS.warehouse_schema, row_no=BIGINT),
+    "rej_customers": with_rejection(CUSTOMERS.clean_schema),
 }
 
 
@@ -40,8 +40,8 @@ def upsert_customers(
 
     def merge(batch: DataFrame, store: Store) -> None:
         quarantine(batch, store, "rej_customers")
-        stored = store.read("dim_customers")
-        store.replace("dim_customers", apply_changes(stored, accepted(batch), ["customer_id", "email"]))
+        merged = apply_changes(store.read("dim_customers"), accepted(batch), CUSTOMERS.unique)
+        store.replace("dim_customers", merged)
 
     labelled = apply_rules(normalise_customers(raw_customers, countries), rules)
     return start_stream(labelled, output_dir, CUSTOMER_TABLES, merge, every)

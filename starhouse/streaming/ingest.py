@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starhouse.config import FileNames
+from starhouse.functions.text import matches_pattern
 from starhouse.operators.frames import named
 from starhouse.operators.numbering import number_rows
 from starhouse.schemas import BIGINT, ORDER_FIELDS, RAW_ORDERS, TEXT, columns
 from starhouse.sources.delivery import CSV_OPTIONS, RAGGED_RECORD, bind_csv_fields
-from starhouse.sources.filesystem import FileSystem, escape_glob
+from starhouse.sources.filesystem import FileSystem
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import BATCH_ID, start_stream
 
@@ -20,8 +21,13 @@ INGEST_TABLES = {
     )
 }
 
-# Spark would otherwise skip, without a word, a new file that is a week older than the newest.
-_ANY_AGE = "36500d"
+_WATCH_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Spark would otherwise skip, without a word, a new file that is a week older than the newest.
+    "maxFileAge": "36500d",
+    # Spark would otherwise take the brackets in a name like orders_1[2].csv for a pattern.
+    "__globPaths__": "false",
+}
 _ORDER_IN_FILE = ("piece_name_length", "piece", "split", "place")
 
 
@@ -49,9 +55,10 @@ def ingest_orders(
     )
     records = (
         spark.readStream.schema(columns(ORDER_FIELDS, **{RAGGED_RECORD: TEXT}))
-        .options(**CSV_OPTIONS, multiLine=quoted_line_breaks, maxFileAge=_ANY_AGE)
-        .csv(f"{escape_glob(folder)}/{pattern}")
+        .options(**CSV_OPTIONS, **_WATCH_OPTIONS, multiLine=quoted_line_breaks)
+        .csv(folder)
         .select(*bind_csv_fields(ORDER_FIELDS.names, ORDER_FIELDS), *origin)
+        .where(matches_pattern(F.col("source_file"), pattern))
     )
 
     def stage(batch: DataFrame, store: Store) -> None:

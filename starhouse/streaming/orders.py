@@ -50,11 +50,13 @@ def clean_orders(
         labelled = label_orders(arrivals(batch), customers, products, statuses, never_seen)
         sort_out(labelled, store, "clean_orders", "rej_orders", append=True)
 
-    stream = with_key_history(raw_orders.withColumn("id", tidy(F.col("order_id"))), ["id"])
+    stream = with_key_history(raw_orders.withColumn("id", tidy("order_id")), ["id"])
     return start_stream(stream, output_dir, CLEAN_ORDER_TABLES, clean, every)
 
 
-def track_daily_trend(orders: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def track_daily_trend(
+    orders: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep orders, revenue and exact distinct customers per day up to date."""
     visit = ["order_date", "customer_id"]
 
@@ -89,22 +91,16 @@ def watch_order_gates(
 
     def update(batch: DataFrame, store: Store) -> None:
         rows = arrivals(batch)
-        unknown = rows.where(gates.is_unknown_status(limits)).select("status")
-        new_statuses = store.append("unknown_statuses", unknown.subtract(store.read("unknown_statuses")))
-        newly_repeated = key_history(batch, ["order_id"]).where("rows_before < 2 AND rows_after > 1")
-        growth = [
+        unknown = rows.where(gates.is_unknown_status(limits)).select("status").distinct()
+        store.append("unknown_statuses", unknown.subtract(store.read("unknown_statuses")))
+        now_repeated = key_history(batch, ["order_id"]).where("rows_before < 2 AND rows_after > 1")
+        measures = [
+            store.read("order_gates").where("measure <> 'unknown_statuses'"),
             *gates.additive_order_measures(rows, customers, products),
-            newly_repeated.agg(
-                *named(repeated_order_ids=F.count("*"), unknown_statuses=F.lit(new_statuses["rows"]))
-            ),
+            gates.measure(now_repeated, repeated_order_ids=F.count("*")),
+            gates.measure(store.read("unknown_statuses"), unknown_statuses=F.count("*")),
         ]
-        so_far = store.read("order_gates").agg(
-            *(
-                F.sum(F.when(F.col("measure") == name, F.col("observed"))).alias(name)
-                for measures in growth
-                for name in measures.columns
-            )
-        )
-        store.replace("order_gates", gates.judge(gates.add_measures([so_far, *growth]), limits))
+        store.replace("order_gates", gates.judge(measures, limits))
 
-    return start_stream(with_key_history(orders, ["order_id"]), output_dir, GATE_TABLES, update, every)
+    stream = with_key_history(orders, ["order_id"])
+    return start_stream(stream, output_dir, GATE_TABLES, update, every)

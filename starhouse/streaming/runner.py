@@ -39,6 +39,7 @@ def start_stream(
             apply_batch(batch.persist() if cache_batches else batch, store)
         finally:
             batch.unpersist()
+        store.compact()
         store.commit()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -22,7 +22,6 @@ COUNT_TABLES = {
     "rej_web_events": with_rejection(CLEAN_WEB_EVENTS),
 }
 SESSION_TABLES = {"sessions": sessions.SESSIONS, "page_visits": sessions.PAGE_VISITS}
-SESSION_GAP = timedelta(minutes=30)
 
 _ENDED_BEFORE = "sessions_ended_before_slot"
 
@@ -50,7 +49,10 @@ def count_hourly_events(
 
 
 def track_sessions(
-    events: DataFrame, output_dir: str, gap: timedelta = SESSION_GAP, every: str | None = None
+    events: DataFrame,
+    output_dir: str,
+    gap: timedelta = sessions.SESSION_GAP,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of each user's visits; a pause longer than ``gap`` starts a new one.
 
@@ -69,7 +71,7 @@ def track_sessions(
 
 
 def _merge_sessions(store: Store, new_visits: DataFrame, reach: int, gap: timedelta) -> None:
-    """Rewrite the parts of the session table that may hold a session ending in slot ``reach`` on."""
+    """Rewrite the parts of the table in which a session may end in slot ``reach`` or later."""
     ended_before = store.notes.get(_ENDED_BEFORE, {})
     parts = store.parts("sessions")
     closed = [part for part in parts if ended_before.get(part.path, math.inf) <= reach]
