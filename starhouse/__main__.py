@@ -16,7 +16,7 @@ from starhouse.plans.load import LoadRefusedError, read_star_schema
 from starhouse.plans.run import open_lake, run_etl
 from starhouse.plans.status import last_run_summary, order_history
 from starhouse.quality.gates import QualityGateError, enforce_gates
-from starhouse.reports.report import open_report, write_report
+from starhouse.reports.report import REPORT_TABLES, open_report, write_report
 from starhouse.session import build_session
 from starhouse.sources.delivery import SourceFileError
 
@@ -47,6 +47,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = open_report(spark, f"{args.output}/report")
     write_report(report, customers, products, orders, read_rejects(lake.cleaned))
     log.info("report written to %s", report.path)
+    for table in REPORT_TABLES:
+        print(table)
+        report.read(table).show(truncate=False)
 
 
 def _gates(spark: SparkSession, args: argparse.Namespace) -> None:

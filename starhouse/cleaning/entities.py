@@ -15,7 +15,7 @@ from starhouse.functions.numbers import line_total, read_money, read_number, to_
 from starhouse.functions.text import canonical, is_valid_email
 from starhouse.operators.frames import tidy_columns
 from starhouse.operators.joins import lookup
-from starhouse.operators.rules import KeepFirst, Known, Require, Rule, apply_rules
+from starhouse.operators.rules import Derive, KeepFirst, Known, Require, Rule, apply_rules
 from starhouse.schemas import (
     CUSTOMER_FIELDS,
     MONEY,
@@ -124,24 +124,22 @@ def label_orders(
     and ``price``, the ``exact_quantity`` before its fraction was cut, and ``imputed``.
     """
     priced = line_total(F.col("price"), F.col("quantity")).try_cast(MONEY)
-    settled = F.coalesce(to_cents(F.col("amount")), priced)
     rules = [
         uniqueness,
         Require(INVALID_QUANTITY, F.col("quantity") >= 1),
         Known(UNKNOWN_CUSTOMER, "customer_id", customers.select("customer_id", "country")),
         Known(UNKNOWN_PRODUCT, "product_id", products.select("product_id", "category", "price")),
-        Require(UNKNOWN_STATUS, F.col("status").isNotNull()),
-        Require(MISSING_AMOUNT, settled.isNotNull()),
+        Require(UNKNOWN_STATUS, F.isnotnull("status")),
+        Derive(MISSING_AMOUNT, "settled", F.coalesce(to_cents(F.col("amount")), priced)),
     ]
-    clean = F.col("reason").isNull()
-    return apply_rules(normalise_orders(raw, statuses), rules).withColumns(
-        {
-            "exact_quantity": F.col("quantity"),
-            "imputed": clean & F.col("amount").isNull(),
-            "quantity": F.coalesce(F.when(clean, F.floor("quantity")), "quantity").cast(NUMBER),
-            "amount": F.coalesce(F.when(clean, settled), "amount").cast(NUMBER_OR_MONEY),
-        }
-    )
+    final_values = {
+        "exact_quantity": F.col("quantity"),
+        "imputed": F.expr("reason IS NULL AND amount IS NULL"),
+        "quantity": F.expr("if(reason IS NULL, floor(quantity), quantity)").cast(NUMBER),
+        "amount": F.expr("if(reason IS NULL, settled, amount)").cast(NUMBER_OR_MONEY),
+    }
+    labelled = apply_rules(normalise_orders(raw, statuses), rules)
+    return labelled.withColumns(final_values).drop("settled")
 
 
 def label_web_events(raw: DataFrame, customers: DataFrame) -> DataFrame:

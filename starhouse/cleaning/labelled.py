@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from starhouse.cleaning import entities
 from starhouse.config import Synonyms
-from starhouse.operators.frames import tidy_columns
-from starhouse.operators.rules import accepted
+from starhouse.operators.frames import is_small, tidy_columns
+from starhouse.operators.rules import Rule, accepted
 from starhouse.session import run_together
 from starhouse.sources.scratch import materialize
 from starhouse.sources.tables import ShopTables
@@ -38,7 +38,7 @@ class LabelledSources:
     @cached_property
     def orders(self) -> DataFrame:
         """Every order row with its verdict."""
-        return entities.label_orders(self.raw.orders, *self.dimensions, self.synonyms.statuses)
+        return self.orders_against(*self.dimensions)
 
     @cached_property
     def web_events(self) -> DataFrame:
@@ -66,3 +66,16 @@ class LabelledSources:
         """The orders' customer and product ids straight from the scan, for finding hot keys."""
         keys = ["customer_id", "product_id"]
         return tidy_columns(self.raw.orders.select(keys), keys)
+
+    def orders_against(
+        self,
+        customers: DataFrame,
+        products: DataFrame,
+        uniqueness: Rule = entities.FIRST_PER_ORDER_ID,
+    ) -> DataFrame:
+        """Every order row with the verdict that these dimensions and this uniqueness rule give."""
+        raw = self.raw.orders
+        if is_small(raw):
+            # Spark scans a few megabytes in one task, but parsing them is work for several.
+            raw = raw.repartition("row_no")
+        return entities.label_orders(raw, customers, products, self.synonyms.statuses, uniqueness)

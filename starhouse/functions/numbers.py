@@ -6,25 +6,21 @@ from pyspark.sql import functions as F
 from starhouse.functions.text import trim
 from starhouse.schemas import MONEY, MONEY_TOTAL, NUMBER
 
-_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN = rf"^{_MANTISSA}\z"
-_SCIENTIFIC = rf"^{_MANTISSA}[eE][+-]?\d++\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # Zero times any power of ten, or a power so small that a cast would expand it digit by digit.
-_VANISHING = r"^[+-]?[0.]++[eE]|[eE]-0*+\d{6}"
+_VANISHING = r"[+-]?(?:[0.]++[eE]|[\d.]++[eE]-0*+\d{6})"
 
 
 def read_number(text: Column) -> Column:
     """Tidied text as a decimal with six places; null if it is no number or reaches 10^12."""
-    value = text.try_cast(NUMBER)
-    scientific = F.when(text.rlike(_VANISHING), F.lit(0).cast(NUMBER)).otherwise(value)
-    return F.when(text.rlike(_PLAIN), value).when(text.rlike(_SCIENTIFIC), scientific)
+    castable = text.rlike(f"^(?!{_VANISHING}){_NUMBER}")
+    return F.when(castable, text.try_cast(NUMBER)).when(text.rlike(f"^{_NUMBER}"), 0)
 
 
 def read_money(text: Column) -> Column:
     """Like :func:`read_number`, but dollar signs may stand anywhere in the tidied text."""
-    return F.when(text.contains("$"), read_number(trim(F.replace(text, F.lit("$"))))).otherwise(
-        read_number(text)
-    )
+    without_dollars = trim(F.replace(text, F.lit("$")))
+    return read_number(F.when(text.contains("$"), without_dollars).otherwise(text))
 
 
 def to_cents(value: Column) -> Column:

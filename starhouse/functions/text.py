@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
-    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # What spreadsheets and data-frame tools write into a CSV field that has no value.
@@ -55,17 +56,12 @@ def trim(value: Column) -> Column:
 def tidy(column: str) -> Column:
     """The named column, null if missing and else trimmed; plain white space becomes empty.
 
-    This runs on every field of every row. Most values begin and end with a visible ASCII byte, and
-    testing for that costs a quarter of a trim.
+    This runs on every field of every row, and a trim takes longer the more characters it looks
+    for, so ASCII text is searched only for ASCII white space.
     """
     value = f"`{column}`"
-    return F.expr(
-        f"""CASE WHEN {value} IN ({_MARKER_LIST}) THEN NULL
-                 WHEN {value} >= '!' AND {value} < '~'
-                      AND substring(binary({value}), -1) BETWEEN binary('!') AND binary('~')
-                 THEN {value}
-                 ELSE btrim({value}, '{WHITE_SPACE}') END"""
-    )
+    spaces = f"if(length({value}) = octet_length({value}), '{_ASCII_WHITE_SPACE}', '{WHITE_SPACE}')"
+    return F.expr(f"if({value} IN ({_MARKER_LIST}), NULL, btrim({value}, {spaces}))")
 
 
 def is_valid_email(email: Column) -> Column:

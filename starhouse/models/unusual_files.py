@@ -84,8 +84,7 @@ def _judged_in_name_order(labelled: LabelledSources) -> DataFrame:
         F.min(F.struct("source_file", "row_no"))["row_no"].alias("row_no")
     )
     uniqueness = KeepRows(entities.DUPLICATE_ORDER, first_rows)
-    statuses = labelled.synonyms.statuses
-    return entities.label_orders(labelled.raw.orders, *labelled.dimensions, statuses, uniqueness)
+    return labelled.orders_against(*labelled.dimensions, uniqueness)
 
 
 def _rates(files: DataFrame) -> DataFrame:

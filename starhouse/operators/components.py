@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds edges, and the number of passes grows with the logarithm of the longest chain.
+never adds links, and the number of passes grows with the logarithm of the longest chain.
 """
 
 from itertools import count
@@ -9,44 +9,65 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import named
 from starhouse.operators.joins import lookup
 from starhouse.sources.parquet import read_parquet, write_parquet
-from starhouse.sources.scratch import new_folder
+from starhouse.sources.scratch import materialize, temporary_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge list with its ``root``, the least node it is joined to.
 
-    Roots themselves are not listed. Every pass is written to shared storage, so the plan stays
-    short and a lost executor costs part of one pass.
+    Roots themselves are not listed. Every node is first folded into its least neighbour. That
+    settles all pairs and stars, however large, and leaves only real chains for the passes.
     """
-    spark = edges.sparkSession
-    folder = new_folder(spark, "components")
-    links = edges.select(*named(high=F.greatest(*edges.columns), low=F.least(*edges.columns)))
-    links = links.where(F.col("high") != F.col("low")).distinct()
-    write_parquet(links, f"{folder}/0")
-    for done in count():
-        links = read_parquet(spark, [f"{folder}/{done}"], links.schema)
-        written = write_parquet(_pass(links), f"{folder}/{done + 1}", moved=F.count_if("moved"))
-        if not written["moved"]:
-            return links.toDF("node", "root")
-
-
-def _pass(links: DataFrame) -> DataFrame:
-    """Both steps once. If no link ``moved``, every component is a star around its least node."""
-    large_star = lookup(links, _least_neighbours(links).toDF("low", "least"), "low").select(
-        "high", *named(low=F.coalesce("least", "low"), moved=F.isnotnull("least"))
-    )
-    stays = F.col("low") == F.col("least")
-    small_star = lookup(large_star, _least_neighbours(large_star), "high", keys_like=links).select(
-        *named(
-            high=F.when(stays, F.col("high")).otherwise(F.col("low")),
-            low=F.col("least"),
-            moved=F.col("moved") | ~stays,
+    links = materialize(_as_links(edges), "links")
+    folded = _to_least(_to_least(links, "high", links), "low", links, keys_like=links)
+    stars = _as_stars(_as_links(folded))
+    unfolded = _to_least(_least_neighbours(links), "least", stars).select("high", "least")
+    return stars.union(unfolded).distinct().toDF("node", "root")
+
+
+def _as_links(edges: DataFrame) -> DataFrame:
+    ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
+    return edges.select(*ends).where("high <> low").distinct()
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Repeat both steps until no link moves; each component is then a star around its root.
+
+    Every pass is written to shared storage, so the plan stays short and a lost executor costs
+    only part of one pass.
+    """
+    spark = links.sparkSession
+    with temporary_folder(spark, "components") as folder:
+        moved = write_parquet(links, f"{folder}/0")["rows"]
+        for done in count():
+            links = read_parquet(spark, [f"{folder}/{done}"], links.schema)
+            if not moved:
+                return materialize(links, "stars")
+            target = f"{folder}/{done + 1}"
+            moved = write_parquet(_both_steps(links), target, moved=F.count_if("moved"))["moved"]
+
+
+def _both_steps(links: DataFrame) -> DataFrame:
+    large_star = _to_least(links.withColumn("was", F.col("low")), "low", links)
+    small_star = lookup(large_star, _least_neighbours(large_star), "high", keys_like=links)
+    return (
+        small_star.selectExpr(
+            "if(low = least, high, low) AS high", "least AS low", "was <> least AS moved"
         )
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
     )
-    return small_star.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+
+
+def _to_least(
+    rows: DataFrame, column: str, links: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Replace each node in ``column`` by its least neighbour, if ``links`` give it a lesser one."""
+    neighbours = _least_neighbours(links).toDF(column, "neighbour")
+    joined = lookup(rows, neighbours, column, keys_like=keys_like)
+    return joined.withColumn(column, F.coalesce("neighbour", column)).drop("neighbour")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

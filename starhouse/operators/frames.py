@@ -40,6 +40,12 @@ def tidy_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: tidy(name) for name in names})
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def named(**expressions: Column) -> list[Column]:
     """The expressions, each under its keyword's name, for ``select`` and ``agg``."""
     return [expression.alias(name) for name, expression in expressions.items()]

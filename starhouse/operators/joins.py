@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.frames import is_small
+
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
 
@@ -32,7 +34,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = (rows if keys_like is None else keys_like).select(keys)
-    hot = [] if _is_small(probe) or _is_small(table) else _hot_key_hashes(probe)
+    hot = [] if is_small(probe) or is_small(table) else _hot_key_hashes(probe)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -53,12 +55,6 @@ def unmatched_keys(rows: DataFrame, column: str, table: DataFrame, key: str) ->
     return counts.join(known, "key_value", "left_anti")
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _hot_key_hashes(keys: DataFrame) -> list[int]:
     """Hashes of the most frequent keys in a sample; other keys are joined without salt."""
     frequent = (

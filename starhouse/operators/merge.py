@@ -8,27 +8,19 @@ from pyspark.sql import functions as F
 from starhouse.operators.joins import lookup
 
 
-def without_conflicts(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share none of ``keys`` with an offered row; null matches nothing."""
-    kept = stored
-    for key in keys:
-        kept = lookup(kept, offered.select(key).distinct(), key, "left_anti", keys_like=stored)
-    return kept.select(stored.columns)
-
-
 def upsert(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert every offered row whole, removing the stored rows that it conflicts with.
 
-    Each of ``keys`` is a unique column of its own, so one row can remove two. The result's
-    ``origin`` is 'kept', 'updated' (the first key was stored) or 'inserted'. Where ``origin`` is
-    not selected, the optimizer drops the join that finds it.
+    Each of ``keys`` is a unique column of its own, so one row can remove two; null matches
+    nothing. The result's ``origin`` is 'kept', 'updated' (the first key was stored) or 'inserted'.
+    Where ``origin`` is not selected, the optimizer drops the join that finds it.
     """
     stored_ids = stored.select(keys[0]).distinct().withColumn("origin", F.lit("updated"))
     written = offered.join(stored_ids, keys[0], "left").select(
         *stored.columns, F.coalesce("origin", F.lit("inserted")).alias("origin")
     )
-    kept = without_conflicts(stored, offered, keys).withColumn("origin", F.lit("kept"))
-    return kept.unionByName(written)
+    kept = _without_keys(stored, [offered.select(key) for key in keys])
+    return kept.withColumn("origin", F.lit("kept")).unionByName(written)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +33,8 @@ def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     for key in keys:
         latest = changes.groupBy(key).agg(F.max("row_no").alias("row_no")).select("row_no")
         survivors = survivors.join(latest, "row_no", "left_semi")
-    return without_conflicts(stored, changes, keys).unionByName(survivors.select(stored.columns))
+    kept = _without_keys(stored, [changes.select(key).distinct() for key in keys])
+    return kept.unionByName(survivors.select(stored.columns))
 
 
 def add_counts(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,5 +75,12 @@ def label_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return lookup(after, earlier, key).select(*after.columns, change.alias("change"))
 
 
+def _without_keys(stored: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
+    kept = stored
+    for keys in key_tables:
+        kept = lookup(kept, keys, keys.columns, "left_anti", keys_like=stored)
+    return kept.select(stored.columns)
+
+
 def _others(rows: DataFrame, key: str) -> Column:
     return F.struct(*(name for name in rows.columns if name != key))

@@ -34,6 +34,19 @@ class Require:
         return _reject_unless(labelled, self.condition, self.reason)
 
 
+@dataclass(frozen=True)
+class Derive:
+    """Add ``value`` as the column ``name``, and reject the rows for which it is null."""
+
+    reason: str
+    name: str
+    value: Column
+
+    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
+        derived = labelled.withColumn(self.name, self.value)
+        return _reject_unless(derived, F.isnotnull(self.name), self.reason)
+
+
 @dataclass(frozen=True)
 class Known:
     """Reject rows whose ``key`` is null or absent from ``table``, and attach its other columns.

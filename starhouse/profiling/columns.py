@@ -17,7 +17,7 @@ def column_profile(raw: ShopTables) -> DataFrame:
     Equal values are counted first, so a dominant value is one row by the time it is shuffled.
     """
     cells = union_all(
-        table.select(*(_present(entity, n).cast(TEXT).alias(n) for n in entity.fields.names))
+        _present(entity, table)
         .unpivot([], None, "column_name", "value")
         .withColumn("table_name", F.lit(entity.raw_table))
         for entity, table in zip(ENTITIES, raw, strict=True)
@@ -44,23 +44,26 @@ def column_profile(raw: ShopTables) -> DataFrame:
 def distinct_estimates(raw: ShopTables) -> DataFrame:
     """Each source column's values and estimated distinct values; only sketches are shuffled."""
 
-    def estimate(entity: Entity, name: str) -> Column:
-        value = _present(entity, name)
+    def estimate(name: str) -> Column:
         return F.struct(
             *named(
-                table_name=F.lit(entity.raw_table),
                 column_name=F.lit(name),
-                value_count=F.count(value),
-                distinct_estimate=F.hll_sketch_estimate(distinct_sketch(value)),
+                value_count=F.count(name),
+                distinct_estimate=F.hll_sketch_estimate(distinct_sketch(F.col(name))),
             )
         )
 
     return union_all(
-        table.agg(F.array(*(estimate(entity, n) for n in entity.fields.names)).alias("estimates"))
+        _present(entity, table).agg(
+            F.lit(entity.raw_table).alias("table_name"),
+            F.array(*map(estimate, entity.fields.names)).alias("estimates"),
+        )
         for entity, table in zip(ENTITIES, raw, strict=True)
-    ).select(F.inline("estimates"))
+    ).select("table_name", F.inline("estimates"))
 
 
-def _present(entity: Entity, name: str) -> Column:
-    """The value as written, or null if missing. Missing-value markers exist only in CSV files."""
-    return F.col(name) if entity is WEB_EVENTS else null_if_missing(name)
+def _present(entity: Entity, table: DataFrame) -> DataFrame:
+    """The fields as the text written, or null if missing. Only CSV files have markers for that."""
+    if entity is WEB_EVENTS:
+        return table.select(*(F.col(name).cast(TEXT) for name in entity.fields.names))
+    return table.select(*(null_if_missing(name).alias(name) for name in entity.fields.names))

@@ -93,9 +93,8 @@ def changed_verdicts(
     labelled: LabelledSources, old_customers: DataFrame, old_products: DataFrame
 ) -> DataFrame:
     """The orders that today's dimensions judge differently than the old ones did."""
-    before = entities.label_orders(
-        labelled.raw.orders, old_customers, old_products, labelled.synonyms.statuses
-    ).select("row_no", _outcome().alias("old_outcome"))
+    old_way = labelled.orders_against(old_customers, old_products)
+    before = old_way.select("row_no", _outcome().alias("old_outcome"))
     ids = ["row_no", "order_id", "customer_id", "product_id"]
     now = labelled.orders.select(*ids, _outcome().alias("new_outcome"))
     change = (

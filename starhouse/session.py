@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods above this size; Spark then does better without fusing.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Clean and rejected rows leave one task for two folders; two open files spare a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the default encoding, this one has the min/max statistics that skip old files.

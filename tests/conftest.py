@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # Half an hour off UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

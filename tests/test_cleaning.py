@@ -1,5 +1,6 @@
 """The cleaning rules and their order, on people and orders made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,9 @@ import pytest
 from starhouse import schemas
 from starhouse.cleaning import entities
 from starhouse.cleaning.quarantine import open_cleaned, read_rejects, store_entity
-from tests.support import bag, frame, staged, values
+from starhouse.cleaning.queries import label_sources
+from starhouse.operators.rules import accepted
+from tests.support import bag, frame, session_conf, staged, values
 
 
 def customer(customer_id, email, country="uk"):
@@ -154,3 +157,14 @@ def test_the_quarantine_is_replaced_even_by_nothing(spark, tmp_path, label_order
     store_entity(label_orders(order("O3")), cleaned, schemas.ORDERS)
     assert read_rejects(cleaned).isEmpty()
     assert values(cleaned.read("clean_orders"), "order_id") == ["O3"]
+
+
+@pytest.mark.parametrize("entity", [entity.name for entity in schemas.ENTITIES])
+def test_the_jvm_can_compile_the_cleaning_loop(spark, data_folder, capsys, entity):
+    """A generated method above 8,000 bytes is only interpreted, which is several times slower."""
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        labelled = getattr(label_sources(spark, data_folder("sf0.001")), entity)
+        for rows in (labelled, accepted(labelled)):
+            rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000

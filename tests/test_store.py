@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -81,6 +82,19 @@ def test_one_write_can_fill_two_tables(spark, store):
     assert store.unused_folders() == []
 
 
+def test_a_task_that_dies_half_way_is_neither_stored_nor_counted_twice(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id long")
+    low, high = store.write_split("both", rows, F.col("id") < 10)
+    store.set_parts("a", low + high)
+    assert (low[0].rows, high[0].rows) == (10, 99_990)
+    assert store.read("a").count() == store.read("a").distinct().count() == 100_000
+
+
 def test_many_appends_are_compacted_and_the_last_commit_is_found(spark, store):
     for number in range(9):
         store.append("a", spark.range(number, number + 1))
