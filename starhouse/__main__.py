@@ -1,4 +1,4 @@
-"""Command line for schedulers: ``python -m starhouse run|report|gates|status``.
+"""Command line for schedulers: ``python -m starhouse run|report|gates|status|unused``.
 
 The exit code is 0 on success and 1 on any failure.
 """
@@ -64,6 +64,12 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     last_run_summary(lake).show(truncate=False)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for store in (*open_lake(spark, args.output), open_report(spark, f"{args.output}/report")):
+        for folder in store.unused_folders():
+            print(folder)
+
+
 def _limits(args: argparse.Namespace) -> GateLimits:
     return GateLimits(args.min_customers, args.min_products, args.min_orders, args.min_rejects)
 
@@ -90,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         ("report", [output], _report, "write the six tables of the analytics report"),
         ("gates", [output, limits], _gates, "run the quality gates on the warehouse"),
         ("status", [output], _status, "show recent runs and where the last one's rows went"),
+        ("unused", [output], _unused, "list the data folders that no current table uses"),
     ):
         commands.add_parser(name, parents=parents, help=text).set_defaults(command=command)
     return parser

@@ -24,7 +24,8 @@ def number_rows(
     """
     *sections, position = order
     section = [*by, *sections]
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    # A nullable block would get a different null filter in each join, and so a scan for each.
+    blocked = rows.withColumn("_block", F.shiftright(F.zeroifnull(position), _BLOCK_BITS))
     blocks = (
         blocked.groupBy(*section, "_block")
         .agg(F.count("*").alias("_rows"))

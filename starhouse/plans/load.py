@@ -63,15 +63,14 @@ def load(
     loaded. With ``commit`` off, the result is a candidate that only ``warehouse`` itself sees.
     """
     loads = screen(cleaned, entities)
-    due = {item.table_name for item in loads if item.outcome == LOADED and item.offered_rows}
+    merges = {
+        entity.name: partial(_merge, entity, cleaned.read(entity.clean_table), warehouse)
+        for entity, item in zip(entities, loads, strict=True)
+        if item.outcome == LOADED and item.offered_rows
+    }
 
     def load_tables(group: Sequence[Entity]) -> None:
-        writes = {
-            entity.name: partial(_merge, entity, cleaned.read(entity.clean_table), warehouse)
-            for entity in group
-            if entity.warehouse_table in due
-        }
-        run_together(warehouse.spark, writes)
+        run_together(warehouse.spark, {e.name: merges[e.name] for e in group if e.name in merges})
         if commit:
             warehouse.commit()
 

@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-RECOMMENDED_CONF = {
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs a dozen JVM calls per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULT_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods above this size; Spark then does better without fusing.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Clean and rejected rows leave one task for two folders; two open files spare a sort.
@@ -35,11 +37,15 @@ _MAX_THREADS = 16
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``conf`` adds to them or overrides them."""
+    """A session tuned for these jobs. ``conf`` and the cluster's settings beat the defaults."""
     builder = SparkSession.builder.appName("starhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(

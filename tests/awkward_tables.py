@@ -49,7 +49,7 @@ BAD_TIMES = [None, -62_135_596_800_001, 253_402_300_800_000, -(2**63), 2**63 - 1
 ORDER_FILES = [
     *("orders_2025-01-02.csv", "orders_2025-02-01.csv", "orders_2025-02-30.csv", "orders_.csv"),
     *("orders_2024-12-31.csv", "orders_a b+c%20[1]{x}=#.csv", "orders_Z.csv", "orders_*.csv"),
-    *("ORDERS_1.csv", "orders_2025-01-02.csv.tmp", "_orders_1.csv"),
+    *("ORDERS_1.csv", "orders_2025-01-02.csv.tmp", "_orders_1.csv", f"orders_{ACCENTED}10:30.csv"),
 ]
 HEADER = "order_id,customer_id,product_id,quantity,order_date,amount,status"
 LINE = "O1,C1,P1,2,2025-01-02,9.50,shipped"
