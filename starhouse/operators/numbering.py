@@ -1,6 +1,6 @@
-"""Row numbers and rankings that never sort a whole group in one task."""
+"""Row numbers, running totals and rankings that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,38 +14,59 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, which counts the rows of each ``by`` group from 1 without gaps.
 
+    ``order`` and ``by`` are as for :func:`running_totals`.
+    """
+    return running_totals(rows, {name: F.lit(1)}, order, by)
+
+
+def running_totals(
+    rows: DataFrame,
+    weights: Mapping[str, Column],
+    order: Sequence[str] = ("row_no",),
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add, for each named weight, its sum over the ``by`` group up to and including the row.
+
     The last ``order`` column is a 64-bit integer that tells rows apart. Any before it name coarse
-    sections, such as files. None of these columns may be null.
+    sections, such as files. Neither these columns nor the weights may be null.
 
     The integer's high bits cut the rows into blocks of at most 2^16, and the blocks into zones of
-    at most 2^24. Rows are numbered within their block and shifted by the running total of the
-    blocks and zones before it. Every window is thus bounded whatever the data, and the numbers
-    depend on values alone, so a retried task repeats them.
+    at most 2^24. Rows are summed within their block and shifted by the totals of the blocks and
+    zones before it. Every window is thus bounded whatever the data, and the results depend on
+    values alone, so a retried task repeats them.
     """
+
+    def so_far(weight: Column, within: Sequence[str], ordering: Sequence[str]) -> Column:
+        window = Window.partitionBy(*within).orderBy(*ordering)
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    def before(within: Sequence[str], ordering: Sequence[str]) -> Column:
+        return F.array(*(so_far(F.col(n), within, ordering) - F.col(n) for n in weights))
+
     *sections, position = order
-    section = [*by, *sections]
+    block, zone = [*by, *sections, "_block"], [*by, *sections, "_zone"]
     # A nullable block would get a different null filter in each join, and so a scan for each.
     blocked = rows.withColumn("_block", F.shiftright(F.zeroifnull(position), _BLOCK_BITS))
     blocks = (
-        blocked.groupBy(*section, "_block")
-        .agg(F.count("*").alias("_rows"))
+        blocked.groupBy(block)
+        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .withColumn("_zone", F.shiftright("_block", _ZONE_BITS))
     )
     zones = (
-        blocks.groupBy(*section, "_zone")
-        .agg(F.sum("_rows").alias("_rows"))
-        .select(*section, "_zone", _rows_before(by, [*sections, "_zone"]).alias("_before_zone"))
+        blocks.groupBy(zone)
+        .agg(*(F.sum(name).alias(name) for name in weights))
+        .select(*zone, before(by, [*sections, "_zone"]).alias("_before_zone"))
     )
-    offsets = (
-        blocks.withColumn("_before_block", _rows_before([*section, "_zone"], ["_block"]))
-        .join(zones, [*section, "_zone"])
-        .select(*section, "_block", F.expr("_before_zone + _before_block").alias("_offset"))
+    offsets = blocks.select(*block, "_zone", before(zone, ["_block"]).alias("_before_block"))
+    within = F.array(*(so_far(weight, block, [position]) for weight in weights.values()))
+    totals = (
+        F.expr(f"_before_zone[{at}] + _before_block[{at}] + _within[{at}]").alias(name)
+        for at, name in enumerate(weights)
     )
-    within_block = Window.partitionBy(*section, "_block").orderBy(position)
     return (
-        blocked.withColumn("_within", F.row_number().over(within_block))
-        .join(offsets, [*section, "_block"])
-        .select(*rows.columns, F.expr("_offset + _within").alias(name))
+        blocked.withColumn("_within", within)
+        .join(offsets.join(zones, zone), block)
+        .select(*rows.columns, *totals)
     )
 
 
@@ -59,8 +80,3 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= n)
-
-
-def _rows_before(by: Sequence[str], order: Sequence[str]) -> Column:
-    running = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("_rows").over(running) - F.col("_rows")

@@ -50,10 +50,12 @@ class FileSystem:
         found = (Entry(s.getPath().toString(), s.getLen(), s.isDirectory()) for s in listed)
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
-    def read_text(self, path: str, max_bytes: int | None = None) -> str:
-        """A small file's text, or its first ``max_bytes``, without a byte order mark."""
+    def read_text(self, path: str, max_bytes: int | None = None, start: int = 0) -> str:
+        """The text from byte ``start`` on, up to ``max_bytes``, without a byte order mark."""
         stream = self._fs.open(self._path(path))
         try:
+            if start:
+                stream.seek(start)
             data = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
         finally:
             stream.close()

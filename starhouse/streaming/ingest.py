@@ -9,7 +9,7 @@ from starhouse.functions.text import matches_pattern
 from starhouse.operators.frames import named
 from starhouse.operators.numbering import number_rows
 from starhouse.schemas import BIGINT, ORDER_FIELDS, RAW_ORDERS, TEXT, columns
-from starhouse.sources.delivery import CSV_OPTIONS, RAGGED_RECORD, bind_csv_fields
+from starhouse.sources.csv_files import CSV_OPTIONS, RAGGED_RECORD, bind_csv_fields
 from starhouse.sources.filesystem import FileSystem
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import BATCH_ID, start_stream
