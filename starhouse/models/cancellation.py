@@ -44,7 +44,8 @@ def score_recent_orders(
 
 
 def _described(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    return order_details(orders, customers, products).select(
+    countries = customers.select("customer_id", "country")
+    return order_details(orders, countries, products.select("product_id", "category")).select(
         *("order_id", "order_date", "amount", *_ATTRIBUTES),
         (F.col("status") == "Cancelled").alias("cancelled"),
         F.round(F.log1p(F.abs("amount")), 1).alias("log_amount"),

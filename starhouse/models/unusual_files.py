@@ -2,7 +2,8 @@
 
 Normal is the median over all files, so a few damaged files do not shift it. A departure is scored
 in standard deviations: those seen between files, or those that chance gives a file of that size,
-whichever are larger.
+whichever are larger. Volume counts in both directions. A share counts only when it rises, since
+fewer faults are no damage and less of one format is more of another.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +43,9 @@ def score_files(labelled: LabelledSources, threshold: float = 6.0) -> DataFrame:
     files = materialize(_measure(labelled), "file-metrics")
     departures = materialize(union_all([_rates(files), _volumes(files)]), "file-departures")
     spread = F.greatest(F.col("typical") / _MAD_IN_SIGMAS, "chance")
+    harm = F.when(F.col("metric") == VOLUME, F.abs("departure")).otherwise(F.col("departure"))
     scored = _with_median(departures, "typical", F.abs("departure"), "metric").withColumn(
-        "score", F.abs("departure") / spread
+        "score", harm / spread
     )
     worst = F.max(F.struct("score", "metric", "observed", "expected"))
     findings = F.sort_array(F.collect_list(F.when(F.col("score") > threshold, F.col("metric"))))

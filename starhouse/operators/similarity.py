@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.frames import named, union_all
@@ -17,11 +17,11 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Sequence[str
     suffixed ``_a`` and ``_b``, the ``by`` columns and the ``distance``. Keys must be unique, and
     none of the columns may be null.
 
-    Texts meet through equality joins in which every match is a true pair. The work therefore
-    follows the size of the input and of the answer, however large one ``by`` group is.
+    Texts meet through equality joins that match only true pairs. The work therefore follows the
+    size of the input and of the answer, however large one ``by`` group or one text is.
     """
     members = materialize(rows.select(*by, *named(_key=F.col(key), _text=F.col(text))), "texts")
-    spellings = members.groupBy(*by, "_text").count()
+    spellings = members.groupBy(*by, "_text").agg(*named(count=F.count("*"), _key=F.min("_key")))
     same = spellings.where(F.col("count") > 1).select(
         *by, "_text", *named(_other=F.col("_text"), distance=F.lit(0))
     )
@@ -60,16 +60,47 @@ def _one_edit_apart(spellings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each pair of ``_text`` and ``_other`` at distance one, once.
 
     After a replacement, both texts leave the same rest when that position is cut out. After an
-    insertion, a rest of the longer text is the shorter text.
+    insertion, a rest of the longer text is the shorter text. Rests meet by their hash, so the last
+    step only has to weed out hash collisions.
     """
-    at = F.col("_at")
-    rests = (
-        spellings.where(F.col("_text") != "")
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_text"))))
-        .withColumn("_rest", F.concat(F.left("_text", at - 1), F.substr("_text", at + 1)))
+    rests, wholes = _rest_and_whole_hashes(spellings, by)
+    others = rests.withColumnRenamed("_key", "_other_key")
+    replaced = rests.join(others, ["_hash", "_at"]).where("_key < _other_key")
+    inserted = wholes.join(others, "_hash")
+    return (
+        union_all(pairs.select("_key", "_other_key") for pairs in (replaced, inserted))
+        .distinct()
+        .join(spellings, "_key")
+        .join(spellings.selectExpr("_key AS _other_key", "_text AS _other"), "_other_key")
+        .where(F.levenshtein("_text", "_other", 1) == 1)
+        .select(*by, "_text", "_other")
+    )
+
+
+def _rest_and_whole_hashes(spellings: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``_hash`` of each text without its letter ``_at``, and that of each whole text.
+
+    A text hashes to the XOR of its letters' hashes, each taken with its position. Cutting a letter
+    moves the later ones back by one, so a running XOR gives every rest in time linear in the text.
+    """
+
+    def hash_at(letter: Column, position: Column) -> Column:
+        return F.xxhash64(letter, position)
+
+    letters = F.array_remove(F.split("_text", ""), "")
+    whole = F.aggregate(F.transform(letters, hash_at), F.lit(0).cast("long"), _xor)
+
+    in_place, moved = (hash_at(F.col("_letter"), F.col("_at") - shift) for shift in (0, 1))
+    text = Window.partitionBy("_key")
+    all_moved = F.bit_xor(moved).over(text)
+    restored_so_far = F.bit_xor(_xor(moved, in_place)).over(text.orderBy("_at"))
+    rest = _xor(_xor(all_moved, restored_so_far), in_place)
+    spelled_out = spellings.select(*by, "_key", F.posexplode(letters).alias("_at", "_letter"))
+    return (
+        spelled_out.select("_key", "_at", F.xxhash64(*by, rest).alias("_hash")),
+        spellings.select("_key", F.xxhash64(*by, whole).alias("_hash")),
     )
-    others = rests.withColumnRenamed("_text", "_other")
-    replaced = rests.join(others, [*by, "_at", "_rest"]).where("_text < _other")
-    inserted = others.withColumnRenamed("_rest", "_text").join(spellings, [*by, "_text"])
-    pair = [*by, "_text", "_other"]
-    return replaced.select(pair).unionByName(inserted.select(pair).distinct())
+
+
+def _xor(left: Column, right: Column) -> Column:
+    return left.bitwiseXOR(right)

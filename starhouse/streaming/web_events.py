@@ -14,6 +14,8 @@ from starhouse.operators import sessions
 from starhouse.operators.frames import named
 from starhouse.operators.merge import add_counts
 from starhouse.schemas import BIGINT, CLEAN_WEB_EVENTS, TEXT, TIMESTAMP, columns, with_rejection
+from starhouse.sources.parquet import read_parquet, write_parquet
+from starhouse.sources.scratch import temporary_folder
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import start_stream
 
@@ -77,17 +79,17 @@ def _merge_sessions(store: Store, new_visits: DataFrame, reach: int, gap: timede
     closed = [part for part in parts if ended_before.get(part.path, math.inf) <= reach]
     reopened = store.read("sessions", [part for part in parts if part not in closed])
 
-    extended = sessions.extend_sessions(reopened, new_visits, gap).persist()
-    try:
-        changed = extended.where(F.isnull("page_count"))
-        first_slot = changed.agg(F.min(sessions.slot_of("session_start", gap))).first()[0]
-        visits = store.read("page_visits").where(F.col("slot") >= first_slot)
-        counted = sessions.count_pages(extended, visits, gap)
-        ended, recent = store.write_split(
-            "sessions", counted, sessions.slot_of("session_end", gap) < reach
+    with temporary_folder(store.spark, "sessions") as folder:
+        changed_from = F.min(F.when(F.isnull("page_count"), sessions.slot_of("session_start", gap)))
+        extended = sessions.extend_sessions(reopened, new_visits, gap)
+        written = write_parquet(extended, f"{folder}/extended", first_slot=changed_from)
+        counted = sessions.count_pages(
+            read_parquet(store.spark, [f"{folder}/extended"], extended.schema),
+            store.read("page_visits").where(F.col("slot") >= written["first_slot"]),
+            gap,
         )
-    finally:
-        extended.unpersist()
+        has_ended = sessions.slot_of("session_end", gap) < reach
+        ended, recent = store.write_split("sessions", counted, has_ended)
     store.set_parts("sessions", closed + ended + recent)
     store.notes[_ENDED_BEFORE] = {
         part.path: ended_before.get(part.path, reach) for part in closed + ended

@@ -152,6 +152,13 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert bag(pairs_within_one_edit(table, "id", "name", ["grp"])) == Counter(expected)
 
 
+def test_one_edit_is_found_anywhere_in_very_long_texts(spark):
+    text = "".join(random.Random(5).choices("abc", k=30_000))
+    rows = [(1, text), (2, text[:-1] + "x"), (3, text[1:]), (4, f"y{text[1:-1]}y")]
+    pairs = pairs_within_one_edit(frame(spark, "id int, name string", rows), "id", "name", [])
+    assert bag(pairs) == {(1, 2, 1): 1, (1, 3, 1): 1}
+
+
 def test_sample_takes_whole_small_groups_and_no_row_too_often(spark):
     rows = [("small", "a"), ("small", "a"), ("small", None)]
     rows += [("large", str(number // 2)) for number in range(40)]
