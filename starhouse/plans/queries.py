@@ -143,8 +143,10 @@ def _publish_trial(trial: str, cleaned: Store, warehouse: Store) -> DataFrame:
     published, failed_gate = False, None
     try:
         approve(load(cleaned, warehouse, commit=False), cleaned, warehouse)
-    except (LoadRefusedError, QualityGateError) as error:
-        failed_gate = error.gate if isinstance(error, QualityGateError) else None
+    except QualityGateError as error:
+        failed_gate = error.gate
+    except LoadRefusedError:
+        pass
     else:
         warehouse.commit()
         published = True

@@ -30,7 +30,10 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output_dir, tables)
-        if batch_id <= store.notes.get(BATCH_ID, -1):
+        stored_batch_id = store.notes.get(BATCH_ID, -1)
+        if batch_id < stored_batch_id:
+            raise RuntimeError(f"the checkpoint in {output_dir} is older than the tables beside it")
+        if batch_id == stored_batch_id:
             # Spark rebuilds its own state for a replayed batch only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

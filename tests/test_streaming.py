@@ -18,7 +18,8 @@ from starhouse.reports.sales import daily_totals
 from starhouse.sources.store import Store
 from starhouse.sources.tables import read_table, read_tables
 from starhouse.streaming import customers, ingest, orders, web_events
-from tests.support import bag, frame, values
+from starhouse.streaming.runner import BATCH_ID
+from tests.support import bag, frame, session_conf, values
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 HEADER = ",".join(schemas.ORDER_FIELDS.names)
@@ -97,6 +98,37 @@ def test_a_reordered_header_stops_the_stream_rather_than_swap_values(spark, tmp_
     assert Store(spark, output, ingest.INGEST_TABLES).version == 0
 
 
+def test_a_running_stream_splits_large_files_and_keeps_their_order(spark, tmp_path, output):
+    watched = tmp_path / "in"
+    watched.mkdir()
+    ids = [str(number) for number in range(3000)]
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        query = ingest.ingest_orders(
+            spark, str(watched), output, quoted_line_breaks=False, every="100 milliseconds"
+        )
+        try:
+            for name in ("orders_2.csv", "orders_1.csv"):
+                (tmp_path / name).write_text("\n".join([HEADER, *ids]))
+                (tmp_path / name).rename(watched / name)
+                # The first wait can end with a listing that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    staged = Store(spark, output, ingest.INGEST_TABLES).read(ingest.STREAMED_ORDERS)
+    assert staged.select("split").distinct().count() > 5
+    assert values(ingest.as_raw_orders(staged), "order_id") == ids * 2
+
+
+def test_a_stream_without_its_checkpoint_fails_rather_than_skip_batches(spark, feed, output):
+    store = Store(spark, output, web_events.SESSION_TABLES)
+    store.notes[BATCH_ID] = 5
+    store.commit()
+    events = frame(spark, schemas.FCT_WEB_EVENTS, [(1, "C1", "view", NOON, None)])
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        feed([events], lambda stream: web_events.track_sessions(stream, output))
+
+
 def test_streamed_orders_are_cleaned_like_a_batch(spark, data_folder, feed, output):
     inputs = ("raw_orders", "dim_customers", "dim_products")
     raw, *dimensions = read_tables(spark, data_folder("unloadable"), *inputs)
