@@ -40,10 +40,21 @@ def tidy_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: tidy(name) for name in names})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a frame's size, which is huge where it knows none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size is within Spark's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{name}"
+    return unused_name(name, *frames) if name in taken else name
 
 
 def named(**expressions: Column) -> list[Column]:

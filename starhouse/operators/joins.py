@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import is_small
+from starhouse.operators.frames import is_small, unused_name
 
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 256
+HOT_PARTITION_SHARE = 0.25
 
 _SAMPLE_FRACTION = 0.001
 _MIN_SALTS = 64
-_SALT = "_salt"
 
 
 def lookup(
@@ -22,6 +21,8 @@ def lookup(
     how: str = "left",
     *,
     keys_like: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a left, inner, semi or anti join with skewed ``rows``.
 
@@ -30,19 +31,49 @@ def lookup(
     meet them. The result is the same whichever keys are taken for hot.
 
     Finding hot keys reads the key columns once more. If ``rows`` is costly to compute, pass a
-    cheaper frame with about the same keys as ``keys_like``.
+    cheaper frame with about the same keys as ``keys_like``, or the result of :func:`hot_keys` as
+    ``hot``. ``salt_by`` names narrow columns that tell a key's rows apart, so that the others can
+    still be pruned; the default is ``row_no`` if there is one, else every column.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    probe = (rows if keys_like is None else keys_like).select(keys)
-    hot = [] if is_small(probe) or is_small(table) else _hot_key_hashes(probe)
+    if is_small(table):
+        hot = []
+    elif hot is None:
+        (hot,) = hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salts_of_key = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(_row_hash(rows), salts_of_key))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = unused_name("salt", rows, table)
+    salts = F.when(is_hot(keys, hot), max(_MIN_SALTS, _shuffle_partitions(rows))).otherwise(1)
+    dealt = rows.withColumn(salt, F.pmod(_row_hash(rows, salt_by), salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
+
+
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each list of key columns, the hashes of its hot values, from one pass over a sample.
+
+    A value is hot if it has ``HOT_KEY_ROWS`` rows and would fill ``HOT_PARTITION_SHARE`` of an
+    average shuffle partition. That share bounds each list by the number of partitions.
+    """
+    hashes = rows.select(F.array(*(F.xxhash64(*columns) for columns in keys)).alias("hashes"))
+    if is_small(rows.select(*{column for columns in keys for column in columns})):
+        return [[] for _ in keys]
+    counts = (
+        hashes.sample(_SAMPLE_FRACTION, seed=0)
+        .select(F.posexplode("hashes").alias("key_no", "key_hash"))
+        .groupBy("key_no", "key_hash")
+        .count()
+    )
+    partition_rows = counts.agg(F.sum("count") / len(keys) / _shuffle_partitions(rows)).scalar()
+    limit = F.greatest(partition_rows * HOT_PARTITION_SHARE, F.lit(HOT_KEY_ROWS * _SAMPLE_FRACTION))
+    found = counts.where(F.col("count") >= limit).collect()
+    return [[row.key_hash for row in found if row.key_no == key_no] for key_no in range(len(keys))]
+
+
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among those that :func:`hot_keys` found."""
+    return F.xxhash64(*keys).isin(list(hot))
 
 
 def unmatched_keys(rows: DataFrame, column: str, table: DataFrame, key: str) -> DataFrame:
@@ -55,24 +86,16 @@ def unmatched_keys(rows: DataFrame, column: str, table: DataFrame, key: str) ->
     return counts.join(known, "key_value", "left_anti")
 
 
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
-    """Hashes of the most frequent keys in a sample; other keys are joined without salt."""
-    frequent = (
-        keys.sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys.columns).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-    )
-    return [row.key_hash for row in frequent.take(MAX_HOT_KEYS)]
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def _row_hash(rows: DataFrame, columns: Sequence[str] | None) -> Column:
     """A hash that differs between rows, yet is the same when a lost task runs again.
 
     A random salt would not be, and a retry could then lose or repeat rows. Without a row number,
     the input partition is what tells exact copies apart.
     """
-    if "row_no" in rows.columns:
+    if columns is None and "row_no" in rows.columns:
         return F.hash("row_no")
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    return F.hash(F.spark_partition_id(), *(columns or rows.columns))
