@@ -4,7 +4,7 @@ Arrays are laid out as (time, direction, unit, window), so that each step of the
 matrix product and a few passes over contiguous memory for a whole batch of windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -33,7 +33,7 @@ class BiLstmCrf:
     def best_tags(self, symbols: np.ndarray) -> np.ndarray:
         """The Viterbi path of each window; both arrays have one row per window."""
         transitions = self.weights["transitions"]
-        scores = self._emissions(state for *_, state in self._recur(symbols))
+        scores = self._emissions((state for *_, state in self._recur(symbols)), *symbols.shape)
         for previous, current in zip(scores, scores[1:]):
             current += (previous[:, None] + transitions[..., None]).max(axis=0)
         tags = np.empty(symbols.shape[::-1], np.intp)
@@ -47,7 +47,8 @@ class BiLstmCrf:
         weights, hidden = self.weights, self._hidden
         steps = [[part.copy() for part in step] for step in self._recur(symbols)]
         inputs, gates, cells, states = map(np.stack, zip(*steps))
-        loss, d_scores, d_transitions = _crf(self._emissions(states), weights["transitions"], tags.T)
+        scores = self._emissions(states, *symbols.shape)
+        loss, d_scores, d_transitions = _crf(scores, weights["transitions"], tags.T)
 
         d_emitted = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_states = weights["emissions"].mT @ d_emitted
@@ -80,7 +81,7 @@ class BiLstmCrf:
     def _recur(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Each step's inputs, gates, cell and state in both directions, in reused buffers."""
         weights, hidden = self.weights["gates"], self._hidden
-        embedded = self.weights["embeddings"].take(symbols.T, axis=1)
+        embeddings, by_step = self.weights["embeddings"], symbols.T.astype(np.intp, order="C")
         inputs = np.ones((2, weights.shape[2], len(symbols)), weights.dtype)
         gates = np.empty((2, 4 * hidden, len(symbols)), weights.dtype)
         cell, state = np.zeros((2, 2, hidden, len(symbols)), weights.dtype)
@@ -88,7 +89,8 @@ class BiLstmCrf:
         opened = gates[:, : 3 * hidden]
         for step in range(symbols.shape[1]):
             inputs[:, :hidden] = state
-            inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[:, step], embedded[:, ~step]
+            embeddings.take(by_step[step], axis=1, out=inputs[0, hidden:-1], mode="clip")
+            embeddings.take(by_step[~step], axis=1, out=inputs[1, hidden:-1], mode="clip")
             np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
             # (1 + tanh x) / 2 is the logistic function of 2x, at a fraction of its cost.
             opened += 1
@@ -99,13 +101,14 @@ class BiLstmCrf:
             state *= show
             yield inputs, gates, cell, state
 
-    def _emissions(self, states: Iterator[np.ndarray]) -> np.ndarray:
+    def _emissions(self, states: Iterable[np.ndarray], windows: int, length: int) -> np.ndarray:
         """The score of each tag, by time, tag and window."""
-        emitted = [self.weights["emissions"] @ state for state in states]
-        scores = np.empty((len(emitted), *emitted[0].shape[1:]), emitted[0].dtype)
-        for score, forward, backward in zip(scores, emitted, reversed(emitted)):
-            np.add(forward[0], backward[1], out=score)
-            score += self.weights["tag_bias"]
+        bias = self.weights["tag_bias"]
+        scores = np.full((length, len(bias), windows), bias)
+        for step, state in enumerate(states):
+            forward, backward = self.weights["emissions"] @ state
+            scores[step] += forward
+            scores[~step] += backward
         return scores
 
 

@@ -18,7 +18,7 @@ WINDOW = 320
 OVERLAP = 48
 HIDDEN_UNITS = 12
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _TRAINING_WINDOW = 64
 _TRAINING_BATCH = 48
 _SPARE_WORDS = ["anna", "example", "info", "lee", "mail", "smith", "web"]

@@ -39,6 +39,7 @@ _STEM_BYTES = 4
 _GAP = max(WIDTHS) - 1
 _WORDS_AT_ONCE = 1 << 13
 _BATCH_DOCUMENTS = 32
+_LABEL_NOISE = 0.1
 _THRESHOLD_STEPS = 100
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
@@ -129,7 +130,7 @@ class WordConvNet:
             **{f"width_{w}": normal(rng, 0.1, FILTERS_PER_WIDTH, w, _DIMENSIONS) for w in WIDTHS},
             "filter_bias": np.zeros(filters, np.float32),
             "output": np.full(filters, 0.1, np.float32),
-            "bias": np.zeros(1, np.float32),
+            "bias": np.full(1, -4, np.float32),
         }
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -167,7 +168,7 @@ class WordConvNet:
     def gradients(
         self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[float, dict, np.ndarray]:
-        """The log loss, its gradients, and the embedding rows that the gradient is for."""
+        """The loss, its gradients, and the embedding rows that the gradient is for."""
         rows, bounds = _with_gaps(rows, bounds)
         vectors = self._embed(rows)
         responses = self._convolve(vectors)
@@ -175,7 +176,8 @@ class WordConvNet:
         peaks = np.array([part.argmax(axis=1) for part in by_text]) + bounds[:-1, None]
         active, logits = self._judge(responses[np.arange(len(responses)), peaks])
 
-        d_logits = (sigmoid(logits) - labels) / len(labels)
+        losses, d_logits = _tolerant_loss(logits, labels)
+        d_logits /= len(labels)
         d_pooled = np.outer(d_logits, self.weights["output"]) * (active > 0)
         gradients = {
             "filter_bias": d_pooled.sum(axis=0),
@@ -193,13 +195,14 @@ class WordConvNet:
         d_rows = np.zeros((len(touched), _DIMENSIONS))
         np.add.at(d_rows, inverse.reshape(len(rows), -1), np.concatenate(d_vectors))
         gradients["embeddings"] = d_rows[touched > 0]
-        return np.mean(np.logaddexp(0, logits) - labels * logits), gradients, touched[touched > 0]
+        return losses.mean(), gradients, touched[touched > 0]
 
     def _start_embeddings(self, documents: list[np.ndarray], labels: np.ndarray) -> None:
-        """Give the used buckets vectors whose first coordinate is the evidence of their counts.
+        """Start each used bucket's vector with the evidence of its counts, in one coordinate.
 
         Max pooling only trains the words that already stand out. From a blind start it would
-        memorise chance words of a small sample before it found the offending ones.
+        memorise chance words of a small sample before it found the offending ones. Each filter
+        starts on a coordinate of its own, so that several such words outweigh a single one.
         """
         distinct = [np.unique(buckets, return_counts=True)[0] for buckets in documents]
         used, inverse, uses = np.unique(np.concatenate(distinct), False, True, True)
@@ -211,10 +214,10 @@ class WordConvNet:
 
         self._used = used[uses > 2]
         embeddings = np.zeros((len(self._used) + 1, _DIMENSIONS), np.float32)
-        embeddings[1:, 0] = evidence[uses > 2]
+        embeddings[np.arange(1, len(embeddings)), self._used % _DIMENSIONS] = evidence[uses > 2]
         self.weights["embeddings"] = embeddings
         for width in WIDTHS:
-            self.weights[f"width_{width}"][:, :, 0] += 0.5 / width
+            self.weights[f"width_{width}"] += np.eye(FILTERS_PER_WIDTH, _DIMENSIONS)[:, None] / width
 
     def _rows_of(self, buckets: np.ndarray) -> np.ndarray:
         rows = np.zeros(HASH_BUCKETS, np.int32)
@@ -239,6 +242,16 @@ class WordConvNet:
         return active, active @ self.weights["output"] + self.weights["bias"]
 
 
+def _tolerant_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log loss and its slope if some toxic labels have no cause in the text.
+
+    The plain loss would keep pushing until a harmless word of such a document took the blame.
+    """
+    if_toxic = np.logaddexp(logits, np.log(_LABEL_NOISE))
+    losses = np.logaddexp(0, logits) - labels * if_toxic
+    return losses, sigmoid(logits) - labels * np.exp(logits - if_toxic)
+
+
 def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words above those of their stems, and the words of each text."""
     words = split_words(pc.utf8_lower(texts), _SEPARATORS)
