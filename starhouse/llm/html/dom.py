@@ -63,6 +63,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # The parser raises on numbers too long to convert, and some versions on unknown marked sections.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MARKED_SECTION = re.compile(r"<!\[")
+_OPEN_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 def _bits(table: dict[str, str]) -> dict[str, int]:
@@ -116,9 +117,8 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     nodes, texts = [], []
     for page in pages:
         builder = _Builder(nodes, texts)
-        builder.feed(_MARKED_SECTION.sub("<!", _HUGE_REFERENCE.sub("�", page)))
+        builder.feed(_MARKED_SECTION.sub("<!", _HUGE_REFERENCE.sub("&#xFFFD;", page)))
         builder.close()
-        builder.end_run()
     return Forest(*np.array(nodes).T.copy(), texts)
 
 
@@ -156,7 +156,7 @@ class _Builder(HTMLParser):
             return
         node, cues = self._open[-1][1], _TAG_BITS.get(tag, 0) | _attribute_cues(attrs)
         if is_block or cues:
-            self.end_run()
+            self._end_run()
             node = self._add(cues, -1, None)
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, node))
@@ -179,7 +179,13 @@ class _Builder(HTMLParser):
             if self._places.get("a"):
                 self._link_chars += len(data.strip())
 
-    def end_run(self) -> None:
+    def close(self) -> None:
+        # Of a page that breaks off inside a tag or comment, the parser would hand that on as text.
+        if not _OPEN_MARKUP.match(self.rawdata):
+            super().close()
+        self._end_run()
+
+    def _end_run(self) -> None:
         """Make a leaf of the text since the last node."""
         if self._run:
             text = "".join(self._run)
@@ -188,7 +194,7 @@ class _Builder(HTMLParser):
             self._run, self._link_chars = [], 0
 
     def _end_block(self) -> None:
-        self.end_run()
+        self._end_run()
         self._block = len(self._nodes)
 
     def _add(self, cues: int, block: int, text: str | None) -> int:
@@ -209,7 +215,7 @@ class _Builder(HTMLParser):
             if tag in _BLOCKS:
                 self._end_block()
             elif node != self._open[-2][1]:
-                self.end_run()
+                self._end_run()
             self._open.pop()
             self._places[tag].pop()
 

@@ -37,6 +37,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # The closest element of each kind around a node: how much of the page it is, and whether it
     # holds the headline. A sidebar is a small part; a wrapper named after one is nearly all.
     regions = {name: cue[name] for name in ("article", "main", "header", "form", "clutter")}
+    regions["aside"] = (cue["form"] | cue["clutter"]) & (titles + mains == 0)
     regions |= {"headed": titles > 0, "body": _densest(forest, plain)}
     closest = {name: _closest(parent, flags) for name, flags in regions.items()}
     around = [
