@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 from starhouse.llm.batches import annotate, text_or_empty
 from starhouse.llm.pii.patterns import KINDS, Span, digits_of, match_patterns, passes_luhn
 from starhouse.llm.pii.tagger import SpanTagger
-from starhouse.llm.training import bounded_sample
+from starhouse.llm.training import bounded_sample, texts_of
 
 _SPANS = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_pattern: BOOLEAN>>"
 
 
 def label_by_patterns(docs: DataFrame, max_rows: int = 3000) -> DataFrame:
     """For a corpus without annotations: ``max_rows`` texts with the ``spans`` that patterns find."""
-    texts = docs.select(F.xxhash64("doc_id").alias("draw"), text_or_empty().alias("text"))
-    draws = texts.select("draw").orderBy("draw").limit(max_rows)
-    sample = texts.join(F.broadcast(draws), "draw", "left_semi").groupBy("draw").agg(F.min("text"))
+    doc_ids = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).take(max_rows)
+    sample = texts_of(docs, (row.doc_id for row in doc_ids))
 
     def label(batch: pa.Array) -> list:
         return [[_records(spans, []) for spans in match_patterns(batch)]]
 
-    return annotate(sample.toDF("draw", "text").drop("draw"), F.col("text"), label, _SPANS)
+    return annotate(sample, F.col("text"), label, _SPANS)
 
 
 def train_tagger(

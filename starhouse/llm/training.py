@@ -1,6 +1,6 @@
 """What the small numpy models share: bounded training samples, and an optimiser."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,42 +24,39 @@ def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) ->
     return [tuple(row) for row in within.select(rows.columns).collect()]
 
 
+def texts_of(docs: DataFrame, doc_ids: Iterable[int]) -> DataFrame:
+    """One ``text`` for each of a bounded list of ids. The list reaches the scan as a filter."""
+    listed = ", ".join(f"{doc_id:d}L" for doc_id in doc_ids) or "NULL"
+    chosen = docs.where(f"doc_id IN ({listed})")
+    return chosen.groupBy("doc_id").agg(F.min(text_or_empty()).alias("text"))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their ``label``, 0 or 1, within the bounds; each label may fill half.
 
-    Documents are chosen by a hash of their id, so the sample is the same however they are stored.
-    Only ids and sizes are shuffled to choose them. A null label or id is passed over, and an id
-    that has both labels counts as 1.
+    Documents are chosen by a hash of their id, so the sample is the same however they are stored,
+    and no text is read to choose them. A null label or id is passed over, and an id that has both
+    labels counts as 1.
     """
     known = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    eligible = sizes.where(F.col("size") <= max_bytes // 2).join(known, "doc_id")
-
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    in_turn = [F.col("label").asc(), F.col("label").desc()]
-    negatives, positives = (eligible.orderBy(first, *order).limit(max_rows // 2) for first in in_turn)
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*order))
-    chosen = (
-        negatives.union(positives)
-        .distinct()
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= max_bytes // 2)
-    )
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    chosen = [
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
+        for label in (0, 1)
+    ]
+    doc_ids = chosen[0].union(chosen[1]).collect()
+    texts, truth = [], []
+    for label in (0, 1):
+        own = texts_of(docs, (row.doc_id for row in doc_ids if row.label == label))
+        texts += [text for _, text in bounded_sample(own, "text", max_rows // 2, max_bytes // 2)]
+        truth += [label] * (len(texts) - len(truth))
+    return pa.array(texts, pa.string()), np.array(truth, np.int32)
 
 
 def balanced_batch(labels: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
