@@ -26,12 +26,17 @@ STATUS_SYNONYMS = {status.lower(): status for status in STATUSES}
 
 @dataclass(frozen=True)
 class FileNames:
-    """What the delivery folder holds: three snapshots, and a pattern for the order files."""
+    """What the delivery folder holds: three snapshots, and a pattern for the order files.
+
+    If no CSV value holds a line break, turn ``quoted_line_breaks`` off: Spark can then split a
+    large file among tasks. Otherwise each piece of a file is read by one task.
+    """
 
     customers: str = "customers.csv"
     products: str = "products.csv"
     orders: str = "orders_*.csv"
     web_events: str = "web_events.json"
+    quoted_line_breaks: bool = True
 
 
 @dataclass(frozen=True)

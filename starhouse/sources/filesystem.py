@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, through the session's Hadoop file systems."""
 
+import os
 import re
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,28 +52,43 @@ class FileSystem:
         found = (Entry(s.getPath().toString(), s.getLen(), s.isDirectory()) for s in listed)
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
-    def read_text(self, path: str, max_bytes: int | None = None, start: int = 0) -> str:
-        """The text from byte ``start`` on, up to ``max_bytes``, without a byte order mark."""
-        stream = self._fs.open(self._path(path))
-        try:
-            if start:
-                stream.seek(start)
-            data = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8-sig", errors="replace")
+    def read_text(self, path: str) -> str:
+        """The whole text of a small file."""
+        return self._read(path).decode()
+
+    def read_until(self, path: str, pattern: str) -> str:
+        """A file's text through the first match of ``pattern``, however far on, or else all of it.
+
+        A byte order mark is left out.
+        """
+        size = 1024
+        while True:
+            data = self._read(path, size)
+            text = data.decode("utf-8-sig", errors="replace")
+            match = re.search(pattern, text)
+            if len(data) < size or match and match.end() < len(text):
+                return text[: match.end()] if match else text
+            size *= 8
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears complete or not at all, and replaces nothing."""
+        """Create a small file that appears complete or not at all, and replaces nothing.
+
+        Of two racing writers, one gets ``FileExistsError``: HDFS refuses to rename onto a file, and
+        a local disk refuses a hard link there. Object stores promise neither.
+        """
         if self.exists(path):
             raise FileExistsError(path)
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            with closing(stream):
+                stream.write(text.encode())
+            if self._fs.getUri().getScheme() == "file":
+                os.link(*(self._fs.makeQualified(p).toUri().getPath() for p in (draft, target)))
+            else:
+                self.rename(draft.toString(), path)
         finally:
-            stream.close()
-        self.rename(draft, path)
+            self._fs.delete(draft, False)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and any missing parents."""
@@ -79,7 +96,11 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            if self.exists(target):
+                raise FileExistsError(target)
             raise OSError(f"could not rename {source} to {target}")
+
+    def _read(self, path: str, max_bytes: int | None = None) -> bytes:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(max_bytes) if max_bytes else stream.readAllBytes())

@@ -1,7 +1,7 @@
 """Stored tables change together or not at all, and scratch space is shared."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import TaskContext
@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starhouse.schemas import BIGINT, columns
+from starhouse.sources.filesystem import FileSystem
 from starhouse.sources.scratch import materialize, new_folder, temporary_folder
 from starhouse.sources.store import ConcurrentCommitError, Store
 from tests.support import values
@@ -62,6 +63,16 @@ def test_a_stale_writer_cannot_commit(store):
         stale.commit()
 
 
+def test_a_writer_that_loses_a_race_cannot_overwrite_the_commit(store):
+    loser = store.reopen()
+    store.notes["writer"] = "first"
+    store.commit()
+    with patch.object(FileSystem, "exists", return_value=False):
+        with pytest.raises(ConcurrentCommitError):
+            loser.commit()
+    assert store.reopen().notes == {"writer": "first"}
+
+
 def test_a_copy_never_changes_its_original(spark, store, tmp_path):
     original = tmp_path / "original"
     spark.range(3).write.parquet(str(original))
