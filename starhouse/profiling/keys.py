@@ -8,28 +8,30 @@ from pyspark.sql import functions as F
 from starhouse.functions.sketches import most_frequent
 from starhouse.operators.frames import named, tidy_columns, union_all
 from starhouse.operators.joins import unmatched_keys
-from starhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
-from starhouse.sources.tables import ShopTables
+from starhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, WEB_EVENTS, Entity
+from starhouse.sources.tables import LazyShopTables, ShopTables
 
 
 def tidied(raw: ShopTables) -> ShopTables:
     """The sources with CSV fields tidied and emails in lower case; events stay as they are."""
-    return ShopTables(
-        tidy_columns(raw.customers, CUSTOMER_FIELDS.names).withColumn("email", F.lower("email")),
-        tidy_columns(raw.products, PRODUCT_FIELDS.names),
-        tidy_columns(raw.orders, ORDER_FIELDS.names),
-        raw.web_events,
-    )
+
+    def tidy_table(entity: Entity) -> DataFrame:
+        table = getattr(raw, entity.name)
+        if entity is not WEB_EVENTS:
+            table = tidy_columns(table, entity.fields.names)
+        return table.withColumn("email", F.lower("email")) if entity is CUSTOMERS else table
+
+    return LazyShopTables(tidy_table)
 
 
 def duplicate_keys(raw: ShopTables) -> DataFrame:
     """Each id or email that occurs more than once. A ``version_count`` of 1 means plain copies."""
-    customers, products, orders, _ = tidied(raw)
+    tables = tidied(raw)
     keys = [
-        (customers, CUSTOMER_FIELDS, "customer_id"),
-        (customers, CUSTOMER_FIELDS, "email"),
-        (products, PRODUCT_FIELDS, "product_id"),
-        (orders, ORDER_FIELDS, "order_id"),
+        (tables.customers, CUSTOMERS.fields, "customer_id"),
+        (tables.customers, CUSTOMERS.fields, "email"),
+        (tables.products, PRODUCTS.fields, "product_id"),
+        (tables.orders, ORDERS.fields, "order_id"),
     ]
     per_version = named(rows=F.count("*"), first=F.min("row_no"), last=F.max("row_no"))
     per_key = named(
@@ -71,13 +73,13 @@ def hot_keys(raw: ShopTables, min_share: float = 0.01) -> DataFrame:
 
     The bar for an estimate is a quarter lower, so that estimation error hides no hot key.
     """
-    customers, _, orders, web_events = tidied(raw)
+    tables = tidied(raw)
     keys = [
-        (orders, "order_id"),
-        (orders, "customer_id"),
-        (orders, "product_id"),
-        (customers, "email"),
-        (web_events, "user_id"),
+        (tables.orders, "order_id"),
+        (tables.orders, "customer_id"),
+        (tables.orders, "product_id"),
+        (tables.customers, "email"),
+        (tables.web_events, "user_id"),
     ]
     bar = 0.75 * min_share
     sketched = union_all(

@@ -1,24 +1,27 @@
 """The groups of tables that jobs work on, and a folder that holds them as ``NAME.parquet``."""
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse import schemas
-from starhouse.schemas import ENTITIES
+from starhouse.schemas import ENTITIES, Entity
 from starhouse.sources.parquet import read_parquet
 
 TABLE_SCHEMAS = {
     **{entity.raw_table: entity.staged_schema for entity in ENTITIES},
     **{entity.warehouse_table: entity.warehouse_schema for entity in ENTITIES},
     "backfill_orders": schemas.RAW_ORDERS,
+    "outlet_orders": schemas.RAW_ORDERS,
     "order_csv_lines": schemas.CSV_LINES,
     "file_ledger": schemas.FILE_LEDGER,
     "stored_rejects": schemas.ALL_REJECTS,
 }
 
 
-class ShopTables(NamedTuple):
+@dataclass(eq=False)
+class ShopTables:
     """One frame per entity, all from the same layer: raw, labelled, clean or warehouse."""
 
     customers: DataFrame
@@ -26,6 +29,26 @@ class ShopTables(NamedTuple):
     orders: DataFrame
     web_events: DataFrame
 
+    def __iter__(self) -> Iterator[DataFrame]:
+        return (getattr(self, entity.name) for entity in ENTITIES)
+
+    def with_tables(self, **frames: DataFrame) -> "ShopTables":
+        """These tables, but for the ones given."""
+        return ShopTables(*(frames.get(e.name) or getattr(self, e.name) for e in ENTITIES))
+
+
+class LazyShopTables(ShopTables):
+    """Tables that are opened on first use, so that only those which a job reads need to exist."""
+
+    def __init__(self, open_table: Callable[[Entity], DataFrame]):
+        self._open_table = open_table
+
+    def __getattr__(self, name: str) -> DataFrame:
+        for entity in ENTITIES:
+            if entity.name == name:
+                return vars(self).setdefault(name, self._open_table(entity))
+        raise AttributeError(name)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -44,9 +67,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_raw(spark: SparkSession, data_dir: str) -> ShopTables:
     """The four sources as delivered, in the shape of the staging tables."""
-    return ShopTables(*(read_table(spark, data_dir, e.raw_table) for e in ENTITIES))
+    return LazyShopTables(lambda entity: read_table(spark, data_dir, entity.raw_table))
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> ShopTables:
     """The two dimensions and two facts of the star schema."""
-    return ShopTables(*(read_table(spark, data_dir, e.warehouse_table) for e in ENTITIES))
+    return LazyShopTables(lambda entity: read_table(spark, data_dir, entity.warehouse_table))

@@ -209,4 +209,11 @@ def awkward_rows(seed: int, loadable: bool) -> dict[str, list[tuple]]:
             )
             for number in range(150)
         ],
+        "outlet_orders": numbered(
+            [
+                (key("O", 6 + size), *[pick([None, "NA"])] * 6, f"orders_{size}.csv")
+                for size in range(1, 14)
+                for _ in range(size)
+            ]
+        ),
     }
