@@ -40,6 +40,11 @@ def tidy_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: tidy(name) for name in names})
 
 
+def distinct_values(rows: DataFrame, value: Column) -> set:
+    """The values of an expression that can have only few, such as a month or a bucket number."""
+    return {row[0] for row in rows.select(value).distinct().collect()}
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of a frame's size, which is huge where it knows none."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -23,6 +23,23 @@ def upsert(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.withColumn("origin", F.lit("kept")).unionByName(written)
 
 
+def real_changes(stored: DataFrame, offered: DataFrame, key: str, part: Column) -> DataFrame:
+    """The offered rows whose upsert on ``key`` would change anything, with the ``parts`` it would.
+
+    A row changes nothing if its key is stored exactly once, with the same values. ``parts`` lists
+    the value of ``part`` for the row itself and for the stored rows that it replaces. Only a digest
+    of each stored row is shuffled, and the copies of a key are folded before that.
+    """
+    digest = F.xxhash64(*offered.columns, *map(F.isnull, offered.columns))
+    versions = stored.groupBy(key).agg(
+        F.when(F.count("*") == 1, F.min(digest)).alias("_digest"),
+        F.collect_set(part).alias("_parts"),
+    )
+    parts = F.array_append(F.coalesce("_parts", F.array()), part)
+    changed = offered.join(versions, key, "left").where(~digest.eqNullSafe(F.col("_digest")))
+    return changed.select(*offered.columns, parts.alias("parts"))
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after upserting ``changes`` one by one in ``row_no`` order.
 

@@ -4,14 +4,15 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import cast_to, union_all
-from starhouse.operators.merge import upsert
+from starhouse.operators.frames import cast_to, distinct_values, union_all
+from starhouse.operators.merge import real_changes, upsert
 from starhouse.operators.numbering import number_rows
-from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, Entity
+from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, ORDERS, Entity
 from starhouse.session import run_together
+from starhouse.sources.scratch import temporary_table
 from starhouse.sources.store import Store
 from starhouse.sources.tables import ShopTables
 
@@ -50,6 +51,11 @@ def read_star_schema(warehouse: Store) -> ShopTables:
     return ShopTables(*(warehouse.read(entity.warehouse_table) for entity in ENTITIES))
 
 
+def order_month() -> Column:
+    """The key of the part of the order fact that holds a row, such as '2025-03'."""
+    return F.coalesce(F.col("order_date").cast("string").substr(1, 7), F.lit("undated"))
+
+
 def load(
     cleaned: Store,
     warehouse: Store,
@@ -108,12 +114,32 @@ def refusal(loads: Sequence[TableLoad]) -> TableLoad | None:
 
 
 def _merge(entity: Entity, offered: DataFrame, warehouse: Store) -> None:
-    stored = warehouse.read(entity.warehouse_table).select(entity.warehouse_schema.names)
-    if entity.unique:
-        merged = upsert(stored, cast_to(offered, entity.warehouse_schema), entity.unique)
+    table, schema = entity.warehouse_table, entity.warehouse_schema
+    stored = warehouse.read(table).select(schema.names)
+    if entity is ORDERS:
+        _merge_by_month(cast_to(offered, schema), stored, warehouse)
+    elif entity.unique:
+        warehouse.replace(table, upsert(stored, cast_to(offered, schema), entity.unique))
     else:
-        merged = _with_new_ids(offered, stored)
-    warehouse.replace(entity.warehouse_table, merged)
+        warehouse.replace(table, _with_new_ids(offered, stored))
+
+
+def _merge_by_month(offered: DataFrame, stored: DataFrame, warehouse: Store) -> None:
+    """Rewrite only the months that a changed order enters or leaves; none if nothing changed.
+
+    A fact that was taken over in one piece is divided into months by its first load.
+    """
+    table = ORDERS.warehouse_table
+    if not (warehouse.parts(table) and warehouse.is_divided(table)):
+        months = {part.key for part in warehouse.parts(table)}
+        warehouse.replace_keys(table, months, upsert(stored, offered, ORDERS.unique), order_month())
+        return
+    differing = real_changes(stored, offered, ORDERS.record_key, order_month())
+    with temporary_table(differing, "changed-orders") as changed:
+        if months := distinct_values(changed, F.explode("parts")):
+            affected = warehouse.read_keys(table, months).select(stored.columns)
+            merged = upsert(affected, changed, ORDERS.unique)
+            warehouse.replace_keys(table, months, merged, order_month())
 
 
 def _with_new_ids(snapshot: DataFrame, stored: DataFrame) -> DataFrame:

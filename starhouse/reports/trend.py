@@ -1,26 +1,30 @@
 """Keeping a stored daily trend in step with the order fact, without recomputing every day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup
 from starhouse.operators.merge import compare_versions
+from starhouse.plans.load import order_month
 from starhouse.reports.report import DAILY_TREND
 from starhouse.reports.sales import daily_totals
-
-
-def affected_days(fact_before: DataFrame, offered: DataFrame) -> DataFrame:
-    """The days that loading ``offered`` can change: its own, and those of the rows it replaces."""
-    dated = fact_before.select("order_id", "order_date")
-    replaced = lookup(dated, offered.select("order_id"), "order_id", "left_semi")
-    return replaced.select("order_date").union(offered.select("order_date")).distinct()
-
-
-def refresh_days(trend: DataFrame, fact: DataFrame, days: DataFrame) -> DataFrame:
-    """The trend with ``days`` computed again from ``fact``; a day without orders drops out."""
-    narrow = fact.select("order_date", "customer_id", "amount")
-    recomputed = daily_totals(lookup(narrow, days, "order_date", "left_semi"))
-    return trend.join(days, "order_date", "left_anti").unionByName(recomputed)
+from starhouse.schemas import ORDERS
+from starhouse.sources.store import Part, Store
+
+
+def refresh_trend(trend: DataFrame, computed_from: Sequence[Part], warehouse: Store) -> DataFrame:
+    """The trend of the current fact, given the ``trend`` of the parts it was ``computed_from``.
+
+    A load rewrites just the months that it changes, so the parts tell which ones to read again.
+    A day that has lost all its orders drops out.
+    """
+    table = ORDERS.warehouse_table
+    months = {part.key for part in {*computed_from} ^ {*warehouse.parts(table)}}
+    if None in months or not warehouse.is_divided(table):
+        return daily_totals(warehouse.read(table))
+    recomputed = daily_totals(warehouse.read_keys(table, months))
+    return trend.where(~order_month().isin(sorted(months))).unionByName(recomputed)
 
 
 def trend_changes(before: DataFrame, after: DataFrame) -> DataFrame:

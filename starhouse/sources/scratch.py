@@ -28,6 +28,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(made, True)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only within the ``with`` block."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        write_parquet(rows, f"{folder}/rows")
+        yield read_parquet(rows.sparkSession, [f"{folder}/rows"], rows.schema)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts their lineage and fixes their size."""
     folder = new_folder(rows.sparkSession, purpose)

@@ -10,7 +10,7 @@ import json
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -28,10 +28,14 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """Parquet data that belongs to a table; ``rows`` is None if it was never counted."""
+    """Parquet data that belongs to a table; ``rows`` is None if it was never counted.
+
+    In a divided table, a part holds all rows with one ``key``, such as a month.
+    """
 
     path: str
     rows: int | None = None
+    key: str | None = None
 
 
 class Store:
@@ -77,6 +81,27 @@ class Store:
         """Write ``rows`` as an addition to the table. Returns 'rows' and the ``measures``."""
         return self._write(table, rows, self._parts[table], measures)
 
+    def is_divided(self, table: str) -> bool:
+        """Whether every part has a key, so that some keys can be changed without the others."""
+        return all(part.key is not None for part in self._parts[table])
+
+    def read_keys(self, table: str, keys: Collection[str]) -> DataFrame:
+        """The rows of the parts with these keys, and of any part that is not divided by key yet."""
+        return self.read(table, self._holding(table, keys))
+
+    def replace_keys(self, table: str, keys: Collection[str], rows: DataFrame, key: Column) -> None:
+        """Write ``rows`` in place of those of :meth:`read_keys`, as one part per value of ``key``.
+
+        Those values must be fit for a folder name.
+        """
+        folder = self._new_folder(table)
+        keyed = cast_to(rows, self.schemas[table]).withColumn("split", key)
+        write_parquet(keyed.hint("rebalance", "split"), f"{self.path}/{folder}", "split")
+        names = sorted(entry.name for entry in self._files.entries(f"{self.path}/{folder}"))
+        written = [Part(f"{folder}/{name}", key=name.removeprefix("split=")) for name in names]
+        replaced = set(self._holding(table, keys))
+        self._parts[table] = [part for part in self._parts[table] if part not in replaced] + written
+
     def start_from(self, table: str, path: str) -> None:
         """Make the table a copy of existing Parquet data, which is shared and never changed."""
         self._parts[table] = [Part(FileSystem(self.spark, path).qualified(path))]
@@ -110,10 +135,10 @@ class Store:
     def compact(self, max_parts: int = 64) -> None:
         """Rewrite the smaller half of a table's parts as one, wherever appends have piled up."""
         for table in self.schemas:
-            parts = self._parts[table]
+            parts = self._holding(table, ())
             if len(parts) > max_parts:
                 small = sorted(parts, key=lambda part: part.rows or math.inf)[: len(parts) // 2]
-                others = [part for part in parts if part not in small]
+                others = [part for part in self._parts[table] if part not in small]
                 self._write(table, self.read(table, small), others, {})
 
     def commit(self) -> None:
@@ -143,6 +168,9 @@ class Store:
         self._parts[table] = [*kept, Part(folder, written["rows"])] if written["rows"] else [*kept]
         return written
 
+    def _holding(self, table: str, keys: Collection[str]) -> list[Part]:
+        return [part for part in self._parts[table] if part.key is None or part.key in keys]
+
     def _locate(self, part: Part) -> str:
         return f"{self.path}/{part.path}" if part.path.startswith("data/") else part.path
 
