@@ -44,6 +44,26 @@ def page_visits(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Give each user's spans of activity a ``session_no``, which rises after each long pause."""
+    in_time = Window.partitionBy("user_id").orderBy("session_start")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - F.unix_micros(reached)
+    return (
+        spans.withColumn("_opens", pause > gap // timedelta(microseconds=1))
+        .withColumn("session_no", F.count_if("_opens").over(in_time))
+        .drop("_opens")
+    )
+
+
+def within_reach(sessions: DataFrame, visits: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that ``visits`` may extend: those of the same user in a neighbouring slot."""
+    near = F.sequence(slot_of("session_start", gap) - 1, slot_of("session_end", gap) + 1)
+    visited = visits.select("user_id", "slot").distinct()
+    reached = sessions.withColumn("slot", F.explode(near)).join(visited, visited.columns, "semi")
+    return reached.select(sessions.columns).distinct()
+
+
 def extend_sessions(sessions: DataFrame, visits: DataFrame, gap: timedelta) -> DataFrame:
     """``sessions`` after new ``visits`` have started, extended or joined some of them.
 
@@ -55,17 +75,12 @@ def extend_sessions(sessions: DataFrame, visits: DataFrame, gap: timedelta) -> D
         event_count=F.sum("event_count"),
     )
     new_spans = visits.groupBy("user_id", "slot").agg(*span).drop("slot")
-    in_time = Window.partitionBy("user_id").orderBy("session_start")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("session_start") - F.unix_micros(reached)
     untouched = F.bool_and(F.isnotnull("page_count"))
     return (
-        sessions.unionByName(new_spans, allowMissingColumns=True)
-        .withColumn("_opens", pause > gap // timedelta(microseconds=1))
-        .withColumn("_session", F.count_if("_opens").over(in_time))
-        .groupBy("user_id", "_session")
+        number_sessions(sessions.unionByName(new_spans, allowMissingColumns=True), gap)
+        .groupBy("user_id", "session_no")
         .agg(*span, F.when(untouched, F.max("page_count")).alias("page_count"))
-        .drop("_session")
+        .drop("session_no")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starhouse.cleaning.entities import customer_validity_rules, normalise_customers
 from starhouse.cleaning.quarantine import quarantine
 from starhouse.config import COUNTRY_SYNONYMS
+from starhouse.operators.frames import distinct_values
 from starhouse.operators.merge import apply_changes
 from starhouse.operators.rules import Require, accepted, apply_rules
 from starhouse.schemas import BIGINT, CUSTOMERS, columns, with_rejection
@@ -26,11 +27,15 @@ def upsert_customers(
     output_dir: str,
     countries: Mapping[str, str] = COUNTRY_SYNONYMS,
     every: str | None = None,
+    parts: int = 32,
 ) -> StreamingQuery:
     """Merge each usable record into the dimension, replacing any row with its id or its email.
 
     These records are changes rather than a snapshot, so the latest one wins. Each dimension row
     keeps the ``row_no`` of the record that it came from. Unusable records are quarantined.
+
+    The dimension is divided by a hash of the id into ``parts``, a number that the first batch fixes.
+    A batch rewrites only the parts that hold one of its ids or lose a row to one of its emails.
     """
     rules = [
         *customer_validity_rules(),
@@ -40,8 +45,14 @@ def upsert_customers(
 
     def merge(batch: DataFrame, store: Store) -> None:
         quarantine(batch, store, "rej_customers")
-        merged = apply_changes(store.read("dim_customers"), accepted(batch), CUSTOMERS.unique)
-        store.replace("dim_customers", merged)
+        changes, count = accepted(batch), store.notes.setdefault("customer_parts", parts)
+        part = F.pmod(F.xxhash64("customer_id"), F.lit(count)).cast("string")
+        evicted = store.read("dim_customers").join(changes[["email"]].distinct(), "email", "semi")
+        ids = changes.select("customer_id").union(evicted.select("customer_id"))
+        if touched := distinct_values(ids, part):
+            stored = store.read_keys("dim_customers", touched)
+            merged = apply_changes(stored, changes, CUSTOMERS.unique)
+            store.replace_keys("dim_customers", touched, merged, part)
 
     labelled = apply_rules(normalise_customers(raw_customers, countries), rules)
     return start_stream(labelled, output_dir, CUSTOMER_TABLES, merge, every)

@@ -1,5 +1,7 @@
 """Staging order files from a watched folder, each file once; the checkpoint is the ledger."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from starhouse.operators.frames import named
 from starhouse.operators.numbering import number_rows
 from starhouse.schemas import BIGINT, ORDER_FIELDS, RAW_ORDERS, TEXT, columns
 from starhouse.sources.csv_files import CSV_OPTIONS, RAGGED_RECORD, bind_csv_fields
+from starhouse.sources.delivery import SourceFileError, list_delivery
 from starhouse.sources.filesystem import FileSystem
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import BATCH_ID, start_stream
@@ -43,7 +46,13 @@ def ingest_orders(
 
     A stream has one schema, so a header that is not in the declared order stops it. If no value
     holds a line break, turn ``quoted_line_breaks`` off so that Spark can split large files.
+
+    Spark reads a file once, as it first sees it, so files must be moved into the folder whole. The
+    stream refuses to start while an order file is still empty, since its rows would be lost.
     """
+    for file in list_delivery(spark, source_dir):
+        if fnmatchcase(file.name, pattern) and not file.is_folder and not file.size:
+            raise SourceFileError(f"{file.name} is still empty; move files in once they are whole")
     file_system = FileSystem(spark, source_dir)
     folder = file_system.qualified(source_dir)
     path_in_folder = F.substr("_metadata.file_path", F.lit(len(file_system.uri(folder)) + 2))

@@ -1,9 +1,8 @@
 """Streams of web events: hourly counts, and sessions that late events can still extend."""
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,11 +10,10 @@ from starhouse.cleaning.entities import label_web_events
 from starhouse.cleaning.quarantine import quarantine
 from starhouse.functions.dates import HOUR_MS, epoch_ms_to_timestamp
 from starhouse.operators import sessions
-from starhouse.operators.frames import named
+from starhouse.operators.frames import distinct_values, named
 from starhouse.operators.merge import add_counts
 from starhouse.schemas import BIGINT, CLEAN_WEB_EVENTS, TEXT, TIMESTAMP, columns, with_rejection
-from starhouse.sources.parquet import read_parquet, write_parquet
-from starhouse.sources.scratch import temporary_folder
+from starhouse.sources.scratch import temporary_table
 from starhouse.sources.store import Store
 from starhouse.streaming.runner import start_stream
 
@@ -25,7 +23,7 @@ COUNT_TABLES = {
 }
 SESSION_TABLES = {"sessions": sessions.SESSIONS, "page_visits": sessions.PAGE_VISITS}
 
-_ENDED_BEFORE = "sessions_ended_before_slot"
+_DAY = timedelta(days=1)
 
 
 def count_hourly_events(
@@ -58,39 +56,42 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep a table of each user's visits; a pause longer than ``gap`` starts a new one.
 
-    No session is ever final, yet a batch does not rewrite the whole table. Sessions that ended
-    before the batch's earliest event are stored apart, and are read again only when an event
-    arrives that is old enough to reach them.
+    No session is ever final, yet a batch costs only what it changes. The table is divided by the
+    UTC day on which sessions end. A batch reopens just the sessions that its own users' events can
+    reach, and rewrites just the days that lose or gain one.
     """
 
     def update(batch: DataFrame, store: Store) -> None:
-        added = store.append("page_visits", sessions.page_visits(batch, gap), first=F.min("slot"))
+        visits = sessions.page_visits(batch, gap)
+        added = store.append("page_visits", visits, first=F.min("slot"), last=F.max("slot"))
         if added["rows"]:
             new_visits = store.read("page_visits", store.parts("page_visits")[-1:])
-            _merge_sessions(store, new_visits, added["first"] - 1, gap)
+            nearby = _sessions_between(store, added["first"] - 1, added["last"] + 1, gap)
+            reached = sessions.within_reach(nearby, new_visits, gap)
+            with temporary_table(reached, "reopened-sessions") as reopened:
+                _merge_sessions(store, reopened, new_visits, gap)
 
     return start_stream(events, output_dir, SESSION_TABLES, update, every, cache_batches=False)
 
 
-def _merge_sessions(store: Store, new_visits: DataFrame, reach: int, gap: timedelta) -> None:
-    """Rewrite the parts of the table in which a session may end in slot ``reach`` or later."""
-    ended_before = store.notes.get(_ENDED_BEFORE, {})
-    parts = store.parts("sessions")
-    closed = [part for part in parts if ended_before.get(part.path, math.inf) <= reach]
-    reopened = store.read("sessions", [part for part in parts if part not in closed])
-
-    with temporary_folder(store.spark, "sessions") as folder:
-        changed_from = F.min(F.when(F.isnull("page_count"), sessions.slot_of("session_start", gap)))
-        extended = sessions.extend_sessions(reopened, new_visits, gap)
-        written = write_parquet(extended, f"{folder}/extended", first_slot=changed_from)
-        counted = sessions.count_pages(
-            read_parquet(store.spark, [f"{folder}/extended"], extended.schema),
-            store.read("page_visits").where(F.col("slot") >= written["first_slot"]),
-            gap,
-        )
-        has_ended = sessions.slot_of("session_end", gap) < reach
-        ended, recent = store.write_split("sessions", counted, has_ended)
-    store.set_parts("sessions", closed + ended + recent)
-    store.notes[_ENDED_BEFORE] = {
-        part.path: ended_before.get(part.path, reach) for part in closed + ended
-    }
+def _sessions_between(store: Store, first_slot: int, last_slot: int, gap: timedelta) -> DataFrame:
+    """Earlier days are not opened, and Parquet's statistics skip the sessions that start later."""
+    stored_days = (part.key for part in store.parts("sessions") if part.key)
+    days = {day for day in stored_days if int(day) >= first_slot * gap // _DAY}
+    beyond = F.timestamp_micros(F.lit((last_slot + 1) * gap // timedelta(microseconds=1)))
+    return store.read_keys("sessions", days).where(F.col("session_start") < beyond)
+
+
+def _merge_sessions(store: Store, reopened: DataFrame, visits: DataFrame, gap: timedelta) -> None:
+    with temporary_table(sessions.extend_sessions(reopened, visits, gap), "sessions") as extended:
+        first, last = (sessions.slot_of(name, gap) for name in ("session_start", "session_end"))
+        slots = F.col("slot").between(*extended.agg(F.min(first), F.max(last)).first())
+        counted = sessions.count_pages(extended, store.read("page_visits").where(slots), gap)
+        days = distinct_values(reopened.unionByName(extended), _end_day())
+        stored = store.read_keys("sessions", days)
+        others = stored.join(reopened, ["user_id", "session_start"], "left_anti")
+        store.replace_keys("sessions", days, others.unionByName(counted), _end_day())
+
+
+def _end_day() -> Column:
+    return sessions.slot_of("session_end", _DAY).cast(TEXT)

@@ -15,6 +15,7 @@ from starhouse.cleaning.entities import label_orders
 from starhouse.cleaning.quarantine import read_labelled
 from starhouse.quality.queries import gate_suite
 from starhouse.reports.sales import daily_totals
+from starhouse.sources.delivery import SourceFileError
 from starhouse.sources.store import Store
 from starhouse.sources.tables import read_table, read_tables
 from starhouse.streaming import customers, ingest, orders, web_events
@@ -98,6 +99,12 @@ def test_a_reordered_header_stops_the_stream_rather_than_swap_values(spark, tmp_
     assert Store(spark, output, ingest.INGEST_TABLES).version == 0
 
 
+def test_the_stream_does_not_start_on_a_file_that_is_still_empty(spark, tmp_path, output):
+    (tmp_path / "orders_1.csv").touch()
+    with pytest.raises(SourceFileError, match="orders_1.csv is still empty"):
+        ingest.ingest_orders(spark, str(tmp_path), output)
+
+
 def test_a_running_stream_splits_large_files_and_keeps_their_order(spark, tmp_path, output):
     watched = tmp_path / "in"
     watched.mkdir()
@@ -171,6 +178,31 @@ def test_the_latest_customer_record_wins_and_a_removed_one_stays_away(spark, fee
     assert reasons == ["malformed email", "missing name", "missing customer_id"]
 
 
+def test_one_customer_record_rewrites_only_its_own_part_and_the_evicted_one(spark, feed, output):
+    def deliver(*records):
+        rows = [(f"C{key}", "n", f"{email}@s.test", "uk", None, key) for key, email in records]
+        batch = frame(spark, schemas.RAW_CUSTOMERS, rows)
+        feed([batch], lambda stream: customers.upsert_customers(stream, output))
+        return Store(spark, output, customers.CUSTOMER_TABLES)
+
+    before = deliver(*((number, number) for number in range(300))).parts("dim_customers")
+    store = deliver((300, 7))
+    assert len(before) == 32 and len({*before} - {*store.parts("dim_customers")}) <= 2
+    assert values(store.read("dim_customers"), "row_no") == [*range(7), *range(8, 301)]
+
+
+def test_one_very_old_event_leaves_the_later_days_alone(spark, feed, output):
+    def deliver(*times):
+        events = frame(spark, schemas.FCT_WEB_EVENTS, [(0, "u", "view", t, "/") for t in times])
+        feed([events], lambda stream: web_events.track_sessions(stream, output))
+        return Store(spark, output, web_events.SESSION_TABLES)
+
+    before = deliver(*(NOON + timedelta(days) for days in range(5))).parts("sessions")
+    store = deliver(NOON + timedelta(minutes=30))
+    assert {*before} - {*store.parts("sessions")} == {before[0]}
+    assert values(store.read("sessions"), "event_count", "session_start") == [2, 1, 1, 1, 1]
+
+
 def test_every_event_is_counted_once_in_its_hour(spark, feed, output):
     noon_ms = int(NOON.timestamp() * 1000)
     batches = [
