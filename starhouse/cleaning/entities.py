@@ -6,7 +6,7 @@ that is null on clean rows. The order of the rules is part of the result.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.config import CATEGORY_SYNONYMS, COUNTRY_SYNONYMS, STATUS_SYNONYMS
@@ -15,8 +15,10 @@ from starhouse.functions.numbers import line_total, read_money, read_number, to_
 from starhouse.functions.text import canonical, is_valid_email
 from starhouse.operators.frames import tidy_columns
 from starhouse.operators.joins import lookup
-from starhouse.operators.rules import Derive, KeepFirst, Known, Require, Rule, apply_rules
+from starhouse.operators.rules import Attach, Derive, KeepFirst, Require, Rule, apply_rules
 from starhouse.schemas import (
+    CLEAN_CUSTOMERS,
+    CLEAN_PRODUCTS,
     CUSTOMER_FIELDS,
     MONEY,
     NUMBER,
@@ -95,7 +97,7 @@ def label_customers(raw: DataFrame, countries: Mapping[str, str] = COUNTRY_SYNON
         KeepFirst(DUPLICATE_CUSTOMER, ["customer_id"]),
         KeepFirst(DUPLICATE_EMAIL, ["email"]),
     ]
-    return apply_rules(normalise_customers(raw, countries), rules)
+    return apply_rules(normalise_customers(raw, countries).select(CLEAN_CUSTOMERS.names), rules)
 
 
 def label_products(raw: DataFrame, categories: Mapping[str, str] = CATEGORY_SYNONYMS) -> DataFrame:
@@ -105,7 +107,29 @@ def label_products(raw: DataFrame, categories: Mapping[str, str] = CATEGORY_SYNO
         Require(UNKNOWN_CATEGORY, F.col("category").isNotNull()),
         KeepFirst(DUPLICATE_PRODUCT, ["product_id"]),
     ]
-    return apply_rules(normalise_products(raw, categories), rules)
+    return apply_rules(normalise_products(raw, categories).select(CLEAN_PRODUCTS.names), rules)
+
+
+def order_validity_rules(has_customer: Column, has_product: Column, price: Column) -> list[Rule]:
+    """What an order needs apart from being unique. Adds its ``settled`` amount, given or filled."""
+    return [
+        Require(INVALID_QUANTITY, F.col("quantity") >= 1),
+        Require(UNKNOWN_CUSTOMER, has_customer),
+        Require(UNKNOWN_PRODUCT, has_product),
+        Require(UNKNOWN_STATUS, F.isnotnull("status")),
+        Derive(MISSING_AMOUNT, "settled", settled_amount(price)),
+    ]
+
+
+def settled_amount(price: Column) -> Column:
+    """An order's own amount in cents, or else the price times its quantity."""
+    priced = line_total(price, F.col("quantity")).try_cast(MONEY)
+    return F.coalesce(to_cents(F.col("amount")), priced)
+
+
+def marker(name: str) -> Column:
+    """A column of a dimension that tells, after a left join, whether a row found its match."""
+    return F.lit(True).alias(name)
 
 
 def label_orders(
@@ -123,14 +147,12 @@ def label_orders(
     So that audits and marts need not join again, rows also carry their ``country``, ``category``
     and ``price``, the ``exact_quantity`` before its fraction was cut, and ``imputed``.
     """
-    priced = line_total(F.col("price"), F.col("quantity")).try_cast(MONEY)
+    catalogue = products.select("product_id", "category", "price", marker("has_product"))
     rules = [
         uniqueness,
-        Require(INVALID_QUANTITY, F.col("quantity") >= 1),
-        Known(UNKNOWN_CUSTOMER, "customer_id", customers.select("customer_id", "country")),
-        Known(UNKNOWN_PRODUCT, "product_id", products.select("product_id", "category", "price")),
-        Require(UNKNOWN_STATUS, F.isnotnull("status")),
-        Derive(MISSING_AMOUNT, "settled", F.coalesce(to_cents(F.col("amount")), priced)),
+        Attach("customer_id", customers.select("customer_id", "country", marker("has_customer"))),
+        Attach("product_id", catalogue),
+        *order_validity_rules(F.col("has_customer"), F.col("has_product"), F.col("price")),
     ]
     final_values = {
         "exact_quantity": F.col("quantity"),
@@ -139,14 +161,15 @@ def label_orders(
         "amount": F.expr("if(reason IS NULL, settled, amount)").cast(NUMBER_OR_MONEY),
     }
     labelled = apply_rules(normalise_orders(raw, statuses), rules)
-    return labelled.withColumns(final_values).drop("settled")
+    return labelled.withColumns(final_values).drop("settled", "has_customer", "has_product")
 
 
 def label_web_events(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``event_ts`` and reject events of unknown users. Nothing is trimmed or deduplicated."""
     timed = raw.withColumn("event_ts", epoch_ms_to_timestamp(F.col("ts_ms")))
-    users = customers.select(F.col("customer_id").alias("user_id"))
-    return apply_rules(timed, [Known(UNKNOWN_USER, "user_id", users)])
+    users = customers.select(F.col("customer_id").alias("user_id"), marker("has_user"))
+    rules = [Attach("user_id", users), Require(UNKNOWN_USER, F.col("has_user"))]
+    return apply_rules(timed, rules).drop("has_user")
 
 
 def label_missing_amounts(raw_orders: DataFrame, prices: DataFrame) -> DataFrame:

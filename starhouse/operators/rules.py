@@ -6,98 +6,117 @@ passed the rules before it, so a rejected row has exactly one ``reason`` and a c
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.joins import lookup
+from starhouse.operators.frames import is_small
+from starhouse.operators.joins import hot_keys, is_hot, lookup
 
 _MATCHED = "_matched"
 
 
-class Rule(Protocol):
+class Rule:
     """One step of :func:`apply_rules`."""
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
-        """Label the failing rows. ``source`` holds the same rows before any rule, cheap to scan."""
+    def shuffle_keys(self) -> Sequence[str]:
+        """The columns, if any, by which the rule shuffles the rows and which may be skewed."""
+        return ()
+
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """Label the failing rows. ``hot`` holds the hot values of the shuffle keys."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class Require:
+class Require(Rule):
     """Reject rows for which ``condition`` is false or null."""
 
     reason: str
     condition: Column
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
         return _reject_unless(labelled, self.condition, self.reason)
 
 
 @dataclass(frozen=True)
-class Derive:
+class Derive(Rule):
     """Add ``value`` as the column ``name``, and reject the rows for which it is null."""
 
     reason: str
     name: str
     value: Column
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
         derived = labelled.withColumn(self.name, self.value)
         return _reject_unless(derived, F.isnotnull(self.name), self.reason)
 
 
 @dataclass(frozen=True)
-class Known:
-    """Reject rows whose ``key`` is null or absent from ``table``, and attach its other columns.
-
-    ``table`` must hold each key once at most.
-    """
+class Attach(Rule):
+    """Add the other columns of ``table``, which holds each ``key`` once at most; reject nothing."""
 
-    reason: str
     key: str
     table: DataFrame
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
-        marked = self.table.withColumn(_MATCHED, F.lit(True))
-        joined = lookup(labelled, marked, self.key, keys_like=source)
-        return _reject_unless(joined, F.col(_MATCHED), self.reason).drop(_MATCHED)
+    def shuffle_keys(self) -> Sequence[str]:
+        return () if is_small(self.table) else [self.key]
+
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
+        return lookup(labelled, self.table, self.key, hot=hot)
 
 
 @dataclass(frozen=True)
-class KeepRows:
+class KeepRows(Rule):
     """Reject every row whose ``row_no`` is not in ``chosen``."""
 
     reason: str
     chosen: DataFrame
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
         marked = self.chosen.select("row_no", F.lit(True).alias(_MATCHED))
         joined = labelled.join(marked, "row_no", "left")
         return _reject_unless(joined, F.col(_MATCHED), self.reason).drop(_MATCHED)
 
 
 @dataclass(frozen=True)
-class KeepFirst:
+class KeepFirst(Rule):
     """Reject all but the earliest surviving row per ``keys``; nulls count as one value.
 
-    A window would sort all copies of a key in one task. Here the earliest row number is found by
-    partial aggregation and joined back on that number, which is unique and so cannot be skewed.
+    One window decides for ordinary keys. It would sort all copies of a hot key in one task, so the
+    few hot keys get their earliest row by partial aggregation, and their rows are dealt out.
     """
 
     reason: str
     keys: Sequence[str]
 
-    def apply(self, labelled: DataFrame, source: DataFrame) -> DataFrame:
-        earliest = accepted(labelled).groupBy(*self.keys).agg(F.min("row_no").alias("row_no"))
-        return KeepRows(self.reason, earliest).apply(labelled, source)
+    def shuffle_keys(self) -> Sequence[str]:
+        return self.keys
+
+    def apply(self, labelled: DataFrame, hot: Sequence[int]) -> DataFrame:
+        crowded, group, firsts = is_hot(self.keys, hot), [*self.keys], []
+        if hot:
+            earliest = accepted(labelled).where(crowded).groupBy(*self.keys).agg(F.min("row_no"))
+            firsts = [row[-1] for row in earliest.collect()]
+            group.append(F.when(crowded, F.col("row_no")))
+        survivors_first = Window.partitionBy(*group).orderBy(F.isnotnull("reason"), "row_no")
+        is_first = F.when(crowded, F.col("row_no").isin(firsts)).otherwise(
+            F.row_number().over(survivors_first) == 1
+        )
+        return _reject_unless(labelled, is_first, self.reason)
 
 
 def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """All ``rows``, with the ``reason`` of the first rule that each fails."""
+    """All ``rows``, with the ``reason`` of the first rule that each fails.
+
+    The hot keys of all rules are found in one pass over a sample.
+    """
+    steps = [(rule, tuple(rule.shuffle_keys())) for rule in rules]
+    shuffled = [keys for _, keys in steps if keys]
+    hot = dict(zip(shuffled, hot_keys(rows, *shuffled), strict=True)) if shuffled else {}
     labelled = rows.withColumn("reason", F.lit(None).cast("string"))
-    for rule in rules:
-        labelled = rule.apply(labelled, rows)
+    for rule, keys in steps:
+        labelled = rule.apply(labelled, hot.get(keys, []))
     return labelled
 
 

@@ -9,6 +9,8 @@ from starhouse.operators.frames import named, union_all
 from starhouse.operators.joins import lookup
 from starhouse.sources.scratch import materialize
 
+_TILE_ROWS = 256
+
 
 def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Sequence[str]) -> DataFrame:
     """Every pair of rows that agree on ``by`` and whose texts are equal or one edit apart.
@@ -18,7 +20,8 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Sequence[str
     none of the columns may be null.
 
     Texts meet through equality joins that match only true pairs. The work therefore follows the
-    size of the input and of the answer, however large one ``by`` group or one text is.
+    size of the input and of the answer, however large one ``by`` group or one text is. Rows
+    with the same text are cut into tiles, so that their pairs are spread over many tasks.
     """
     members = materialize(rows.select(*by, *named(_key=F.col(key), _text=F.col(text))), "texts")
     spellings = members.groupBy(*by, "_text").agg(*named(count=F.count("*"), _key=F.min("_key")))
@@ -28,13 +31,27 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, by: Sequence[str
     plausible = materialize(_sharing_a_half(spellings.drop("count"), by), "texts")
     close = _one_edit_apart(plausible, by).withColumn("distance", F.lit(1))
 
-    on = [*by, "_text"]
-    one_side = lookup(members, union_all([same, close]), on, "inner").select(
-        *by, "distance", *named(_text=F.col("_other"), _partner=F.col("_key"))
+    on, tile = [*by, "_text"], F.pmod(F.xxhash64("_key"), F.coalesce("_tiles", F.lit(1)))
+    crowded = spellings.where(F.col("count") > _TILE_ROWS).select(
+        *on, F.ceil(F.col("count") / _TILE_ROWS).alias("_tiles")
+    )
+    crowded = materialize(crowded, "texts")
+    tiled = lookup(members, crowded, on).select(*on, "_key", tile.alias("_tile"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.coalesce("_tiles", F.lit(1)) - 1))
+    partners = (
+        union_all([same, close])
+        .join(crowded.withColumnRenamed("_text", "_other"), [*by, "_other"], "left")
+        .withColumn("_tile", every_tile)
+    )
+    one_side = lookup(members, partners, on, "inner").select(
+        *by, "distance", "_tile", *named(_text=F.col("_other"), _partner=F.col("_key"))
     )
+    # Spark sizes tasks by their input, which says nothing here about the pairs they will make.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pair = {f"{key}_a": F.least("_key", "_partner"), f"{key}_b": F.greatest("_key", "_partner")}
     return (
-        lookup(one_side, members, on, "inner", keys_like=members)
+        one_side.repartition(tasks, *on, "_tile")
+        .join(tiled, [*on, "_tile"])
         .where("distance = 1 OR _key < _partner")
         .select(*named(**pair), *by, "distance")
     )
@@ -61,7 +78,8 @@ def _one_edit_apart(spellings: DataFrame, by: Sequence[str]) -> DataFrame:
 
     After a replacement, both texts leave the same rest when that position is cut out. After an
     insertion, a rest of the longer text is the shorter text. Rests meet by their hash, so the last
-    step only has to weed out hash collisions.
+    step only has to weed out hash collisions. Texts that meet on a rest differ in one letter, so
+    the alphabet bounds their number.
     """
     rests, wholes = _rest_and_whole_hashes(spellings, by)
     others = rests.withColumnRenamed("_key", "_other_key")

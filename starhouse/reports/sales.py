@@ -104,8 +104,8 @@ def customer_activity(customers: DataFrame, orders: DataFrame, web_events: DataF
 
 def order_details(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order with the columns of its customer and product, which are null if unknown."""
-    located = lookup(orders, customers, "customer_id")
-    described = lookup(located, products, "product_id", keys_like=orders)
+    located = lookup(orders, customers, "customer_id", salt_by=["order_id"])
+    described = lookup(located, products, "product_id", keys_like=orders, salt_by=["order_id"])
     return described.select(*dict.fromkeys([*orders.columns, *described.columns]))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.components import connected_components
-from starhouse.operators.joins import lookup
+from starhouse.operators.joins import hot_keys, lookup
 from starhouse.operators.merge import apply_changes, label_changes, upsert
 from starhouse.operators.numbering import number_rows, top_per_group
 from starhouse.operators.rules import KeepFirst, apply_rules
@@ -48,6 +48,14 @@ def test_lookup_spreads_hot_keys_and_exact_copies(spark, columns):
         assert largest_partition_share(lookup(rows, table, "key")) < 0.22
 
 
+def test_every_key_that_would_crowd_a_partition_is_hot_however_many_there_are(spark):
+    rows = spark.range(12_000_000).selectExpr("id % 300 AS crowded", "id AS unique")
+    with session_conf(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "400"}):
+        assert [len(found) for found in hot_keys(rows, ["crowded"], ["unique"])] == [300, 0]
+    with session_conf(spark, NO_BROADCAST):
+        assert hot_keys(rows, ["crowded"]) == [[]]
+
+
 def test_lookup_leaves_a_small_table_to_spark(spark):
     plan = physical_plan(lookup(skewed_rows(spark), spark.range(10).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -152,6 +160,13 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert bag(pairs_within_one_edit(table, "id", "name", ["grp"])) == Counter(expected)
 
 
+def test_the_pairs_of_many_equal_names_are_made_by_many_tasks(spark):
+    rows = spark.range(5000).withColumn("name", F.lit("guest"))
+    by_task = pairs_within_one_edit(rows, "id", "name", []).groupBy(F.spark_partition_id()).count()
+    pairs = values(by_task, "count", "count")
+    assert sum(pairs) == 5000 * 4999 // 2 and max(pairs) < 0.4 * sum(pairs)
+
+
 def test_one_edit_is_found_anywhere_in_very_long_texts(spark):
     text = "".join(random.Random(5).choices("abc", k=30_000))
     rows = [(1, text), (2, text[:-1] + "x"), (3, text[1:]), (4, f"y{text[1:-1]}y")]
