@@ -9,30 +9,30 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.frames import named
 
-_MAX_TERMS = 1 << 16
-_MIN_ROWS_PER_TERM = 2
 _PRICE_BANDS_PER_DOUBLING = 1.5
 _SMOOTHING = 0.5
 
 
-def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
+def suggest_categories(
+    training: DataFrame, products: DataFrame, hash_buckets: int = 1 << 20
+) -> DataFrame:
     """``products`` with a ``predicted_category`` and the model's ``confidence`` in it.
 
     Naive Bayes learns the ``category`` of the ``training`` rows by counting, so it needs no
-    iterations. It knows a bounded number of the most common words and price bands. Both new
-    columns are null if there is nothing to learn from.
+    iterations. Every word and price band counts: they are hashed into ``hash_buckets``, which
+    bounds the model. Both new columns are null if there is nothing to learn from.
     """
-    min_rows = training.limit(_MIN_ROWS_PER_TERM).count()
-    if not min_rows:
+    if training.isEmpty():
         unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
         return products.selectExpr("*", *unknown)
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_MAX_TERMS, minDF=min_rows),
+        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=hash_buckets),
         NaiveBayes(featuresCol="counts", smoothing=_SMOOTHING),
     ]
-    indexer, vocabulary, classifier = Pipeline(stages=stages).fit(_with_terms(training)).stages
-    scored = classifier.transform(vocabulary.transform(_with_terms(products)))
+    fitted = Pipeline(stages=stages).fit(_with_terms(training, hash_buckets))
+    indexer, vocabulary, classifier = fitted.stages
+    scored = classifier.transform(vocabulary.transform(_with_terms(products, hash_buckets)))
     return scored.select(
         *products.columns,
         *named(
@@ -42,11 +42,12 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _with_terms(products: DataFrame) -> DataFrame:
-    """Each product's words and price band, and one term for all, so that some term is common."""
+def _with_terms(products: DataFrame, hash_buckets: int) -> DataFrame:
+    """The buckets of each product's words and price band, and of one term that all have."""
     words = F.regexp_extract_all(F.lower(F.ifnull("product_name", F.lit(""))), F.lit(r"(\p{L}+)"))
     others = F.array_compact(F.array(_price_band(), F.lit("any product")))
-    return products.withColumn("terms", F.array_union(words, others))
+    buckets = F.transform(F.concat(words, others), lambda term: F.pmod(F.hash(term), hash_buckets))
+    return products.withColumn("terms", F.array_distinct(buckets).cast("array<string>"))
 
 
 def _price_band() -> Column:

@@ -16,12 +16,14 @@ _PRIOR_ORDERS = 2_000
 _MAX_GROWTH = 2.0
 
 
-def forecast_last_weeks(orders: DataFrame, products: DataFrame) -> DataFrame:
+def forecast_last_weeks(
+    orders: DataFrame, products: DataFrame, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """Forecast the last two weeks from the days before them, beside what really happened.
 
-    The baseline is the category's daily mean over the four weeks before. The forecast carries it
-    on by the growth from the four weeks before those, and spreads each week by the weekday shares
-    of all eight. Small categories borrow growth and rhythm from the shop as a whole.
+    The baseline is the category's daily mean over the ``level_days`` before, best whole weeks. The
+    forecast carries it on by the growth from as many days before those, and spreads each week by
+    the weekday shares of both periods. Small categories borrow growth and rhythm from the shop.
     """
     categories = products.select("product_id", "category")
     matched = lookup(orders.select("product_id", "order_date"), categories, "product_id", "inner")
@@ -30,17 +32,18 @@ def forecast_last_weeks(orders: DataFrame, products: DataFrame) -> DataFrame:
     dated = daily.withColumn("day", F.datediff("order_date", first_day))
 
     day = F.col("day")
-    in_history = day.between(-2 * LEVEL_DAYS, -1)
+    in_history = day.between(-2 * level_days, -1)
     history = F.struct(
         *named(
-            recent=_orders(day.between(-LEVEL_DAYS, -1)),
-            former=_orders(day.between(-2 * LEVEL_DAYS, -LEVEL_DAYS - 1)),
+            recent=_orders(day.between(-level_days, -1)),
+            former=_orders(day.between(-2 * level_days, -level_days - 1)),
             weekdays=F.array(*(_orders(in_history & (F.pmod(day, 7) == d)) for d in range(7))),
-            complete=F.min(day) <= -2 * LEVEL_DAYS,
+            complete=F.min(day) <= -2 * level_days,
         )
     )
     actuals = F.array(*(_orders(day == ahead) for ahead in range(HORIZON_DAYS)))
-    baseline = F.col("own.recent") / LEVEL_DAYS
+    baseline = F.col("own.recent") / level_days
+    forecast = baseline * _growth_until(day, level_days) * _weekday_factor(day)
     return (
         dated.groupBy("category")
         .agg(*named(own=history, actuals=actuals, has_history=F.min(day) < 0))
@@ -52,7 +55,7 @@ def forecast_last_weeks(orders: DataFrame, products: DataFrame) -> DataFrame:
             F.date_add(first_day, day).alias("order_date"),
             "actual_orders",
             baseline.alias("baseline_orders"),
-            (baseline * _growth_until(day) * _weekday_factor(day)).alias("forecast_orders"),
+            forecast.alias("forecast_orders"),
         )
     )
 
@@ -61,15 +64,15 @@ def _orders(on_days: Column) -> Column:
     return count_total(F.when(on_days, F.col("count")))
 
 
-def _growth_until(day: Column) -> Column:
+def _growth_until(day: Column, level_days: int) -> Column:
     """Growth from the middle of the baseline to the middle of the week that holds ``day``."""
     shop = F.when(F.col("shop.complete"), F.try_divide("shop.recent", "shop.former"))
     shop = F.coalesce(shop, F.lit(1.0))
     own = (F.col("own.recent") + _PRIOR_ORDERS * shop) / (F.col("own.former") + _PRIOR_ORDERS)
     growth = F.when(F.col("own.complete"), own).otherwise(shop)
     bounded = F.least(F.greatest(growth, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
-    days_on = F.floor(day / 7) * 7 + (7 + LEVEL_DAYS) / 2
-    return F.pow(bounded, days_on / LEVEL_DAYS)
+    days_on = F.floor(day / 7) * 7 + (7 + level_days) / 2
+    return F.pow(bounded, days_on / level_days)
 
 
 def _weekday_factor(day: Column) -> Column:

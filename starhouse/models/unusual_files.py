@@ -2,8 +2,8 @@
 
 Normal is the median over all files, so a few damaged files do not shift it. A departure is scored
 in standard deviations: those seen between files, or those that chance gives a file of that size,
-whichever are larger. Volume counts in both directions. A share counts only when it rises, since
-fewer faults are no damage and less of one format is more of another.
+whichever are larger. Departures count in both directions: missing amounts that vanish may have
+been filled with zeros.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,18 +37,20 @@ _MAD_IN_SIGMAS = 0.6745
 def score_files(labelled: LabelledSources, threshold: float = 6.0) -> DataFrame:
     """One row per order file with its most unusual ``metric``, and whether it is ``unusual``.
 
-    ``observed`` and ``expected`` are that metric's values and ``score`` is their distance.
-    ``findings`` lists every metric that scores above ``threshold``.
+    ``observed`` and ``expected`` are that metric's values and ``score`` is their distance;
+    ``direction`` says whether it is 'high' or 'low'. ``findings`` lists every metric that scores
+    above ``threshold``, with its direction.
     """
     files = materialize(_measure(labelled), "file-metrics")
     departures = materialize(union_all([_rates(files), _volumes(files)]), "file-departures")
     spread = F.greatest(F.col("typical") / _MAD_IN_SIGMAS, "chance")
-    harm = F.when(F.col("metric") == VOLUME, F.abs("departure")).otherwise(F.col("departure"))
     scored = _with_median(departures, "typical", F.abs("departure"), "metric").withColumn(
-        "score", harm / spread
+        "score", F.abs("departure") / spread
     )
-    worst = F.max(F.struct("score", "metric", "observed", "expected"))
-    findings = F.sort_array(F.collect_list(F.when(F.col("score") > threshold, F.col("metric"))))
+    direction = F.when(F.col("departure") < 0, "low").otherwise("high").alias("direction")
+    worst = F.max(F.struct("score", "metric", direction, "observed", "expected"))
+    finding = F.when(F.col("score") > threshold, F.concat_ws(": ", "metric", direction))
+    findings = F.sort_array(F.collect_list(finding))
     return (
         scored.groupBy("source_file", "row_count")
         .agg(*named(worst=worst, findings=F.nullif(F.array_join(findings, "; "), F.lit(""))))

@@ -16,7 +16,7 @@ from starhouse.models.segments import segment_buyers
 from starhouse.models.unusual_files import VOLUME, score_files
 from starhouse.schemas import DIM_PRODUCTS, FACT_ORDERS
 from starhouse.sources.tables import read_raw, read_tables
-from tests.support import bag, frame
+from tests.support import bag, frame, values
 
 
 def fact(spark, rows):
@@ -37,6 +37,14 @@ def test_held_out_products_get_the_right_category(spark, data_folder, scale, acc
     assert (known.row_no % 5 == 0).all() and result.confidence.between(0, 1).all()
 
 
+def test_a_word_that_was_seen_only_once_still_counts(spark):
+    names = [("red kite", "Toys"), ("red ball", "Toys"), ("red atlas", "Maps"), ("red", "Maps")]
+    training = frame(spark, DIM_PRODUCTS, [("P", name, category, 5) for name, category in names])
+    asked = frame(spark, DIM_PRODUCTS, [("1", "atlas", None, 5), ("2", "kite", None, 5)])
+    suggested = suggest_categories(training, asked.drop("category"))
+    assert values(suggested, "predicted_category", "product_id") == ["Maps", "Toys"]
+
+
 def test_a_category_is_suggested_from_one_label_but_not_from_none(spark):
     products = frame(spark, DIM_PRODUCTS, [("P1", None, "Toys", None), ("P2", "", "Toys", -1)])
     for training, expected in ((products, ("Toys", 1.0)), (products.limit(0), (None, None))):
@@ -111,20 +119,24 @@ def test_damaged_files_stand_out_and_others_do_not(spark, data_folder):
     flagged_before = set(bag(score_files(LabelledSources(raw)).where("unusual")[["source_file"]]))
     assert len(flagged_before) == 2
 
-    # Damage made up for the test: a file cut short, a new date format and unknown statuses.
-    short, redated, renamed = (f"orders_2025-03-{day}.csv" for day in (10, 19, 27))
+    # Damage made up for the test: a file cut short, a new date format, unknown statuses, and
+    # amounts that are all zero, so that none is missing any more.
+    short, redated, renamed, zeroed = (f"orders_2025-03-{day}.csv" for day in (10, 19, 27, 25))
     file = F.col("source_file")
     damage = {
         "order_date": F.when(file == redated, "19-Mar-2025").otherwise(F.col("order_date")),
         "status": F.when(file == renamed, "sent").otherwise(F.col("status")),
+        "amount": F.when(file == zeroed, "0").otherwise(F.col("amount")),
     }
     orders = raw.orders.where((file != short) | (F.col("row_no") % 5 == 0)).withColumns(damage)
-    scores = score_files(LabelledSources(raw._replace(orders=orders))).where("unusual").collect()
+    scores = score_files(LabelledSources(raw.with_tables(orders=orders))).where("unusual").collect()
     assert {row.source_file: row.metric for row in scores if row[:1] not in flagged_before} == {
         short: VOLUME,
         redated: "D-Mon-Y dates",
         renamed: "rejected for unknown status",
+        zeroed: "missing amount",
     }
+    assert {row.direction for row in scores if row.source_file in (short, zeroed)} == {"low"}
 
 
 @pytest.mark.parametrize(
