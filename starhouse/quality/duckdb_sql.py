@@ -1,6 +1,6 @@
 """DuckDB statements that give the same rows as the gates and audits, to cross-check them."""
 
-from starhouse.cleaning.duckdb_sql import WITH_LABELLED_SOURCES, labelled_orders, normalised_orders
+from starhouse.cleaning.duckdb_sql import WITH_LABELLED_SOURCES, labelled_orders
 from starhouse.config import STATUSES
 from starhouse.functions import duckdb_sql as sql
 from starhouse.schemas import ENTITIES, ORDER_FIELDS
@@ -267,15 +267,47 @@ _CORRECTED = ", ".join(
 )
 
 IGNORED_ORDER_CORRECTIONS = f"""
-WITH versions AS MATERIALIZED ({normalised_orders()})
-SELECT order_id, k.row_no AS kept_row_no, l.row_no AS latest_row_no, l.source_file AS latest_file,
+{WITH_LABELLED_SOURCES}, judged AS MATERIALIZED (
+    SELECT * REPLACE (coalesce({sql.to_cents("amount")}, try_cast(
+               {sql.line_total("price", "quantity")} AS DECIMAL(18, 2))) AS amount),
+           coalesce(reason, 'clean') AS outcome
+    FROM ({labelled_orders(unique="row_no")})
+)
+SELECT order_id, kind, versions, k.row_no AS kept_row_no, l.row_no AS latest_row_no,
+       l.source_file AS latest_file, k.outcome AS kept_outcome, l.outcome AS latest_outcome,
        concat_ws(',', {_CORRECTED}) AS changed_columns, k.status AS kept_status,
-       l.status AS latest_status, l.amount::DECIMAL(38, 6) - k.amount AS amount_change
-FROM (FROM versions QUALIFY row_no = min(row_no) OVER (PARTITION BY order_id)) k
-JOIN (FROM versions QUALIFY row_no = max(row_no) OVER (PARTITION BY order_id)) l USING (order_id)
+       l.status AS latest_status,
+       if(kind = 'correction', l.amount::DECIMAL(38, 6) - k.amount, NULL) AS amount_change
+FROM (
+    SELECT order_id, count(*) AS versions,
+           if(count(DISTINCT customer_id) > 1, 'shared id', 'correction') AS kind
+    FROM judged GROUP BY order_id
+)
+JOIN (FROM judged QUALIFY row_no = min(row_no) OVER (PARTITION BY order_id)) k USING (order_id)
+JOIN (FROM judged QUALIFY row_no = max(row_no) OVER (PARTITION BY order_id)) l USING (order_id)
 WHERE changed_columns <> ''
 """
 
+REDELIVERED_ORDER_FILES = f"""
+WITH lines AS (
+    SELECT source_file, row_no, [{", ".join(ORDER_FIELDS.names)}] AS record
+    FROM {sql.tidied("outlet_orders", ORDER_FIELDS.names)}
+), files AS (
+    SELECT source_file, min(row_no) AS arrival, count(DISTINCT record) AS records
+    FROM lines GROUP BY source_file
+), held AS (
+    SELECT DISTINCT source_file, arrival, records, record FROM lines JOIN files USING (source_file)
+)
+SELECT l.source_file, e.source_file AS earlier_file, l.records, e.records AS earlier_records,
+       count(*) AS shared_records,
+       CASE WHEN count(*) = l.records AND count(*) = e.records THEN 'same'
+            WHEN count(*) = l.records THEN 'part'
+            WHEN count(*) = e.records THEN 'extended' ELSE 'overlap' END AS relation
+FROM held l JOIN held e ON l.record IS NOT DISTINCT FROM e.record AND l.arrival > e.arrival
+GROUP BY l.source_file, e.source_file, l.records, e.records
+HAVING 2 * count(*) >= least(l.records, e.records)
+"""
+
 ORDER_FILE_CALENDAR = f"""
 WITH named_days AS (
     SELECT {sql.date_readings("filename[8:17]")["Y-M-D"]} AS named_day

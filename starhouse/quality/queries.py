@@ -8,6 +8,7 @@ from starhouse.operators.rules import accepted
 from starhouse.operators.sampling import sample_per_group
 from starhouse.quality import order_files, reconcile, rejects, values
 from starhouse.quality.gates import evaluate_gates
+from starhouse.quality.redelivery import redelivered_files
 from starhouse.quality.violations import list_load_obstacles, list_violations
 from starhouse.sources.tables import read_table, read_tables, read_warehouse
 
@@ -46,6 +47,13 @@ def order_file_calendar(spark: SparkSession, data_dir: str, due_days: int = 1) -
     return order_files.delivery_calendar(raw_orders, ledger, due_days)
 
 
+def redelivered_order_files(
+    spark: SparkSession, data_dir: str, min_share: float = 0.5
+) -> DataFrame:
+    """The outlet's order files that repeat an earlier one, wholly or largely, under a new name."""
+    return redelivered_files(read_table(spark, data_dir, "outlet_orders"), min_share)
+
+
 def reconcile_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the order ids on which the clean source and the stored fact (dis)agree."""
     clean_orders = accepted(label_sources(spark, data_dir).orders)
@@ -88,7 +96,7 @@ def rejected_source_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later versions of orders, such as cancellations, that the keep-first rule leaves out."""
-    return rejects.ignored_corrections(read_table(spark, data_dir, "raw_orders"))
+    return rejects.ignored_corrections(label_sources(spark, data_dir))
 
 
 def sample_rejects_for_review(

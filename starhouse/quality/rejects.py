@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starhouse.cleaning import entities
 from starhouse.cleaning.labelled import LabelledSources
 from starhouse.functions.numbers import count_total
-from starhouse.operators.frames import named, union_all
+from starhouse.operators.frames import named, tidy_columns, union_all
 from starhouse.operators.merge import changed_columns
-from starhouse.operators.rules import rejected
+from starhouse.operators.rules import Attach, Require, accepted, apply_rules, rejected
 from starhouse.schemas import CUSTOMERS, ENTITIES, NUMBER_TOTAL, ORDERS, PRODUCTS, WEB_EVENTS
+from starhouse.sources.scratch import materialize
 
 _BLAMED_FIELDS = {
     CUSTOMERS.name: {entities.MALFORMED_EMAIL: "email", entities.UNKNOWN_COUNTRY: "country"},
@@ -92,21 +93,38 @@ def reason_drift(previous_rejects: DataFrame, labelled: LabelledSources) -> Data
 def changed_verdicts(
     labelled: LabelledSources, old_customers: DataFrame, old_products: DataFrame
 ) -> DataFrame:
-    """The orders that today's dimensions judge differently than the old ones did."""
-    old_way = labelled.orders_against(old_customers, old_products)
-    before = old_way.select("row_no", _outcome().alias("old_outcome"))
+    """The orders that today's dimensions judge differently than the old ones did.
+
+    The orders are ranked and joined once, to dimensions that hold both versions side by side.
+    """
+
+    def side_by_side(old: DataFrame, new: DataFrame, key: str, *values: str) -> DataFrame:
+        old, new = (
+            rows.where(F.isnotnull(key)).select(key, F.struct(key, *values).alias(f"{side}_{key}"))
+            for side, rows in (("old", old), ("new", new))
+        )
+        return old.join(new, key, "full")
+
+    customers, products = labelled.dimensions
+    steps = [
+        entities.FIRST_PER_ORDER_ID,
+        Attach("customer_id", side_by_side(old_customers, customers, "customer_id")),
+        Attach("product_id", side_by_side(old_products, products, "product_id", "price")),
+    ]
+    orders = accepted(apply_rules(entities.normalise_orders(labelled.raw.orders), steps))
+    for side in ("old", "new"):
+        customer, product = F.col(f"{side}_customer_id"), F.col(f"{side}_product_id")
+        known = customer.isNotNull(), product.isNotNull()
+        rules = entities.order_validity_rules(*known, product["price"])
+        orders = apply_rules(orders, rules).withColumn(f"{side}_outcome", _outcome())
     ids = ["row_no", "order_id", "customer_id", "product_id"]
-    now = labelled.orders.select(*ids, _outcome().alias("new_outcome"))
     change = (
         F.when(F.col("new_outcome") == "clean", "admitted")
         .when(F.col("old_outcome") == "clean", "dropped")
         .otherwise("other_reason")
     )
-    return (
-        now.join(before, "row_no")
-        .where(F.col("old_outcome") != F.col("new_outcome"))
-        .select(*ids, "old_outcome", "new_outcome", change.alias("change"))
-    )
+    changed = orders.where(F.col("old_outcome") != F.col("new_outcome"))
+    return changed.select(*ids, "old_outcome", "new_outcome", change.alias("change"))
 
 
 def offending_values(labelled: LabelledSources) -> DataFrame:
@@ -128,34 +146,52 @@ def offending_values(labelled: LabelledSources) -> DataFrame:
     return union_all(counted)
 
 
-def ignored_corrections(raw_orders: DataFrame) -> DataFrame:
-    """Orders whose latest version differs from the first, which is the one that cleaning keeps.
+def ignored_corrections(labelled: LabelledSources) -> DataFrame:
+    """Order ids whose latest row differs from the first, which is the only one cleaning considers.
 
-    Values are compared after normalising, so another date format alone is no correction.
+    Rows are compared as they would be loaded: normalised, and with a missing amount filled from the
+    price. ``kept_outcome`` tells whether the first row reached the warehouse at all, and
+    ``latest_outcome`` whether the latest would. If the id's ``versions`` name several customers,
+    its ``kind`` is 'shared id', as with a placeholder, and no ``amount_change`` is given; any other
+    is a 'correction'.
     """
-    orders = entities.normalise_orders(raw_orders).where(F.isnotnull("order_id"))
+    raw = labelled.raw.orders
+    ids = tidy_columns(raw, ["order_id", "customer_id"]).where(F.isnotnull("order_id"))
+    customer = F.when(F.isnotnull("customer_id"), F.xxhash64("customer_id"))
+    is_shared = F.min(customer) != F.max(customer)
     ends = (
-        orders.groupBy("order_id")
-        .agg(*named(kept=F.min("row_no"), latest=F.max("row_no")))
-        .where("kept < latest")
-        .select(F.explode(F.array("kept", "latest")).alias("row_no"))
+        ids.groupBy("order_id")
+        .agg(
+            *named(kept=F.min("row_no"), latest=F.max("row_no"), versions=F.count("*")),
+            F.when(is_shared, "shared id").otherwise("correction").alias("kind"),
+        )
+        .where("versions > 1")
+        .select(F.explode(F.array("kept", "latest")).alias("row_no"), "versions", "kind")
     )
+    versions = materialize(raw.join(ends, "row_no"), "order-versions")
+    each_alone = Require(entities.DUPLICATE_ORDER, F.lit(True))
+    judged = entities.label_orders(
+        versions, *labelled.dimensions, labelled.synonyms.statuses, each_alone
+    ).withColumns({"outcome": _outcome(), "amount": entities.settled_amount(F.col("price"))})
+
     fields = ORDERS.fields.names[1:]
-    version = F.struct("row_no", "source_file", *fields)
+    version = F.struct("row_no", "source_file", "outcome", *fields)
+    difference = F.expr("if(kind = 'correction', after.amount - before.amount, NULL)")
     return (
-        orders.join(ends, "row_no", "left_semi")
-        .groupBy("order_id")
+        judged.groupBy("order_id", "kind", "versions")
         .agg(*named(before=F.min(version), after=F.max(version)))
         .select(
-            "order_id",
+            *("order_id", "kind", "versions"),
             *named(
                 kept_row_no=F.col("before.row_no"),
                 latest_row_no=F.col("after.row_no"),
                 latest_file=F.col("after.source_file"),
+                kept_outcome=F.col("before.outcome"),
+                latest_outcome=F.col("after.outcome"),
                 changed_columns=changed_columns(fields),
                 kept_status=F.col("before.status"),
                 latest_status=F.col("after.status"),
-                amount_change=F.expr("after.amount - before.amount").cast(NUMBER_TOTAL),
+                amount_change=difference.cast(NUMBER_TOTAL),
             ),
         )
         .where(F.col("changed_columns") != "")

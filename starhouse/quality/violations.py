@@ -1,5 +1,7 @@
 """What stands in the way of a load or a gate, listed so that it can be repaired."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,41 +14,70 @@ from starhouse.quality import gates
 from starhouse.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, TEXT, WEB_EVENTS, Entity
 from starhouse.sources.tables import ShopTables
 
+OFFENDS = "offends"
+
+
+class RowCheck(NamedTuple):
+    """A gate's check that single rows can fail. An orphan check also names its ``dimension``."""
+
+    gate: str
+    entity: Entity
+    column: str
+    dimension: Entity | None = None
+
+
+ROW_CHECKS = {
+    "null_customer_ids": RowCheck(gates.NO_NULL_KEYS, CUSTOMERS, "customer_id"),
+    "null_product_ids": RowCheck(gates.NO_NULL_KEYS, PRODUCTS, "product_id"),
+    "null_order_ids": RowCheck(gates.NO_NULL_KEYS, ORDERS, "order_id"),
+    "orders_without_customer": RowCheck(gates.NO_ORPHANS, ORDERS, "customer_id", CUSTOMERS),
+    "orders_without_product": RowCheck(gates.NO_ORPHANS, ORDERS, "product_id", PRODUCTS),
+    "events_without_customer": RowCheck(gates.NO_ORPHANS, WEB_EVENTS, "user_id", CUSTOMERS),
+    "non_positive_amounts": RowCheck(gates.AMOUNTS_POSITIVE, ORDERS, "amount"),
+    "quantities_below_one": RowCheck(gates.QUANTITY_POSITIVE, ORDERS, "quantity"),
+    "repeated_order_ids": RowCheck(gates.NO_DUPLICATE_IDS, ORDERS, "order_id"),
+    "unknown_statuses": RowCheck(gates.STATUS_VALUES, ORDERS, "status"),
+}
+
 
 def list_violations(warehouse: ShopTables, limits: GateLimits = GateLimits()) -> DataFrame:
     """One row per offending row and check: where the fault lies, the row's key and the value.
 
-    Each check scans only its own two columns. A null dimension key hides no orphan here.
+    All checks that look at a row alone share one scan of its table. Each of the others scans only
+    its own two columns. A null dimension key hides no orphan here.
     """
-    customers, products, orders, web_events = warehouse
-    customer_ids, product_ids = customers.select("customer_id"), products.select("product_id")
-
-    def orphans(entity: Entity, fact: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-        narrow = fact.select(entity.warehouse_schema.names[0], column)
-        unmatched = lookup(narrow, keys.toDF(column), column, "left_anti")
-        return _listed(gates.NO_ORPHANS, entity, column, unmatched)
-
-    def null_keys(entity: Entity, table: DataFrame) -> DataFrame:
-        key = entity.record_key
-        return _listed(gates.NO_NULL_KEYS, entity, key, table.where(F.col(key).isNull()))
-
-    def bad_orders(gate: str, column: str, is_bad: Column) -> DataFrame:
-        return _listed(gate, ORDERS, column, orders.where(is_bad))
-
-    return union_all(
-        [
-            null_keys(CUSTOMERS, customers),
-            null_keys(PRODUCTS, products),
-            null_keys(ORDERS, orders),
-            orphans(ORDERS, orders, "customer_id", customer_ids),
-            orphans(ORDERS, orders, "product_id", product_ids),
-            orphans(WEB_EVENTS, web_events, "user_id", customer_ids),
-            bad_orders(gates.AMOUNTS_POSITIVE, "amount", F.col("amount") <= 0),
-            bad_orders(gates.QUANTITY_POSITIVE, "quantity", F.col("quantity") < 1),
-            _listed(gates.NO_DUPLICATE_IDS, ORDERS, "order_id", _repeated_ids(orders)),
-            bad_orders(gates.STATUS_VALUES, "status", gates.is_unknown_status(limits)),
-        ]
-    )
+    listed = []
+    for entity in ENTITIES:
+        rows, faults = getattr(warehouse, entity.name), []
+        for check in (check for check in ROW_CHECKS.values() if check.entity is entity):
+            if (fails := _fails_alone(check, limits)) is not None:
+                faults.append(F.when(fails, _violation(check)))
+            else:
+                narrow = rows.select(*dict.fromkeys([_row_key(check), check.column]))
+                offenders = mark_offenders(narrow, check, warehouse, limits).where(OFFENDS)
+                listed.append(offenders.select(F.inline(F.array(_violation(check)))))
+        if faults:
+            listed.append(rows.select(F.inline(F.array_compact(F.array(*faults)))))
+    return union_all(listed)
+
+
+def mark_offenders(
+    rows: DataFrame, check: RowCheck, warehouse: ShopTables, limits: GateLimits = GateLimits()
+) -> DataFrame:
+    """Some or all ``rows`` of the checked table, with the column ``OFFENDS``."""
+    if (fails := _fails_alone(check, limits)) is not None:
+        return rows.withColumn(OFFENDS, F.coalesce(fails, F.lit(False)))
+    if check.dimension:
+        value, offends = F.col(check.column), F.isnull("_listed")
+        keys = getattr(warehouse, check.dimension.name).select(check.dimension.record_key)
+    else:
+        # Inside a struct, a null id matches itself.
+        value, offends = F.struct(check.column), F.isnotnull("_listed")
+        counts = getattr(warehouse, check.entity.name).groupBy(check.column).count()
+        keys = counts.where(F.col("count") > 1).select(value)
+    listed = keys.toDF("_value").withColumn("_listed", F.lit(True))
+    joined = lookup(rows.withColumn("_value", value), listed, "_value", salt_by=[_row_key(check)])
+    return joined.select(*rows.columns, offends.alias(OFFENDS))
 
 
 def list_load_obstacles(labelled: LabelledSources) -> DataFrame:
@@ -70,20 +101,28 @@ def list_load_obstacles(labelled: LabelledSources) -> DataFrame:
     return union_all(map(results, ENTITIES)).select("entity", F.inline("checks"))
 
 
-def _repeated_ids(orders: DataFrame) -> DataFrame:
-    """The id of every row whose id repeats. Inside a struct, a null id matches itself."""
-    ids = orders.select(F.struct("order_id").alias("id"))
-    repeated = ids.groupBy("id").count().where(F.col("count") > 1).select("id")
-    return lookup(ids, repeated, "id", "left_semi").select("id.order_id")
+def _fails_alone(check: RowCheck, limits: GateLimits) -> Column | None:
+    """Whether a row fails the check, if that can be told without looking at any other."""
+    value = F.col(check.column)
+    return {
+        gates.NO_NULL_KEYS: value.isNull(),
+        gates.AMOUNTS_POSITIVE: value <= 0,
+        gates.QUANTITY_POSITIVE: value < 1,
+        gates.STATUS_VALUES: gates.is_unknown_status(limits),
+    }.get(check.gate)
+
+
+def _row_key(check: RowCheck) -> str:
+    return check.entity.warehouse_schema.names[0]
 
 
-def _listed(gate: str, entity: Entity, column: str, offenders: DataFrame) -> DataFrame:
-    return offenders.select(
+def _violation(check: RowCheck) -> Column:
+    return F.struct(
         *named(
-            gate=F.lit(gate),
-            table_name=F.lit(entity.warehouse_table),
-            column_name=F.lit(column),
-            record_key=F.col(entity.warehouse_schema.names[0]).cast(TEXT),
-            bad_value=F.col(column).cast(TEXT),
+            gate=F.lit(check.gate),
+            table_name=F.lit(check.entity.warehouse_table),
+            column_name=F.lit(check.column),
+            record_key=F.col(_row_key(check)).cast(TEXT),
+            bad_value=F.col(check.column).cast(TEXT),
         )
     )
