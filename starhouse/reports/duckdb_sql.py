@@ -107,17 +107,58 @@ LEFT JOIN dim_customers USING (customer_id)
 LEFT JOIN dim_products USING (product_id)
 """
 
-WEB_SESSIONS = """
+_VISITS = """
+SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit
+FROM (
+    SELECT *, epoch_us(event_ts)
+        - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+    FROM fct_web_events
+)
+"""
+
+WEB_SESSIONS = f"""
 SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
        count(*) AS event_count, count(DISTINCT page) AS page_count
+FROM ({_VISITS})
+GROUP BY user_id, visit
+"""
+
+WEB_CONVERSION_FUNNEL = f"""
+WITH steps (step_no, step, path) AS (
+    VALUES (1, 'view', '%1%'), (2, 'add_to_cart', '%1%2%'), (3, 'checkout', '%1%2%3%'),
+           (4, 'purchase', '%1%2%3%4%')
+), trails AS (
+    SELECT user_id, make_timestamp(epoch_us(min(event_ts)))::DATE AS session_date,
+           string_agg(coalesce(step_no, 0), '' ORDER BY event_ts, id) AS trail
+    FROM ({_VISITS}) LEFT JOIN steps ON event = step
+    GROUP BY user_id, visit
+)
+SELECT session_date, step_no, step, count(*) FILTER (trail LIKE path) AS sessions,
+       count(DISTINCT user_id) FILTER (trail LIKE path) AS users,
+       sessions / nullif(count(*) FILTER (trail LIKE path[:-3]), 0) AS conversion
+FROM trails, steps
+GROUP BY session_date, step_no, step
+"""
+
+CUSTOMER_COHORT_RETENTION = """
+WITH dated AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+        AS cohort_month
+    FROM fact_orders
+), calendar AS (
+    SELECT cohort_month, cohort_size, unnest(generate_series(
+        0, date_diff('month', cohort_month, (SELECT max(order_date) FROM fact_orders))
+    ))::INT AS month_no
+    FROM (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY ALL)
+)
+SELECT *, active_customers / cohort_size AS retention,
+       sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_no) AS cumulative_revenue
 FROM (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts)
-        AS visit
-    FROM (
-        SELECT *, epoch_us(event_ts)
-            - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
-        FROM fct_web_events
-    )
+    SELECT cohort_month, month_no, cohort_size, count(DISTINCT customer_id) AS active_customers,
+           count(customer_id) AS orders, coalesce(sum(amount), 0) AS revenue
+    FROM calendar
+    LEFT JOIN (SELECT *, date_diff('month', cohort_month, order_date) AS month_no FROM dated)
+        USING (cohort_month, month_no)
+    GROUP BY ALL
 )
-GROUP BY user_id, visit
 """

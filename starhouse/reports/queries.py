@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.cleaning.queries import clean_entity, label_sources
 from starhouse.operators.rules import accepted
 from starhouse.operators.sessions import sessionize
-from starhouse.plans.load import load, open_warehouse
-from starhouse.plans.queries import copy_warehouse
-from starhouse.reports import estimates, report, sales, trend
+from starhouse.plans.load import load, open_warehouse, order_month
+from starhouse.reports import estimates, report, retention, sales, trend
 from starhouse.schemas import ORDERS
-from starhouse.sources.scratch import materialize, new_folder
+from starhouse.sources.scratch import new_folder
 from starhouse.sources.store import Store
 from starhouse.sources.tables import read_table, read_tables
 
@@ -75,6 +74,16 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessionize(read_table(spark, data_dir, "fct_web_events"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month buy again in each later month, and for what."""
+    return retention.cohort_retention(read_table(spark, data_dir, "fact_orders"))
+
+
+def web_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the visits that get from a view to the basket, the checkout and a purchase."""
+    return retention.conversion_funnel(read_table(spark, data_dir, "fct_web_events"))
+
+
 def revenue_cube_from_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,13 +98,12 @@ def refresh_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     fact_before = read_table(spark, data_dir, ORDERS.warehouse_table)
     before = _replaced("daily_order_trend", sales.daily_totals(fact_before), trend_dir)
 
-    cleaned = clean_entity(spark, data_dir, ORDERS)
     warehouse = open_warehouse(spark, new_folder(spark, "warehouse"))
-    copy_warehouse(data_dir, warehouse, [ORDERS])
-    load(cleaned, warehouse, [ORDERS])
+    warehouse.replace_keys(ORDERS.warehouse_table, (), fact_before, order_month())
+    months_before = warehouse.parts(ORDERS.warehouse_table)
+    load(clean_entity(spark, data_dir, ORDERS), warehouse, [ORDERS])
 
-    days = materialize(trend.affected_days(fact_before, cleaned.read(ORDERS.clean_table)), "days")
-    refreshed = trend.refresh_days(before, warehouse.read(ORDERS.warehouse_table), days)
+    refreshed = trend.refresh_trend(before, months_before, warehouse)
     return trend.trend_changes(before, _replaced("daily_order_trend", refreshed, trend_dir))
 
 
