@@ -1,20 +1,23 @@
-"""Command line for schedulers: ``python -m starhouse run|report|gates|status|unused``.
+"""Command line for schedulers: ``python -m starhouse run|report|sql|gates|repair|status|unused``.
 
 The exit code is 0 on success and 1 on any failure.
 """
 
 import argparse
+import csv
 import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.cleaning.quarantine import read_rejects
 from starhouse.config import GateLimits, Settings
 from starhouse.plans.load import LoadRefusedError, read_star_schema
+from starhouse.plans.repair import open_for_repair, repair
 from starhouse.plans.run import open_lake, run_etl
 from starhouse.plans.status import last_run_summary, order_history
+from starhouse.plans.views import query_warehouse
 from starhouse.quality.gates import QualityGateError, enforce_gates
 from starhouse.reports.report import REPORT_TABLES, open_report, write_report
 from starhouse.session import build_session
@@ -49,7 +52,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("report written to %s", report.path)
     for table in REPORT_TABLES:
         print(table)
-        report.read(table).show(truncate=False)
+        _print_all(report.read(table))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print_all(query_warehouse(spark, open_lake(spark, args.output).warehouse.path, args.query))
 
 
 def _gates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,6 +65,15 @@ def _gates(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("passed: %s", ", ".join(enforce_gates(warehouse, rejects, _limits(args))))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = open_lake(spark, args.output)
+    warehouse = open_for_repair(spark, lake.warehouse.path)
+    for step in repair(warehouse, read_rejects(lake.cleaned), _limits(args)):
+        if step.moved_rows:
+            log.info("%s; moved %d rows to the quarantine", step.error, step.moved_rows)
+    _gates(spark, args)
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = open_lake(spark, args.output)
     order_history(lake).orderBy("run_no", ascending=False).show(truncate=False)
@@ -70,6 +86,13 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Every row as tab-separated text, fetched one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
 def _limits(args: argparse.Namespace) -> GateLimits:
     return GateLimits(args.min_customers, args.min_products, args.min_orders, args.min_rejects)
 
@@ -92,9 +115,13 @@ def _parser() -> argparse.ArgumentParser:
         "--publish-after-gates", action="store_true", help="hide the load unless all gates pass"
     )
     run.set_defaults(command=_run)
+    sql = commands.add_parser("sql", parents=[output], help="query the warehouse by table name")
+    sql.add_argument("query", help="Spark SQL, such as 'SELECT count(*) FROM fact_orders'")
+    sql.set_defaults(command=_sql)
     for name, parents, command, text in (
         ("report", [output], _report, "write the six tables of the analytics report"),
         ("gates", [output, limits], _gates, "run the quality gates on the warehouse"),
+        ("repair", [output, limits], _repair, "quarantine the stored rows that fail the gates"),
         ("status", [output], _status, "show recent runs and where the last one's rows went"),
         ("unused", [output], _unused, "list the data folders that no current table uses"),
     ):

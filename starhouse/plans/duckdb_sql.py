@@ -90,6 +90,18 @@ def _publish_trial(trial: str, before: str, after: str) -> str:
     """
 
 
+def _by_country(phase: str, prefix: str) -> str:
+    customers = f"(SELECT customer_id FROM {prefix}dim_customers WHERE country = c.country)"
+    orders = f"""{prefix}fact_orders SEMI JOIN {prefix}dim_products USING (product_id)
+                 WHERE customer_id IN {customers}"""
+    return f"""
+    SELECT '{phase}' AS phase, country, customers, (SELECT count(*) FROM {orders}) AS orders,
+           (SELECT coalesce(sum(amount), 0) FROM {orders}) AS revenue,
+           (SELECT count(*) FROM {prefix}fct_web_events WHERE user_id IN {customers}) AS event_count
+    FROM (SELECT country, count(*) AS customers FROM {prefix}dim_customers GROUP BY country) c
+    """
+
+
 WITH_LOADED_WAREHOUSE = f"{WITH_LABELLED_SOURCES}, {loaded_warehouse('new_')}"
 WITH_EACH_TABLE_LOADED = (
     f"{WITH_LABELLED_SOURCES}, {loaded_warehouse('new_', proceed='blocking_rows = 0')}"
@@ -121,6 +133,10 @@ PUBLISH_AFTER_GATES = f"""
 {_publish_trial("empty", "empty_", "first_")} UNION ALL {_publish_trial("stored", "", "new_")}
 """
 
+QUERY_WAREHOUSE_BY_NAME = f"""
+{WITH_LOADED_WAREHOUSE} {_by_country("before", "")} UNION ALL {_by_country("after", "new_")}
+"""
+
 _BOUND_FIELDS = ", ".join(
     sql.present(f"fields[list_position(header, '{name}')]") + f" AS {name}"
     for name in ORDER_FIELDS.names

@@ -17,9 +17,11 @@ from starhouse.operators.numbering import number_rows
 from starhouse.plans.extract import open_staging, stage_order_lines
 from starhouse.plans.history import TABLE_LOAD
 from starhouse.plans.load import WAREHOUSE_TABLES, LoadRefusedError, load, open_warehouse
+from starhouse.plans.repair import REPAIR_STEP, open_for_repair, repair
 from starhouse.plans.run import approve
 from starhouse.plans.status import count_rows
 from starhouse.plans.transform import outcome_counts, transform
+from starhouse.plans.views import CUSTOMERS_BY_COUNTRY, query_warehouse
 from starhouse.quality.gates import QualityGateError
 from starhouse.schemas import (
     CUSTOMERS,
@@ -80,6 +82,29 @@ def publish_after_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, trials).values())
 
 
+def query_warehouse_by_name(
+    spark: SparkSession, data_dir: str, sql: str = CUSTOMERS_BY_COUNTRY
+) -> DataFrame:
+    """Ask the same SQL, which knows only table names, before and after today's load."""
+    warehouse = open_warehouse(spark, new_folder(spark, "warehouse"))
+    copy_warehouse(data_dir, warehouse)
+
+    def ask(phase: str) -> DataFrame:
+        return query_warehouse(spark, warehouse.path, sql).select(F.lit(phase).alias("phase"), "*")
+
+    before = ask("before")
+    load(_transformed(spark, data_dir), warehouse)
+    return before.union(ask("after"))
+
+
+def repair_until_gates_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the stored rows behind each halting gate in turn, and list what that took."""
+    warehouse = open_for_repair(spark, new_folder(spark, "warehouse"))
+    copy_warehouse(data_dir, warehouse)
+    steps = repair(warehouse, read_table(spark, data_dir, "stored_rejects"))
+    return from_records(spark, [step._asdict() for step in steps], REPAIR_STEP)
+
+
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after today's load, in which a row conflicts on id or on email."""
     return _upserted(spark, data_dir, CUSTOMERS)
