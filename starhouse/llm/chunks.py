@@ -32,5 +32,6 @@ def cut_chunks(data: np.ndarray, bounds: np.ndarray, length: int, overlap: int)
     padded = np.append(data, np.zeros(length, np.uint8))
     symbols = sliding_window_view(padded, length)[bounds[owner] + offsets]
     short = np.flatnonzero(sizes[owner] < length)
-    symbols[short] = np.where(np.arange(length) < sizes[owner[short], None], symbols[short], PADDING)
+    filled = np.arange(length) < sizes[owner[short], None]
+    symbols[short] = np.where(filled, symbols[short], PADDING)
     return Chunks(symbols, offsets, ragged.bounds_of(counts))

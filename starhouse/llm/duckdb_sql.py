@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS total
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+           len(words) AS total
     FROM texts
 ), windows AS (
     SELECT doc_id, place, word, place + 49 <= total AS is_whole,
@@ -22,7 +23,8 @@ WITH texts AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
@@ -52,7 +54,8 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS total
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+           len(words) AS total
     FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

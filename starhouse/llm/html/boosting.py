@@ -26,7 +26,8 @@ class _Tree(NamedTuple):
         rows = np.arange(features.shape[1])
         starts, nodes = self.features * len(rows), np.ones(len(rows), np.intp)
         for _ in range(len(self.values).bit_length() - 1):
-            nodes += nodes + (features.take(starts.take(nodes) + rows) > self.thresholds.take(nodes))
+            is_above = features.take(starts.take(nodes) + rows) > self.thresholds.take(nodes)
+            nodes = 2 * nodes + is_above
         return self.values.take(nodes - len(self.values))
 
 

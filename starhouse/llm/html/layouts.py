@@ -39,7 +39,8 @@ class _Layout:
             middle.insert(self._rng.choice([0, len(middle)]), sidebar)
         top = self._some(0.5, self._notice, self._header, self._menu, self._notice)
         bottom = self._some(0.2, self._comments, self._notice) + self._some(0.85, self._footer)
-        body = "".join([*top, self._maybe_in(0.15, "div", "with-sidebar", "".join(middle)), *bottom])
+        columns = self._maybe_in(0.15, "div", "with-sidebar", "".join(middle))
+        body = "".join([*top, columns, *bottom])
         for _ in range(self._rng.choice([0, 0, 1, 1, 3])):
             body = self._plain(body)
         if self._chance(0.1):
@@ -57,7 +58,8 @@ class _Layout:
             if self._named:
                 parts += self._some(0.03, self._notice, self._notice, self._menu, self._sidebar)
         body = self._maybe_in(0.3, "section", "entry-content", "".join(parts))
-        ending = self._some(0.12 * self._named, self._menu, self._footer, self._comments, self._form)
+        extras = self._menu, self._footer, self._comments, self._form
+        ending = self._some(0.12 * self._named, *extras)
         if self._chance(0.12):
             return title + "".join(parts)
         if self._chance(0.1):

@@ -1,4 +1,4 @@
-"""Line-first cleaning: judge each line, remove the failures, then judge the document by its loss."""
+"""Line-first cleaning: remove the lines that fail, then judge each document by its loss."""
 
 from dataclasses import dataclass
 

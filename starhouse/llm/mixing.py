@@ -21,6 +21,7 @@ from starhouse.sources.scratch import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 _BANDS_PER_DOUBLING = 6
 _SLOT_ROWS = 256
+_SOURCE_PLAN = ("source_size", "target", "whole", "fraction", "mean_preference")
 
 
 def fixed_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -77,8 +78,8 @@ def plan_mix(
     narrow = materialize(narrow, "sizes")
     strata = materialize(_strata(_targets(_sources(narrow), weight, volume, max_copies)), "strata")
     cuts = strata.join(_last_ranks(narrow, strata), "stratum", "left")
-    settings = F.struct("source_size", "target", "whole", "fraction", "mean_preference", "last_rank")
-    cuts = materialize(cuts.select("stratum", settings).toDF(stratum, plan).hint("rebalance"), "cuts")
+    cuts = cuts.select("stratum", F.struct(*_SOURCE_PLAN, "last_rank")).toDF(stratum, plan)
+    cuts = materialize(cuts.hint("rebalance"), "cuts")
 
     keys = narrow.select(F.col("stratum").alias(stratum))
     joined = lookup(measured.drop(words), cuts, stratum, keys_like=keys, salt_by=[doc])
@@ -143,13 +144,15 @@ def _targets(sources: DataFrame, weight: Column, volume: float, max_copies: int)
 
     Sources reach their caps in the order of cap over weight. Supposing that just the first few do
     gives a number of words per unit of weight for the rest, and the greatest of these is right.
+    The windows hold one row per source, never documents.
     """
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     cap = F.when(F.col("weight") > 0, F.col("source_size") * max_copies).otherwise(0)
     filling = Window.orderBy(F.try_divide(cap, "weight"), "source")
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everyone) * volume - F.zeroifnull(F.sum(cap).over(before))
+    all_words = F.sum("source_size").over(everyone) * volume
+    words_left = all_words - F.zeroifnull(F.sum(cap).over(before))
     weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(before))
     level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
@@ -190,10 +193,7 @@ def _strata(sources: DataFrame) -> DataFrame:
     return (
         sources.withColumn("sizes", F.aggregate("bands", start, allot)["sizes"])
         .select("*", F.posexplode("bands").alias("at", "band"))
-        .selectExpr(
-            *("band.stratum", "band.docs", "sizes[at] AS sample_size"),
-            *("source_size", "target", "whole", "fraction", "mean_preference"),
-        )
+        .selectExpr("band.stratum", "band.docs", "sizes[at] AS sample_size", *_SOURCE_PLAN)
     )
 
 

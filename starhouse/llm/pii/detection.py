@@ -13,7 +13,7 @@ _SPANS = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_patter
 
 
 def label_by_patterns(docs: DataFrame, max_rows: int = 3000) -> DataFrame:
-    """For a corpus without annotations: ``max_rows`` texts with the ``spans`` that patterns find."""
+    """For a corpus without annotations: ``max_rows`` texts and the ``spans`` of the patterns."""
     doc_ids = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).take(max_rows)
     sample = texts_of(docs, (row.doc_id for row in doc_ids))
 
@@ -32,9 +32,9 @@ def train_tagger(
 ) -> SpanTagger:
     """Fit the tagger on at most ``max_rows`` labelled texts, of ``max_bytes`` together.
 
-    ``labelled`` has a ``text`` and its ``spans``, each with a ``kind`` and the code points ``start``
-    and ``end``. Null and unknown spans are passed over. Without any rows, the tagger learns from
-    made-up values alone.
+    ``labelled`` has a ``text`` and its ``spans``, each with a ``kind`` and the code points
+    ``start`` and ``end``. Null and unknown spans are passed over. Without any rows, the tagger
+    learns from made-up values alone.
     """
     rows = labelled.select(text_or_empty().alias("text"), "spans")
     examples = [

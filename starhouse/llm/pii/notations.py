@@ -29,11 +29,11 @@ _NOTATIONS = {
     ),
 }
 _LOOK_ALIKES = (
-    "#", "##", "###", "#####", "19##", "20##", "19##-20##", "20##-0#-1#", "##/0#/20##", "#.#", "#.#.",
-    "#.#.#", "v#.##.#", "#,###,###", "$###.##", "##%", "1#:##", "1#:##:##", "(19##)", "[##]", "@~",
+    "#", "##", "###", "#####", "19##", "20##", "19##-20##", "20##-0#-1#", "##/0#/20##", "#.#",
+    "#.#.", "#.#.#", "v#.##.#", "#,###,###", "$###.##", "##%", "1#:##", "1#:##:##", "(19##)",
     "pp. ###-###", "ISBN 978-#-###-#####-#", "www.~.com", "https://~.org/~/####", "~.~", "~_~",
     "~=" + "x" * 18, '~ = "' + "x" * 40 + '"', "x" * 32, "X" * 20, "XX-XX #.#", "~!! ~!! ~!!",
-    "~ | ~ | ~", "~%%% ~&&& ~*** ~$$$", "(~)", "[~]", "at ~", "~: ~", "~-~",
+    "~ | ~ | ~", "~%%% ~&&& ~*** ~$$$", "(~)", "[~]", "at ~", "~: ~", "~-~", "[##]", "@~",
 )
 
 

@@ -3,6 +3,7 @@
 import re
 import string
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,15 @@ class SpanTagger:
     def fit(self, examples: list[tuple[str, list[Span]]], steps: int) -> None:
         """Learn from windows of labelled texts, most with a made-up value or look-alike put in."""
         rng = Random(self._seed)
-        examples = [example for example in examples if example[0]] or [(" ".join(_SPARE_WORDS), [])]
-        with_spans = [example for example in examples if example[1]]
+        tagged = [_Tagged.of(text, spans) for text, spans in examples if text]
+        tagged = tagged or [_Tagged.of(" ".join(_SPARE_WORDS), [])]
+        with_spans = [example for example in tagged if example.spans]
         optimiser = Adam(self._network.weights, 0.025, steps)
         for _ in range(steps):
             windows = [
-                _window_at_span(rng, *rng.choice(with_spans))
+                _window_at_span(rng, rng.choice(with_spans))
                 if with_spans and rng.random() < 0.2
-                else _augmented_window(rng, *rng.choice(examples))
+                else _augmented_window(rng, rng.choice(tagged))
                 for _ in range(_TRAINING_BATCH)
             ]
             texts, tags = zip(*windows)
@@ -97,22 +99,34 @@ def _chunks(texts: pa.Array, length: int, overlap: int) -> tuple[Chunks, np.ndar
     return chunks._replace(symbols=symbols.reshape(-1, length)), lengths
 
 
-def _window(text: str, spans: list[Span], start: int) -> tuple[str, list[int]]:
-    tags = [0] * _TRAINING_WINDOW
-    for span in spans:
-        for place in range(max(span.start - start, 0), min(span.end - start, _TRAINING_WINDOW)):
-            tags[place] = span.kind + 1
-    return text[start : start + _TRAINING_WINDOW].ljust(_TRAINING_WINDOW), tags
+class _Tagged(NamedTuple):
+    """A training text, its spans, and the tag of each of its code points."""
 
+    text: str
+    spans: list[Span]
+    tags: np.ndarray
 
-def _window_at_span(rng: Random, text: str, spans: list[Span]) -> tuple[str, list[int]]:
-    span = rng.choice(spans)
+    @classmethod
+    def of(cls, text: str, spans: list[Span]) -> "_Tagged":
+        tags = np.zeros(len(text), np.uint8)
+        for start, kind, end in spans:
+            tags[max(start, 0) : max(end, 0)] = kind + 1
+        return cls(text, spans, tags)
+
+    def window(self, start: int) -> tuple[str, list[int]]:
+        shown = slice(start, start + _TRAINING_WINDOW)
+        padding = _TRAINING_WINDOW - len(self.tags[shown])
+        return self.text[shown] + " " * padding, self.tags[shown].tolist() + [0] * padding
+
+
+def _window_at_span(rng: Random, example: _Tagged) -> tuple[str, list[int]]:
+    span = rng.choice(example.spans)
     room = max(_TRAINING_WINDOW - (span.end - span.start), 0)
-    return _window(text, spans, max(span.start - rng.randint(0, room), 0))
+    return example.window(max(span.start - rng.randint(0, room), 0))
 
 
-def _augmented_window(rng: Random, text: str, spans: list[Span]) -> tuple[str, list[int]]:
-    text, tags = _window(text, spans, rng.randrange(len(text)))
+def _augmented_window(rng: Random, example: _Tagged) -> tuple[str, list[int]]:
+    text, tags = example.window(rng.randrange(len(example.text)))
     letters = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 8)))
     words = [*re.findall("[a-z]{2,10}", text), *_SPARE_WORDS, letters, letters]
     value, kind = made_up_value(rng, words)

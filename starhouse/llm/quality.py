@@ -95,8 +95,8 @@ class ByteConvNet:
         for _ in range(steps):
             batch = balanced_batch(labels, _BATCH_DOCUMENTS, self._rng)
             shown = np.repeat(batch, _BATCH_CHUNKS)
-            symbols = chunks.symbols[self._rng.integers(chunks.bounds[shown], chunks.bounds[shown + 1])]
-            optimiser.step(self.gradients(symbols, labels[batch])[1])
+            drawn = self._rng.integers(chunks.bounds[shown], chunks.bounds[shown + 1])
+            optimiser.step(self.gradients(chunks.symbols[drawn], labels[batch])[1])
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, dict]:
         """The log loss and its gradients, for documents with equally many chunks each."""

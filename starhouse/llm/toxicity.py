@@ -11,7 +11,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm import ragged
@@ -147,7 +147,10 @@ class WordConvNet:
         return sigmoid(self._judge(pooled)[1].astype(np.float64))
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> None:
-        """Learn from batches of whole documents, from which some words are hidden at random."""
+        """Learn from batches of whole documents, from which some words are hidden at random.
+
+        A very long document is drawn less often, so that it cannot take up all the time.
+        """
         if len(set(labels)) < 2:
             self.weights["bias"][:] = prior_logit(labels)
             return
@@ -159,6 +162,9 @@ class WordConvNet:
         rows, optimiser = self._rows_of(buckets), Adam(self.weights, 0.01, steps)
         for _ in range(steps):
             batch = balanced_batch(labels, _BATCH_DOCUMENTS, self._rng)
+            batch = batch[self._rng.random(len(batch)) * np.diff(bounds)[batch] < _WORDS_AT_ONCE]
+            if not len(batch):
+                continue
             lengths = bounds[batch + 1] - bounds[batch]
             shown = rows.take(ragged.ranges(bounds[batch], lengths), axis=1)
             shown *= self._rng.random(shown.shape, np.float32) > 0.2
@@ -190,7 +196,8 @@ class WordConvNet:
             name, places = f"width_{width}", peak[..., None] + np.arange(width)
             gradients[name] = np.einsum("tf,tfwd->fwd", d_peak, vectors[places])
             read.append(places.ravel())
-            d_vectors.append((d_peak[..., None, None] * self.weights[name]).reshape(-1, _DIMENSIONS))
+            d_windows = d_peak[..., None, None] * self.weights[name]
+            d_vectors.append(d_windows.reshape(-1, _DIMENSIONS))
         touched, inverse = np.unique(rows[:, np.concatenate(read)], return_inverse=True)
         d_rows = np.zeros((len(touched), _DIMENSIONS))
         np.add.at(d_rows, inverse.reshape(len(rows), -1), np.concatenate(d_vectors))
@@ -202,7 +209,8 @@ class WordConvNet:
 
         Max pooling only trains the words that already stand out. From a blind start it would
         memorise chance words of a small sample before it found the offending ones. Each filter
-        starts on a coordinate of its own, so that several such words outweigh a single one.
+        starts on a coordinate of its own, so that several such words outweigh a single one. The
+        first coordinate is for words that speak in a text's favour.
         """
         distinct = [np.unique(buckets, return_counts=True)[0] for buckets in documents]
         used, inverse, uses = np.unique(np.concatenate(distinct), False, True, True)
@@ -210,14 +218,17 @@ class WordConvNet:
         share = (toxic.sum() + 1) / (uses.sum() + 2)
         lift = np.log((toxic + share) / (uses - toxic + 1 - share) * (1 - share) / share)
         surprise = (toxic - uses * share) / np.sqrt((uses + 2) * share * (1 - share))
-        evidence = np.maximum(lift, 0) * np.clip(surprise / 2 - 1.5, 0, 1)
+        evidence = np.abs(lift) * np.clip(np.abs(surprise) / 2 - 1.5, 0, 1)
+        coordinates = np.where(lift > 0, 1 + used % (_DIMENSIONS - 1), 0)
 
         self._used = used[uses > 2]
         embeddings = np.zeros((len(self._used) + 1, _DIMENSIONS), np.float32)
-        embeddings[np.arange(1, len(embeddings)), self._used % _DIMENSIONS] = evidence[uses > 2]
+        embeddings[np.arange(1, len(embeddings)), coordinates[uses > 2]] = evidence[uses > 2]
         self.weights["embeddings"] = embeddings
         for width in WIDTHS:
-            self.weights[f"width_{width}"] += np.eye(FILTERS_PER_WIDTH, _DIMENSIONS)[:, None] / width
+            taps = np.eye(FILTERS_PER_WIDTH, _DIMENSIONS)[:, None] / width
+            self.weights[f"width_{width}"] += taps
+        self.weights["output"][::FILTERS_PER_WIDTH] *= -1
 
     def _rows_of(self, buckets: np.ndarray) -> np.ndarray:
         rows = np.zeros(HASH_BUCKETS, np.int32)

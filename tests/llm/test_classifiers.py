@@ -111,7 +111,8 @@ def test_the_byte_network_follows_its_true_gradients():
 def test_the_word_network_follows_its_true_gradients():
     network, rng = toxicity.WordConvNet(0), np.random.default_rng(1)
     network.weights["embeddings"] = rng.standard_normal((9, 8))
-    rows, bounds, labels = rng.integers(9, size=(2, 20)), np.array([0, 7, 7, 20]), np.array([1, 0, 0])
+    rows = rng.integers(9, size=(2, 20))
+    bounds, labels = np.array([0, 7, 7, 20]), np.array([1, 0, 0])
 
     def with_dense_embeddings():
         loss, gradients, touched = network.gradients(rows, bounds, labels)

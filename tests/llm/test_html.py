@@ -20,10 +20,12 @@ MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News",
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily Post</h1><nav><ul>{MENU}</ul></nav></header>
-        <main><article>{STORY}</article><aside><p>{ASIDE}</p></aside></main><footer>© Post</footer>""",
-    "class names": f"""<div id="topMenu"><ul>{MENU}</ul></div><div class="cookie-bar">We use cookies.
-        </div><div class="page has-sidebar"><div class="post-body">{STORY}</div>
-        <div class="sidebar"><h3>Popular</h3><p>{ASIDE}</p></div></div><div id="foot">Imprint</div>""",
+        <main><article>{STORY}</article><aside><p>{ASIDE}</p></aside></main>
+        <footer>© Post</footer>""",
+    "class names": f"""<div id="topMenu"><ul>{MENU}</ul></div><div class="cookie-bar">
+        We use cookies.</div><div class="page has-sidebar"><div class="post-body">{STORY}</div>
+        <div class="sidebar"><h3>Popular</h3><p>{ASIDE}</p></div></div>
+        <div id="foot">Imprint</div>""",
     "no names": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>Copyright 2020</div>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td><a href=/>Contact</a></table>",
     "long comments": f"""<article>{STORY}</article><section id="comments"><h2>9 comments</h2>
@@ -32,7 +34,8 @@ LAYOUTS = {
         <p>{SECOND}<p hidden>Never shown.</p><form><p>Get our letter</p><button>Go</button></form>
         <div class="comments"><p>{ASIDE}</p></div><footer>Filed under ports</footer></article>""",
     "page form": f"<form><nav><ul>{MENU}</ul></nav><div id=content>{STORY}</div></form>",
-    "bare": f"<title>Tab</title><style>p{{}}</style>{STORY}<script>w('<p>no</p>')</script><!-- c -->",
+    "bare": f"""<title>Tab</title><style>p{{}}</style>{STORY}
+        <script>w('<p>no</p>')</script><!-- c -->""",
 }
 
 
@@ -53,7 +56,8 @@ def test_held_out_layouts_are_mostly_extracted_exactly(model):
 
 def test_references_white_space_and_inline_markup(model):
     page = """<article><h1>Fish &amp;\n chips</h1><p><b>Caf&eacute;</b> <i>au</i>&nbsp;lait&#33;
-        <p>un<em>broken</em><br>line<br> <br>next &lt;p&gt;<ul><li>one<li><a href=/>two</a> too</ul>"""
+        <p>un<em>broken</em><br>line<br> <br>next &lt;p&gt;
+        <ul><li>one<li><a href=/>two</a> too</ul>"""
     expected = "Fish & chips\nCafé au lait!\nunbroken line\nnext <p>\none\ntwo too"
     assert main_texts([page], model) == [expected]
 

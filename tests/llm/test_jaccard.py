@@ -31,7 +31,8 @@ def brute_force(rows, width, percent):
 def rows():
     """Chains and crowds of near copies around the threshold, exact copies, and odd rows."""
     rng, texts = Random(3), [*ODD_TEXTS, *ODD_TEXTS, "One", "a b c", "A  b\nC", "a b c d", "É", "é"]
-    for size, drifting in [(70, False), (25, True), *[(rng.randint(1, 4), False) for _ in range(25)]]:
+    small_groups = [(rng.randint(1, 4), False) for _ in range(25)]
+    for size, drifting in [(70, False), (25, True), *small_groups]:
         base = some_words(rng, rng.randint(50, 140))
         for _ in range(size):
             words = base if drifting else base.copy()
@@ -53,13 +54,15 @@ def rows():
 )
 def test_components_and_link_counts_are_exact(spark, rows, join):
     found = join.components(with_clashes(documents(spark, rows), "digest", "component_id"))
-    assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, join.width, join.percent))
+    expected = brute_force(rows, join.width, join.percent)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
 def test_one_document_of_each_group_stays_even_in_crowded_cells(spark, rows):
     docs = with_clashes(documents(spark, rows), "root", "node")
     kept = JaccardJoin(tile_sets=8).keep_first(docs)
-    expected = {row for row, (_, _, root, _) in zip(rows, brute_force(rows, 5, 80)) if root == row[0]}
+    roots = {root for _, _, root, _ in brute_force(rows, 5, 80)}
+    expected = {row for row in rows if row[0] in roots}
     assert kept.columns == docs.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
 
@@ -76,7 +79,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_tree_returns_just_the_pairs_that_pass_the_bound():
-    points = np.random.default_rng(0).poisson(2, (700, 6)).astype(np.int32) + np.eye(6, dtype=int)[0]
+    points = np.random.default_rng(0).poisson(2, (700, 6)) + [1, 0, 0, 0, 0, 0]
     overlap = np.minimum(points[:50, None], points).sum(axis=2)
     union = np.maximum(points[:50, None], points).sum(axis=2)
     found = CountTree(points).candidates(points[:50], 80)

@@ -39,7 +39,7 @@ def test_each_rule_removes_its_lines_and_the_rest_stays(spark):
     # Made-up page furniture and junk around a made-up article.
     lines = {
         "navigation": ["Home | News | Sport | Contact", "Skip to content", "Start > Shop > Shoes."],
-        "boilerplate": ["© 2020 Acme. All rights reserved.", "We use cookies.", body.split("\n")[0]],
+        "boilerplate": ["© Acme. All rights reserved.", "We use cookies.", body.split("\n")[0]],
         "punctuation": ["a heading without an end", "BUY!! THIS!! NOW!! CHEAP!!"],
     }
     rows = [(at, "\n".join([body, *added])) for at, added in enumerate(lines.values())]

@@ -47,7 +47,8 @@ def test_every_source_comes_near_its_capped_target_and_reruns_agree(spark, rows)
     assert len(mixed) == len(rows) and targets["a"] == 3 * sizes["a"]
     assert taken == pytest.approx(targets, rel=0.01)
     for row in mixed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
     assert "Python" not in physical_plan(plan)
 

@@ -58,7 +58,11 @@ def test_endless_runs_of_letters_and_digits_take_linear_time():
 
 
 def test_the_tagger_adds_other_notations_wherever_the_windows_fall(spark, tagger):
-    values = {"kim [at] postbox [dot] com": "email", "(415) 555-0134": "phone", "10[.]2[.]33[.]4": "ip"}
+    values = {
+        "kim [at] postbox [dot] com": "email",
+        "(415) 555-0134": "phone",
+        "10[.]2[.]33[.]4": "ip",
+    }
     rng, rows, expected = Random(11), [], {}
     for at in range(150):
         value, before = rng.choice(list(values)), f"漢字 {prose(rng, at + 1)} "
@@ -69,7 +73,8 @@ def test_the_tagger_adds_other_notations_wherever_the_windows_fall(spark, tagger
 
 
 def test_clean_odd_and_long_texts_are_left_alone(spark, tagger):
-    numbers = "Version 2.0.1 of 2024-05-17 cost $1,299.00, up 12% (pp. 101-117), order 1234567812345678."
+    numbers = "Version 2.0.1 of 2024-05-17 cost $1,299.00, up 12% (pp. 101-117)."
+    numbers += " Quote order 1234567812345678."
     rows = [*enumerate([*ODD_TEXTS, numbers, prose(Random(12), 50_000)]), (3, "one"), (None, "x")]
     docs = with_clashes(documents(spark, rows), "spans")
     assert [row.spans for row in detection.find_personal_data(docs, tagger).collect()] == [[]] * 11
@@ -84,7 +89,8 @@ def test_overlapping_pattern_spans_all_stay_and_are_masked_as_one(spark, tagger)
         ("phone", 29, 44, True),
         ("card", 30, 44, True),
     ]
-    assert detection.mask_personal_data(docs, tagger).first().text == "é mail [EMAIL] or [PHONE] now"
+    masked = detection.mask_personal_data(docs, tagger)
+    assert masked.first().text == "é mail [EMAIL] or [PHONE] now"
 
 
 def test_no_documents_still_give_a_tagger_and_no_rows(spark):

@@ -28,7 +28,8 @@ def tables(spark, tmp_path_factory):
     rng = Random(13)
     texts = [prose(rng, rng.randint(100, 200)) for _ in range(200)]
     texts[150:] = ["!! ".join(text.upper().split()) for text in texts[150:]]
-    texts += [texts[0], f"{texts[1]} The end.", f"{prose(rng, 200)} kim@mail.test", prose(rng, 9000)]
+    texts += [texts[0], f"{texts[1]} The end.", f"{prose(rng, 200)} kim@mail.test"]
+    texts.append(prose(rng, 9000))
     rows = [(at, text, "xx", "abc"[at % 3]) for at, text in enumerate(texts)]
     labels = [(at, int(at in GOOD), 0) for at in range(200)]
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
@@ -56,8 +57,8 @@ def test_one_document_of_each_group_stays(tables):
 def test_only_personal_data_is_masked(tables):
     given, masked = tables["pii"]
     (changed,) = Counter(masked) - Counter(given)
-    assert (changed.doc_id, changed.n_chars, len(masked)) == (PRIVATE, len(changed.text), len(given))
-    assert changed.text.endswith(". [EMAIL]")
+    assert (changed.doc_id, changed.n_chars) == (PRIVATE, len(changed.text))
+    assert changed.text.endswith(". [EMAIL]") and len(masked) == len(given)
 
 
 def test_the_mix_gives_each_source_its_share(tables):

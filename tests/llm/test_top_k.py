@@ -52,7 +52,8 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.01, 0.0], [math.nan], [math.inf], [-math.inf], [0.1, None], None]
     rows = frame(spark, "v ARRAY<FLOAT>", [(vector,) for vector in vectors])
-    assert [row[0] for row in rows.select(quantize("v", 64)).collect()] == [[32, -1, 0], *[None] * 5]
+    quantized = rows.select(quantize("v", 64)).collect()
+    assert [row[0] for row in quantized] == [[32, -1, 0], *[None] * 5]
 
 
 def test_children_are_nested_covered_and_separated():
@@ -60,7 +61,8 @@ def test_children_are_nested_covered_and_separated():
     for node in np.flatnonzero(np.diff(tree.first_child)):
         children = tree.children(np.array([node]))
         assert tree.members(children).tolist() == list(range(tree.start[node], tree.end[node]))
-        reach = [math.dist(p, tree.points[tree.start[node]]) for p in tree.points[tree.members(children)]]
+        members = tree.points[tree.members(children)]
+        reach = [math.dist(point, members[0]) for point in members]
         apart = min(math.dist(*pair) for pair in combinations(tree.points[tree.start[children]], 2))
         assert math.isclose(max(reach), tree.radius[node]) and tree.radius[children].max() < apart
 
