@@ -79,9 +79,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents table, each reading the Parquet of the one before.
 
-    The tables lie in the shared folder that ``spark.checkpoint.dir`` names, so a lost executor costs
-    only part of one stage. Those between the stages are removed at the end. Columns other than
-    those of the documents table are dropped, and no documents give no rows.
+    The tables lie in the shared folder that ``spark.checkpoint.dir`` names, so a lost executor
+    costs only part of one stage. Those between the stages are removed at the end. Columns other
+    than those of the documents table are dropped, and no documents give no rows.
     """
     docs = read_corpus(spark, sf_dir, "documents")
     *earlier, (last_name, last) = STAGES
