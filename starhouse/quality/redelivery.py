@@ -25,7 +25,7 @@ def redelivered_files(raw_orders: DataFrame, min_share: float = 0.5) -> DataFram
         raise ValueError("min_share must be above 0 and at most 1")
     share = F.lit(Decimal(str(min_share)))
     holdings = materialize(_holdings(raw_orders), "file-records")
-    arrivals = raw_orders.groupBy(F.col("source_file").alias("file")).agg(F.min("row_no").alias("at"))
+    arrivals = raw_orders.groupBy("source_file").agg(F.min("row_no")).toDF("file", "at")
     files = holdings.groupBy("file").agg(F.sum("records").alias("size")).join(arrivals, "file")
 
     partners = holdings.select("group", F.col("file").alias("partner"))

@@ -108,7 +108,8 @@ LEFT JOIN dim_products USING (product_id)
 """
 
 _VISITS = """
-SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit
+SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts)
+    AS visit
 FROM (
     SELECT *, epoch_us(event_ts)
         - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause

@@ -34,7 +34,7 @@ def upsert_customers(
     These records are changes rather than a snapshot, so the latest one wins. Each dimension row
     keeps the ``row_no`` of the record that it came from. Unusable records are quarantined.
 
-    The dimension is divided by a hash of the id into ``parts``, a number that the first batch fixes.
+    The dimension is divided by a hash of the id into ``parts``, fixed by the first batch.
     A batch rewrites only the parts that hold one of its ids or lose a row to one of its emails.
     """
     rules = [

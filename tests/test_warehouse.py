@@ -24,7 +24,8 @@ def order(order_id, month, amount=5, status="Pending"):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     store = open_warehouse(spark, str(tmp_path / "warehouse"))
-    stored = [order("A", 1), order("B", 2), order("C", 3), order(None, 3), order("D", 4), order("D", 5)]
+    stored = [order("A", 1), order("B", 2), order("C", 3), order(None, 3)]
+    stored += [order("D", 4), order("D", 5)]
     store.replace_keys("fact_orders", (), frame(spark, FACT_ORDERS, stored), order_month())
     store.commit()
     return store
@@ -35,7 +36,8 @@ def offer(spark, tmp_path, warehouse):
     """Load orders, and return the months whose parts were written or dropped."""
 
     def load_orders(*orders):
-        cleaned, before = open_cleaned(spark, str(tmp_path / "cleaned")), warehouse.parts("fact_orders")
+        before = warehouse.parts("fact_orders")
+        cleaned = open_cleaned(spark, str(tmp_path / "cleaned"))
         cleaned.replace("clean_orders", frame(spark, CLEAN_ORDERS, [(1, *o, "f") for o in orders]))
         load(cleaned, warehouse, [ORDERS])
         return {int(part.key[5:]) for part in {*before} ^ {*warehouse.parts("fact_orders")}}
@@ -73,7 +75,8 @@ def test_a_table_name_shows_the_rows_that_were_current_when_asked(spark, warehou
 
 def test_a_repair_moves_whole_rows_gate_by_gate_and_loses_none(spark, warehouse, offer):
     offer(order("E", 2, status="lost"), order("F", 6, status="Shipped "))
-    warehouse.replace("dim_customers", frame(spark, DIM_CUSTOMERS, [("C1", "n", "e", "India", None)]))
+    customer = ("C1", "Ann", "ann@s.test", "India", None)
+    warehouse.replace("dim_customers", frame(spark, DIM_CUSTOMERS, [customer]))
     warehouse.replace("dim_products", frame(spark, DIM_PRODUCTS, [("P1", "Kite", "Toys", 1)]))
     warehouse.commit()
     stored, january = bag(warehouse.read("fact_orders")), warehouse.parts("fact_orders")[0]
