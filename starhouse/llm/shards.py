@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from starhouse.llm import ragged
 from starhouse.llm.batches import text_or_empty
+from starhouse.operators.joins import hot_keys, is_hot
+from starhouse.sources.scratch import materialize
 
 SHARD_BYTES = 6 << 20
 FAN_OUT = 8192
@@ -73,7 +75,9 @@ class ShardedCorpus:
         busy = min(4 * docs.sparkSession.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES)
         self._total = max(busy, math.ceil(size / shard_bytes))
         self._fan_out = fan_out
-        self._rows = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), self._total))
+        told_apart = _with_copy_numbers(texts)
+        shard = F.pmod(F.xxhash64(*told_apart.columns), self._total)
+        self._rows = told_apart.select("doc_id", "text", shard.alias("shard"))
 
     def tally(
         self, describe: Callable[..., Occurrences], earlier: DataFrame | None = None
@@ -139,6 +143,20 @@ class ShardedCorpus:
         return packets
 
 
+def _with_copy_numbers(texts: DataFrame) -> DataFrame:
+    """Number the rows of any id that very many share, null included, lest they fill one shard.
+
+    The numbers are written down, since a repeated task might give them out differently.
+    """
+    (hot,) = hot_keys(texts, ["doc_id"])
+    if not hot:
+        return texts
+    crowded = is_hot(["doc_id"], hot)
+    numbered = texts.where(crowded).withColumn("copy_no", F.monotonically_increasing_id())
+    copies = materialize(numbered, "repeated-ids")
+    return texts.where(~crowded).unionByName(copies, allowMissingColumns=True)
+
+
 def _relay(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def forward(key: tuple, packets: pa.Table) -> pa.Table:
         entries = _unpack(packets)

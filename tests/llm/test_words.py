@@ -14,6 +14,7 @@ from starhouse.llm.chunks import PADDING, cut_chunks
 from starhouse.llm.shards import Occurrences, ShardedCorpus
 from starhouse.llm.words import sequence_hashes, split_words
 from tests.llm.corpora import documents, words_of
+from tests.support import NO_BROADCAST, session_conf, values
 
 TEXTS = st.lists(st.text("ab\x00é漢 \n\t\x0b ", max_size=40), max_size=8)
 
@@ -70,3 +71,12 @@ def test_a_tally_gives_each_shard_the_totals_of_its_repeated_keys(spark, fan_out
     first = {key: doc_id for doc_id, own in reversed(numbers.items()) for key in own}
     expected = {(key, n, first[key]): n for key, n in counts.items() if n > 1}
     assert Counter(map(tuple, told.collect())) == expected
+
+
+def test_one_row_repeated_as_a_third_of_all_is_spread_over_the_shards(spark):
+    docs = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text")
+    with session_conf(spark, NO_BROADCAST):
+        corpus = ShardedCorpus(docs, shard_bytes=60_000)
+    sizes = corpus.apply(lambda shard: pa.table({"n": [len(shard.texts)]}), "n BIGINT")
+    counts = values(sizes, "n", "n")
+    assert sum(counts) == 90_000 and max(counts) < 6000
