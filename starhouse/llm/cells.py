@@ -34,18 +34,17 @@ class CellSearch(NamedTuple):
     def shingles_with_homes(self, shard: Shard) -> Occurrences:
         """Every shingle of every document, with that document's home."""
         sets = shingle_sets(shard.texts, self.width)
-        draws = scramble(shard.doc_ids.fill_null(0).to_numpy().view(np.uint64)) % _HOMES_PER_SHARD
+        draws = scramble(shard.ids().view(np.uint64)) % _HOMES_PER_SHARD
         homes = draws.view(np.int64) << 32 | shard.number
-        return Occurrences(*shard.short_keys(sets.tokens), np.repeat(homes, sets.sizes))
+        return shard.occurrences(shard.short_keys(sets.tokens), np.repeat(homes, sets.sizes))
 
     def choose_cells(self, shard: Shard, shared: Totals) -> pa.Table:
         """``PLACED`` rows: a document that has cells also gives its set's digest and its text."""
         sets = shingle_sets(shard.texts, self.width)
-        entries = ragged.index_in(shard.short_keys(sets.tokens)[0], shared.keys)
+        entries = ragged.index_in(shard.short_keys(sets.tokens), shared.keys)
         least_overlap = np.maximum(-(-sets.sizes * self.percent // 100), 1)
         shared_in_prefix = ragged.sums(entries >= 0, sets.bounds) - least_overlap + 1
-        has_id = shard.doc_ids.is_valid().to_numpy(zero_copy_only=False)
-        is_placed = has_id & (shared_in_prefix > 0)
+        is_placed = shard.has_id() & (shared_in_prefix > 0)
 
         digests, cells = [None] * len(is_placed), [None] * len(is_placed)
         for row in np.flatnonzero(is_placed):

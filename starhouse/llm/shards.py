@@ -16,11 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm import ragged
 from starhouse.llm.batches import text_or_empty
+from starhouse.operators.frames import union_all
 from starhouse.operators.joins import hot_keys, is_hot
 from starhouse.sources.scratch import materialize
 
@@ -30,21 +32,7 @@ NO_VALUE = np.iinfo(np.int64).max
 
 _MIN_SHARD_BYTES = 1 << 18
 _PACKETS = "lane BIGINT, entries BIGINT, packet BINARY"
-_TARGET, _SOURCE, _KEY, _COUNT, _LEAST = _FIELDS = range(5)
-
-
-class Shard(NamedTuple):
-    """The documents of shard ``number`` out of ``total``."""
-
-    number: int
-    total: int
-    doc_ids: pa.Array
-    texts: pa.Array
-
-    def short_keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and buckets for a filter that can bear a false match for every few thousand."""
-        keys = (hashes % (self.total << 32)).view(np.int64)
-        return keys, keys >> 32
+_TARGET, _KEY, _COUNT, _LEAST, _SOURCE = _FIELDS = range(5)
 
 
 class Occurrences(NamedTuple):
@@ -56,11 +44,37 @@ class Occurrences(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """Fingerprints with the number of their occurrences in the corpus and their least value."""
+    """Fingerprints with their count in the corpus, their least value, and the shard that has it."""
 
     keys: np.ndarray
     counts: np.ndarray
     least: np.ndarray
+    holders: np.ndarray
+
+
+class Shard(NamedTuple):
+    """The documents of shard ``number`` out of ``total``, in the same order in every pass."""
+
+    number: int
+    total: int
+    doc_ids: pa.Array
+    texts: pa.Array
+
+    def ids(self) -> np.ndarray:
+        """The ids, with 0 for null."""
+        return self.doc_ids.fill_null(0).to_numpy()
+
+    def has_id(self) -> np.ndarray:
+        """Which ids are not null."""
+        return self.doc_ids.is_valid().to_numpy(zero_copy_only=False)
+
+    def short_keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Keys for a filter that can bear a false match for every few thousand."""
+        return (hashes % (self.total << 32)).view(np.int64)
+
+    def occurrences(self, short_keys: np.ndarray, values: np.ndarray) -> Occurrences:
+        """Short keys with their values; their high bits name their bucket."""
+        return Occurrences(short_keys, short_keys >> 32, values)
 
 
 class ShardedCorpus:
@@ -80,17 +94,20 @@ class ShardedCorpus:
         self._rows = told_apart.select("doc_id", "text", shard.alias("shard"))
 
     def tally(
-        self, describe: Callable[..., Occurrences], earlier: DataFrame | None = None
+        self,
+        describe: Callable[..., Occurrences],
+        earlier: DataFrame | None = None,
+        mail: DataFrame | None = None,
     ) -> DataFrame:
         """Add up what ``describe`` finds in each shard, for a later :meth:`apply` or tally.
 
         Each shard learns the totals of those of its keys that occur at least twice and have some
-        value other than ``NO_VALUE``. With an ``earlier`` tally, ``describe`` also gets its totals.
+        value other than ``NO_VALUE``. ``describe`` gets its arguments as in :meth:`apply`.
         """
         spans = self._spans()
 
-        def ask(shard: Shard, *totals: Totals) -> pa.Table:
-            keys, buckets, values = describe(shard, *totals)
+        def ask(shard: Shard, *known) -> pa.Table:
+            keys, buckets, values = describe(shard, *known)
             order = np.argsort(keys)
             runs = ragged.run_bounds(keys[order])
             entries = np.empty((len(_FIELDS), len(runs) - 1), np.int64)
@@ -102,29 +119,45 @@ class ShardedCorpus:
         def answer(key: tuple, packets: pa.Table) -> pa.Table:
             return _pack(_answers(_unpack(packets)), key[0].as_py(), spans[0])
 
-        questions = self._deliver(self.apply(ask, _PACKETS, earlier))
+        questions = self._deliver(self.apply(ask, _PACKETS, earlier, mail))
         return self._deliver(questions.groupBy("lane").applyInArrow(answer, _PACKETS))
 
     def apply(
-        self, function: Callable[..., pa.Table], schema: str, tally: DataFrame | None = None
+        self,
+        function: Callable[..., pa.Table],
+        schema: str,
+        tally: DataFrame | None = None,
+        mail: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows of ``function(shard)`` for all shards, or of ``function(shard, totals)``."""
-        total = self._total
+        """The rows that ``function`` gives for all shards.
+
+        It gets the shard; then its totals, if there is a ``tally``; then, if there is ``mail``,
+        those of its rows whose ``lane`` is the shard's number.
+        """
+        total, has_tally, has_mail = self._total, tally is not None, mail is not None
 
         def shard_of(key: tuple, docs: pa.Table) -> Shard:
+            docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             doc_ids, texts = docs["doc_id"].combine_chunks(), docs["text"].combine_chunks()
             return Shard(key[0].as_py(), total, doc_ids, texts)
 
         def alone(key: tuple, docs: pa.Table) -> pa.Table:
             return function(shard_of(key, docs))
 
-        def informed(key: tuple, docs: pa.Table, packets: pa.Table) -> pa.Table:
-            return function(shard_of(key, docs), Totals(*_unpack(packets)[_KEY:]))
+        def informed(key: tuple, docs: pa.Table, received: pa.Table) -> pa.Table:
+            if not has_tally:
+                return function(shard_of(key, docs), received)
+            is_packet = received["packet"].is_valid()
+            totals = Totals(*_unpack(received.filter(is_packet))[_KEY:])
+            letters = [received.filter(pc.invert(is_packet))] if has_mail else []
+            return function(shard_of(key, docs), totals, *letters)
 
+        # With a shuffle of its own, what several passes receive is computed only once.
+        sent = [rows.repartition("lane") for rows in (tally, mail) if rows is not None]
         shards = self._rows.groupBy("shard")
-        if tally is None:
+        if not sent:
             return shards.applyInArrow(alone, schema)
-        return shards.cogroup(tally.groupBy("lane")).applyInArrow(informed, schema)
+        return shards.cogroup(union_all(sent).groupBy("lane")).applyInArrow(informed, schema)
 
     def _spans(self) -> list[int]:
         """How many targets share a packet on each hop; the last hop has one.
@@ -174,9 +207,11 @@ def _answers(entries: np.ndarray) -> np.ndarray:
     repeated = np.flatnonzero((counts > 1) & (least != NO_VALUE))
     senders = runs[repeated + 1] - runs[repeated]
     answers = entries.take(order[ragged.ranges(runs[repeated], senders)], axis=1)
-    answers[[_TARGET, _SOURCE]] = answers[[_SOURCE, _TARGET]]
-    answers[_COUNT] = np.repeat(counts[repeated], senders)
-    answers[_LEAST] = np.repeat(least[repeated], senders)
+    least = np.repeat(least[repeated], senders)
+    holding = np.where(answers[_LEAST] == least, answers[_SOURCE], NO_VALUE)
+    holders = np.minimum.reduceat(holding, ragged.bounds_of(senders)[:-1])
+    answers[_TARGET], answers[_COUNT] = answers[_SOURCE], np.repeat(counts[repeated], senders)
+    answers[_LEAST], answers[_SOURCE] = least, np.repeat(holders, senders)
     return answers
 
 

@@ -1,142 +1,228 @@
 """Removing passages that an earlier document already holds, by fixed-block anchors.
 
 1. **Index.** Each document is cut into non-overlapping blocks of half the shortest repeat. Any
-   repeat then holds a whole block of the document it repeats, wherever it starts.
+   repeat then holds a whole block of the document it repeats, wherever it starts. A block's
+   *reference* is the first document that has it.
 2. **Probe.** Every rolling window of that length, in every document, is looked up in the index.
-3. **Extend.** A hit is extended to the shortest repeat in every way, from all to the left to all
-   to the right, and each extension is matched with those of the indexed block's documents.
-   Matches that overlap are fused, so a repeat grows from anchor to anchor to its full length.
-
-Extending a hit against one reference at a time would pair up all documents that share a block.
-Comparing fingerprints of the extensions meets all references at once and stays linear.
+3. **Extend.** The passage around a run of hits is sent to its reference. There each hit is extended
+   word by word to both sides, and extensions that overlap fuse into maximal exact repeats.
+4. **Settle the rest.** Where several documents share a block, a later one may match further than
+   the reference does, and a very common block would swamp its reference. Pairing up all such
+   documents is quadratic, so the extensions that are still open meet by fingerprint instead.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starhouse.llm import ragged
 from starhouse.llm.shards import NO_VALUE, SHARD_BYTES, Occurrences, Shard, ShardedCorpus, Totals
 from starhouse.llm.words import MULTIPLIERS, Words, sequence_hashes, split_words
 
-_SCHEMA = (
+_PASSAGES = "lane BIGINT, reference BIGINT, sender BIGINT, start BIGINT, text STRING"
+_REPEATS = "lane BIGINT, reference BIGINT, start BIGINT, end BIGINT"
+_RESULT = (
     "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, "
-    "repeats ARRAY<STRUCT<start: BIGINT, end: BIGINT, first_doc_id: BIGINT>>"
+    "repeats ARRAY<STRUCT<start: BIGINT, end: BIGINT, source_id: BIGINT>>"
 )
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 50, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_words: int = 50, crowd: int = 64, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Cut every run of ``min_words`` or more words that a document with a smaller id also has.
 
     Returns one row per input row: ``doc_id``, the remaining ``text`` with its own white space,
     ``n_words`` before the cut, ``n_removed``, and ``repeats``: the removed word ranges (end
-    exclusive), each with the first document that holds part of it. Words compare exactly, and
-    repeats are judged on the input. Other columns are ignored.
+    exclusive), each with an earlier document that holds part of it. Words compare exactly, and
+    repeats are judged on the input. Other columns are ignored. A block with more than ``crowd``
+    occurrences counts as very common, which changes the work and never what is cut.
 
     A null text is empty. A passage repeated within one document stays, and so do rows that repeat
     an id, unless a smaller id has the passage. A row without an id neither loses nor causes
-    anything. A text of any length is handled whole. The chance that fingerprints call a given
-    extension repeated by mistake is below 1e-13, whatever the size of the corpus.
+    anything. A text of any length is handled whole, and no rows give no rows.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
-    block = (min_words + 1) // 2
+    if min_words < 1 or crowd < 2:
+        raise ValueError("min_words must be at least 1, and crowd at least 2")
     corpus = ShardedCorpus(docs, shard_bytes)
-    anchors = corpus.tally(partial(_index_and_probe, block))
-    extensions = corpus.tally(partial(_extend_hits, block, min_words), anchors)
-    return corpus.apply(partial(_cut_repeats, min_words), _SCHEMA, extensions)
+    search = _Search(min_words, (min_words + 1) // 2, min_words // 2, crowd)
+    anchors = corpus.tally(search.index_and_probe)
+    passages = corpus.apply(search.send_hits, _PASSAGES, anchors)
+    repeats = corpus.apply(search.extend_hits, _REPEATS, mail=passages)
+    rest = corpus.tally(search.open_extensions, anchors, mail=repeats)
+    return corpus.apply(search.cut, _RESULT, rest, mail=repeats)
 
 
-class _Windows(NamedTuple):
-    """The rolling windows of a shard's documents that have an id."""
+class _Probes(NamedTuple):
+    """The rolling windows of a shard's documents that have an id, with their keys in the index."""
 
     starts: np.ndarray
     rows: np.ndarray
     doc_ids: np.ndarray
+    keys: np.ndarray
 
-    @classmethod
-    def of(cls, shard: Shard, words: Words, width: int) -> "_Windows":
-        starts, rows = words.windows(width)
-        if shard.doc_ids.null_count:
-            has_id = shard.doc_ids.is_valid().to_numpy(zero_copy_only=False)[rows]
-            starts, rows = starts[has_id], rows[has_id]
-        return cls(starts, rows, shard.doc_ids.fill_null(0).to_numpy()[rows])
-
-    def where(self, chosen: np.ndarray) -> "_Windows":
+    def where(self, chosen: np.ndarray) -> "_Probes":
         return self._make(column[chosen] for column in self)
 
+    def hits(self, anchors: Totals) -> tuple["_Probes", Totals]:
+        """The probes that the index knows, each with its entry."""
+        found = ragged.index_in(self.keys, anchors.keys)
+        known = np.flatnonzero(found >= 0)
+        return self.where(known), anchors._make(column[found[known]] for column in anchors)
+
+
+class _Search(NamedTuple):
+    """The steps within one shard. A repeat is a ``block`` and ``flank`` more words, on any side.
+
+    Words are addressed by their number within the shard.
+    """
 
-def _first_doc_ids(keys: np.ndarray, totals: Totals) -> np.ndarray:
-    return np.append(totals.least, NO_VALUE)[ragged.index_in(keys, totals.keys)]
-
-
-def _index_and_probe(block: int, shard: Shard) -> Occurrences:
-    """Every window as a probe; one that starts on a block boundary also enters the index."""
-    words = split_words(shard.texts)
-    probes = _Windows.of(shard, words, block)
-    keys, buckets = shard.short_keys(sequence_hashes(words.hashes(), probes.starts, block))
-    is_block = (probes.starts - words.bounds[probes.rows]) % block == 0
-    return Occurrences(keys, buckets, np.where(is_block, probes.doc_ids, NO_VALUE))
-
-
-def _extend_hits(block: int, min_words: int, shard: Shard, anchors: Totals) -> Occurrences:
-    """The extensions of this shard's hits, and of its blocks that were hit."""
-    words = split_words(shard.texts)
-    hashes = words.hashes()
-    probes = _Windows.of(shard, words, block)
-    keys, _ = shard.short_keys(sequence_hashes(hashes, probes.starts, block))
-    hits = probes.starts[probes.doc_ids >= _first_doc_ids(keys, anchors)]
-
-    reached = ragged.covered(np.maximum(hits - (min_words - block), 0), hits + 1, len(hashes))
-    extensions = _Windows.of(shard, words, min_words)
-    extensions = extensions.where(reached[extensions.starts])
-    keys = sequence_hashes(hashes, extensions.starts, min_words)
-    # A second fingerprint picks the bucket, so a key can only collide within a bucket's share.
-    buckets = sequence_hashes(hashes, extensions.starts, min_words, MULTIPLIERS[1]) % shard.total
-    return Occurrences(keys.view(np.int64), buckets.view(np.int64), extensions.doc_ids)
-
-
-def _cut_repeats(min_words: int, shard: Shard, extensions: Totals) -> pa.Table:
-    """Fuse the matched extensions into maximal repeats, and take those out of the texts."""
-    words = split_words(shard.texts)
-    windows = _Windows.of(shard, words, min_words)
-    keys = sequence_hashes(words.hashes(), windows.starts, min_words).view(np.int64)
-    first_doc_ids = _first_doc_ids(keys, extensions)
-    is_repeat = first_doc_ids < windows.doc_ids
-    matches = windows.where(is_repeat)
-
-    opens = np.diff(matches.rows, prepend=-1) > 0
-    opens[1:] |= np.diff(matches.starts) > min_words
-    fused = ragged.run_bounds(np.cumsum(opens))
-    rows, starts = matches.rows[opens], matches.starts[opens]
-    ends = matches.starts[fused[1:] - 1] + min_words
-    by_row = np.searchsorted(rows, np.arange(len(shard.texts) + 1))
-    repeats = pa.StructArray.from_arrays(
-        [
-            starts - words.bounds[rows],
-            ends - words.bounds[rows],
-            np.minimum.reduceat(first_doc_ids[is_repeat], fused[:-1]),
-        ],
-        ["start", "end", "first_doc_id"],
-    )
-
-    data, bounds = ragged.text_bytes(shard.texts)
-    cut_from = words.starts[starts]
-    cut_to = np.minimum(np.append(words.starts, len(data))[ends], bounds[rows + 1])
-    stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
-    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    lengths = np.diff(bounds) - ragged.sums(cut_to - cut_from, by_row)
-    return pa.table(
-        {
-            "doc_id": shard.doc_ids,
-            "text": ragged.as_texts(data[stays], ragged.bounds_of(lengths)),
-            "n_words": words.counts,
-            "n_removed": ragged.sums(ends - starts, by_row),
-            "repeats": ragged.as_lists(repeats, by_row),
-        }
-    )
+    min_words: int
+    block: int
+    flank: int
+    crowd: int
+
+    def index_and_probe(self, shard: Shard) -> Occurrences:
+        """Every window as a probe; one that starts on a block boundary also enters the index."""
+        words = split_words(shard.texts)
+        probes = self._probes(shard, words, words.hashes())
+        is_block = (probes.starts - words.bounds[probes.rows]) % self.block == 0
+        return shard.occurrences(probes.keys, np.where(is_block, probes.doc_ids, NO_VALUE))
+
+    def send_hits(self, shard: Shard, anchors: Totals) -> pa.Table:
+        """Each run of hits on one reference, with its flanks, addressed to that one's shard."""
+        words = split_words(shard.texts)
+        hits, entries = self._probes(shard, words, words.hashes()).hits(anchors)
+        sent = np.flatnonzero((entries.least < hits.doc_ids) & (entries.counts <= self.crowd))
+        hits, references, holders = hits.where(sent), entries.least[sent], entries.holders[sent]
+        first, starts, ends = _fuse(
+            np.maximum(hits.starts - self.flank, words.bounds[hits.rows]),
+            np.minimum(hits.starts + self.min_words, words.bounds[hits.rows + 1]),
+            (hits.rows, references, holders),
+        )
+        spans = zip(words.starts[starts], words.ends[ends - 1])
+        texts = [words.data[start:end].tobytes() for start, end in spans]
+        return pa.table(
+            {
+                "lane": holders[first],
+                "reference": references[first],
+                "sender": np.full(len(first), shard.number),
+                "start": starts,
+                "text": pa.array(texts, pa.string()),
+            }
+        )
+
+    def extend_hits(self, shard: Shard, passages: pa.Table) -> pa.Table:
+        """The maximal repeats of this shard's references in the passages, for their senders."""
+        wanted = pc.is_in(shard.doc_ids, passages["reference"])
+        texts = pa.concat_arrays([passages["text"].combine_chunks(), shard.texts.filter(wanted)])
+        references = np.append(passages["reference"], shard.doc_ids.filter(wanted))
+        words = split_words(texts)
+        starts, rows = words.windows(self.block)
+        keys = sequence_hashes(words.hashes(), starts, self.block).view(np.int64) + references[rows]
+        is_probe = rows < len(passages)
+        blocks = np.flatnonzero(~is_probe & ((starts - words.bounds[rows]) % self.block == 0))
+        found = ragged.index_in(keys[is_probe], keys[blocks])
+        pairs = np.stack([np.flatnonzero(found >= 0), blocks[found[found >= 0]]])
+        starts, rows = starts[pairs], rows[pairs]
+
+        spelled = words.strings().dictionary_encode().indices.to_numpy()
+        before = (starts - words.bounds[rows]).min(axis=0, initial=self.flank)
+        after = (words.bounds[rows + 1] - starts).min(axis=0, initial=self.min_words)
+        left = _agreeing(spelled, starts - 1, -1, before)
+        right = _agreeing(spelled, starts, 1, after)
+        long = left + right >= self.min_words
+        (hit, block), passage = starts[:, long], rows[0, long]
+        first, starts, ends = _fuse(hit - left[long], hit + right[long], (passage, hit - block))
+
+        asked = passages.drop_columns("text").take(passage[first])
+        shift = asked["start"].to_numpy() - words.bounds[passage[first]]
+        columns = [asked["sender"], asked["reference"], starts + shift, ends + shift]
+        return pa.table(columns, ["lane", "reference", "start", "end"])
+
+    def open_extensions(self, shard: Shard, anchors: Totals, repeats: pa.Table) -> Occurrences:
+        """The shortest repeats possible around a block of several documents, unless found yet."""
+        words = split_words(shard.texts)
+        hashes = words.hashes()
+        hits, entries = self._probes(shard, words, hashes).hits(anchors)
+        shared = hits.starts[(entries.least <= hits.doc_ids) & (entries.counts > 2)]
+        is_open = ragged.covered(np.maximum(shared - self.flank, 0), shared + 1, len(hashes))
+        last_starts = repeats["end"].to_numpy() - self.min_words
+        is_open &= ~ragged.covered(repeats["start"].to_numpy(), last_starts + 1, len(hashes))
+
+        starts, rows = words.windows(self.min_words)
+        starts, rows = starts[is_open[starts]], rows[is_open[starts]]
+        keys = sequence_hashes(hashes, starts, self.min_words)
+        # A second fingerprint picks the bucket, so a key can only collide within a bucket's share.
+        buckets = sequence_hashes(hashes, starts, self.min_words, MULTIPLIERS[1]) % shard.total
+        return Occurrences(keys.view(np.int64), buckets.view(np.int64), shard.ids()[rows])
+
+    def cut(self, shard: Shard, rest: Totals, repeats: pa.Table) -> pa.Table:
+        """Take the repeats, and the settled extensions, out of the texts."""
+        words = split_words(shard.texts)
+        starts, rows = _windows_with_id(shard, words, self.min_words)
+        keys = sequence_hashes(words.hashes(), starts, self.min_words).view(np.int64)
+        sources = np.append(rest.least, NO_VALUE)[ragged.index_in(keys, rest.keys)]
+        settled = np.flatnonzero(sources < shard.ids()[rows])
+
+        sources = np.append(repeats["reference"], sources[settled])
+        ends = np.append(repeats["end"], starts[settled] + self.min_words)
+        starts = np.append(repeats["start"], starts[settled])
+        rows = np.searchsorted(words.bounds, starts, "right") - 1
+        first, starts, ends = _fuse(starts, ends, (rows,))
+        rows, by_row = rows[first], np.searchsorted(starts, words.bounds)
+        ranges = [starts - words.bounds[rows], ends - words.bounds[rows], sources[first]]
+        listed = pa.StructArray.from_arrays(ranges, ["start", "end", "source_id"])
+
+        data, bounds = ragged.text_bytes(shard.texts)
+        cut_from = words.starts[starts]
+        cut_to = np.minimum(np.append(words.starts, len(data))[ends], bounds[rows + 1])
+        edges = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(data)]])
+        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        lengths = np.diff(bounds) - ragged.sums(cut_to - cut_from, by_row)
+        return pa.table(
+            {
+                "doc_id": shard.doc_ids,
+                "text": ragged.as_texts(data[stays], ragged.bounds_of(lengths)),
+                "n_words": words.counts,
+                "n_removed": ragged.sums(ends - starts, by_row),
+                "repeats": ragged.as_lists(listed, by_row),
+            }
+        )
+
+    def _probes(self, shard: Shard, words: Words, hashes: np.ndarray) -> _Probes:
+        starts, rows = _windows_with_id(shard, words, self.block)
+        keys = shard.short_keys(sequence_hashes(hashes, starts, self.block))
+        return _Probes(starts, rows, shard.ids()[rows], keys)
+
+
+def _windows_with_id(shard: Shard, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, rows = words.windows(width)
+    has_id = shard.has_id()[rows]
+    return starts[has_id], rows[has_id]
+
+
+def _agreeing(words: np.ndarray, pairs: np.ndarray, step: int, most: np.ndarray) -> np.ndarray:
+    """For how many words, up to ``most``, each pair of places agrees when going on by ``step``."""
+    agreed, going = np.zeros(len(most), np.int64), np.flatnonzero(most > 0)
+    while len(going):
+        one, other = words[pairs[:, going] + step * agreed[going]]
+        going = going[one == other]
+        agreed[going] += 1
+        going = going[agreed[going] < most[going]]
+    return agreed
+
+
+def _fuse(
+    starts: np.ndarray, ends: np.ndarray, groups: tuple[np.ndarray, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the intervals of a group that touch. Gives each result's first interval, start, end."""
+    order = np.lexsort((starts, *groups))
+    changes = np.diff(np.stack(groups)[:, order], prepend=0).any(axis=0)
+    apart = np.cumsum(changes) * (ends.max(initial=0) + 1)
+    reach = np.maximum.accumulate(ends[order] + apart)
+    opens = np.flatnonzero(starts[order] + apart > np.append(-1, reach)[:-1])
+    return order[opens], starts[order[opens]], np.maximum.reduceat(ends[order], opens)

@@ -44,12 +44,12 @@ def test_passages_are_found_at_every_alignment_and_only_from_fifty_words_on(spar
     assert_as_brute_force(spark, rows, 50, shard_bytes=10_000)
 
 
-@pytest.mark.parametrize("width", [1, 7, 10])
-def test_tangled_repeats_over_a_tiny_vocabulary(spark, width):
+@pytest.mark.parametrize(("width", "crowd"), [(1, 64), (7, 1000), (10, 2), (16, 64)])
+def test_tangled_repeats_over_a_tiny_vocabulary(spark, width, crowd):
     rng = Random(width)
     ids = [None, *range(-15, 15)]
     rows = [(rng.choice(ids), " ".join(rng.choices("ab", k=rng.randrange(40)))) for _ in range(60)]
-    assert_as_brute_force(spark, rows, width, shard_bytes=500)
+    assert_as_brute_force(spark, rows, width, crowd=crowd, shard_bytes=500)
 
 
 def test_odd_long_and_repeated_rows_and_a_passage_in_a_third_of_all(spark):
@@ -61,6 +61,13 @@ def test_odd_long_and_repeated_rows_and_a_passage_in_a_third_of_all(spark):
     assert_as_brute_force(spark, [*rows, rows[11], (None, common)], 50, shard_bytes=100_000)
 
 
+def test_a_later_document_may_match_further_than_the_first(spark):
+    words = [f"w{number}" for number in range(90)]
+    rows = [(at, " ".join(words[:end])) for at, end in enumerate([30, 55, 60, 70, 90])]
+    cut = by_id(remove_repeats(documents(spark, rows)))
+    assert [cut[at].n_removed for at in range(5)] == [0, 0, 55, 60, 70]
+
+
 def test_what_is_left_keeps_its_white_space_and_names_the_source(spark):
     rows = [(1, "a b c d"), (2, "x\ny a  b\tc d\nz. b c d")]
     cut = by_id(remove_repeats(documents(spark, rows), min_words=3))

@@ -63,7 +63,7 @@ def test_a_tally_gives_each_shard_the_totals_of_its_repeated_keys(spark, fan_out
 
     def report(shard, totals):
         found = ragged.index_in(keys_of(shard), totals.keys)
-        return pa.table([column[found[found >= 0]] for column in totals], ["key", "n", "least"])
+        return pa.table([column[found[found >= 0]] for column in totals[:3]], ["key", "n", "least"])
 
     corpus = ShardedCorpus(documents(spark, rows), shard_bytes=250, fan_out=fan_out)
     told = corpus.apply(report, "key BIGINT, n BIGINT, least BIGINT", corpus.tally(describe))
