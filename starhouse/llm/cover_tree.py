@@ -5,6 +5,7 @@ The search follows Curtin and Ram, "Dual-tree Fast Exact Max-kernel Search" (201
 """
 
 import math
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -142,9 +143,11 @@ class DualTreeSearch:
         inner = ~data.is_leaf(first)
         if inner.any():
             return [(group, np.concatenate([data.children(first[inner]), first[~inner]])), *later]
-        members = data.members(first)
-        for start in range(0, len(members), 2 * _POINTS_AT_ONCE):
-            self._score(queries.members(group), members[start : start + 2 * _POINTS_AT_ONCE])
+        for pair in product(
+            _at_most(2 * _GROUP_QUERIES, queries.members(group)),
+            _at_most(2 * _POINTS_AT_ONCE, data.members(first)),
+        ):
+            self._score(*pair)
         return later
 
     def _upper_bounds(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -177,3 +180,8 @@ class DualTreeSearch:
         left, right = self._queries.points[queries, :width], self._data.points[points, :width]
         exact = left.astype(object) @ right.astype(object).T
         return exact.clip(_NO_SCORE + 1, _LIMITS.max).astype(np.int64)
+
+
+def _at_most(size: int, members: np.ndarray) -> list[np.ndarray]:
+    """Pieces of bounded size, since a leaf of equal points can be as large as its tree."""
+    return np.array_split(members, math.ceil(len(members) / size))

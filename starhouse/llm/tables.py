@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starhouse.sources.parquet import read_parquet
+from starhouse.sources.filesystem import escape_glob
 from starhouse.sources.tables import table_path
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
 }
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one corpus table."""
-    schema = StructType.fromDDL(CORPUS_SCHEMAS[name])
-    return read_parquet(spark, [table_path(data_dir, name)], schema)
+    """The declared columns of one corpus table, whatever width its numbers are stored in."""
+    stored = spark.read.parquet(escape_glob(table_path(data_dir, name)))
+    return stored.to(StructType.fromDDL(CORPUS_SCHEMAS[name]))
