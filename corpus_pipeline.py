@@ -24,12 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The classifier learns from the folder's labelled documents, so a document's verdict does not
     depend on which others came with it. A null text is judged as an empty one, and repeated rows
-    alike. If the folder has no labels, nothing is known against any document and all stay.
+    alike. If no document there has a label, nothing is known against any and all stay.
     """
-    docs, labels = docs.select(DOCUMENT_COLUMNS), queries.training_labels(spark, sf_dir, "quality")
-    if labels.dropna().isEmpty():
+    docs, corpus = docs.select(DOCUMENT_COLUMNS), read_corpus(spark, sf_dir, "documents")
+    labels = queries.training_labels(spark, sf_dir, "quality").dropna()
+    if labels.join(corpus.select("doc_id").distinct(), "doc_id", "left_semi").isEmpty():
         return docs
-    scored = score_quality(docs, train_quality(read_corpus(spark, sf_dir, "documents"), labels))
+    scored = score_quality(docs, train_quality(corpus, labels))
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select(DOCUMENT_COLUMNS)
 
 
