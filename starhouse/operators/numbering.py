@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _BLOCK_BITS = 16
 _ZONE_BITS = 24
+_SLICES_PER_GROUP = 256
 
 
 def number_rows(
@@ -76,7 +77,14 @@ def top_per_group(
     """The first ``n`` rows of each group, with their rank as ``name``.
 
     For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts each group to
-    ``n`` rows in every task before the shuffle, so a large group never meets in one place.
+    ``n`` rows in every task before the shuffle, so a large group never meets in one place. Beyond
+    it, random slices of each group are cut first.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(name, rank).where(F.col(name) <= n)
+
+    def cut(table: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return table.withColumn(name, rank).where(F.col(name) <= n)
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *by, F.pmod(F.xxhash64(*rows.columns), _SLICES_PER_GROUP))
+    return cut(rows, *by)

@@ -3,15 +3,21 @@
 An answer has one line per row, with '-' for null. A name may be followed by a filter on the rows.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import Decimal
-from importlib import import_module
 
 import pytest
 
+from starhouse.identity import queries as identity
+from starhouse.profiling import queries as profiling
+from starhouse.quality import queries as quality
+from starhouse.reports import queries as reports
 from tests.awkward_tables import write_tables
 from tests.small_shop import SMALL_SHOP
 
+PACKAGES = {"identity": identity, "profiling": profiling, "quality": quality, "reports": reports}
+
 SORTED_REPORTS = {
     "reports.revenue_by_category": """
         Toys|3|40|13.33
@@ -270,18 +276,25 @@ def written(value) -> str:
     return "-" if value is None else str(value)
 
 
+def ask(spark, shop: str, question: str) -> list[str]:
+    name, _, condition = question.partition(":")
+    package, job = name.split(".")
+    rows = getattr(PACKAGES[package], job)(spark, shop)
+    records = rows.where(condition or "true").toArrow().to_pylist()
+    return ["|".join(map(written, record.values())) for record in records]
+
+
 @pytest.fixture(scope="module")
-def shop(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("small-shop"), **SMALL_SHOP)
+def replies(spark, tmp_path_factory):
+    """All jobs run side by side, since each alone leaves most cores idle."""
+    shop = write_tables(tmp_path_factory.mktemp("small-shop"), **SMALL_SHOP)
+    with ThreadPoolExecutor(6) as pool:
+        yield {question: pool.submit(ask, spark, shop, question) for question in ANSWERS}
 
 
 @pytest.mark.parametrize("question", ANSWERS, ids=lambda question: question.partition(":")[0])
-def test_job_gives_the_answer_worked_out_by_hand(spark, shop, question):
-    name, _, condition = question.partition(":")
-    package, job = name.split(".")
-    rows = getattr(import_module(f"starhouse.{package}.queries"), job)(spark, shop)
-    records = rows.where(condition or "true").toArrow().to_pylist()
-    got = ["|".join(map(written, record.values())) for record in records]
+def test_job_gives_the_answer_worked_out_by_hand(replies, question):
+    got = replies[question].result()
     expected = [line.strip() for line in ANSWERS[question].strip().splitlines()]
     arrange = list if question in SORTED_REPORTS else sorted
     assert arrange(got) == arrange(expected)

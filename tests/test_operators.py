@@ -89,6 +89,12 @@ def test_top_per_group_cuts_groups_before_the_shuffle(spark):
     assert values(top, "row_no", "n") == [299_997, 299_994]
 
 
+def test_a_long_top_list_is_cut_in_slices_first(spark):
+    top = top_per_group(skewed_rows(spark).where("key = 0"), "n", ["key"], ["row_no"], 1500)
+    assert physical_plan(top).count("Window [") == 2
+    assert values(top, "row_no", "n") == list(range(0, 4500, 3))
+
+
 def test_one_upserted_row_can_remove_two(spark):
     stored = frame(spark, "id string, email string", [("A", "x"), ("B", "y"), (None, "z")])
     offered = frame(spark, stored.schema, [("A", "y"), (None, "w")])
