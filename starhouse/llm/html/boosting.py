@@ -8,7 +8,7 @@ from starhouse.llm.training import sigmoid
 
 _BINS = 32
 _SHRINKAGE = 0.3
-_PENALTY = 2.0
+_PENALTY = 5.0
 _ROWS_PER_TREE = 8000
 
 

@@ -23,8 +23,8 @@ def train_extractor(
     labelled: DataFrame | None = None,
     max_rows: int = 1000,
     max_bytes: int = 16 << 20,
-    made_up: int = 1200,
-    trees: int = 80,
+    made_up: int = 1600,
+    trees: int = 100,
     depth: int = 6,
     seed: int = 0,
 ) -> BoostedTrees:

@@ -26,9 +26,12 @@ def node_features(forest: Forest) -> np.ndarray:
     density = [chars, link_density, page_share, leaves, chars / size, _ratio(stops, chars)]
     shape = [is_leaf, forest.depth, (nodes - root) / size[root], titles, articles, mains]
     page = [titles[root], articles[root], mains[root]]
+    # Wrappers around nothing else say nothing, so a node is placed by the outermost of them.
+    outermost = _closest(parent, (chars[parent] > chars) | (forest.depth <= 1))
+    container = parent[outermost]
     above = [
         values[ancestor]
-        for ancestor in (parent, parent[parent])
+        for ancestor in (container, container[container])
         for values in (link_density, page_share, titles)
     ]
     element = np.where(is_leaf, parent, nodes)
@@ -38,12 +41,12 @@ def node_features(forest: Forest) -> np.ndarray:
     # holds the headline. A sidebar is a small part; a wrapper named after one is nearly all.
     regions = {name: cue[name] for name in ("article", "main", "header", "form", "clutter")}
     regions["aside"] = (cue["form"] | cue["clutter"]) & (titles + mains == 0)
-    regions |= {"headed": titles > 0, "body": _densest(forest, plain)}
+    regions |= {"headed": titles > 0, "body": _densest(forest, container, plain)}
     closest = {name: _closest(parent, flags) for name, flags in regions.items()}
     around = [
         np.where(regions[name][at], values, _NONE)
         for name, at in closest.items()
-        for values in (page_share[at], titles[at], forest.depth[element] - forest.depth[at])
+        for values in (page_share[at], titles[at], forest.depth[outermost] - forest.depth[at])
     ]
     around.append(np.sign(forest.depth[closest["article"]] - forest.depth[closest["clutter"]]))
     titles_before = np.cumsum(cue["title"])
@@ -51,7 +54,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
     siblings = [_ratio(plain, plain[parent]), *_sibling_statistics(forest, chars, link_density)]
     features = [*density, *shape, *page, *above, *own_cues, *around]
-    return np.array([*features, *(values[element] for values in siblings)], np.float32)
+    return np.array([*features, *(values[outermost] for values in siblings)], np.float32)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -66,9 +69,9 @@ def _closest(parent: np.ndarray, flags: np.ndarray) -> np.ndarray:
     return closest
 
 
-def _densest(forest: Forest, plain: np.ndarray) -> np.ndarray:
+def _densest(forest: Forest, container: np.ndarray, plain: np.ndarray) -> np.ndarray:
     """The element of each page whose own paragraphs hold the most text outside links."""
-    held = np.bincount(forest.parent[forest.parent], plain * forest.is_leaf(), len(plain))
+    held = np.bincount(container, plain * forest.is_leaf(), len(plain))
     return held == np.maximum.reduceat(held, np.flatnonzero(forest.depth == 0))[forest.pages()]
 
 

@@ -11,6 +11,10 @@ from starhouse.llm.html.dom import CUE_TOKENS
 
 _CLUTTER_NAMES = CUE_TOKENS["clutter"].split()
 _NEUTRAL_NAMES = ("", "", "row", "col", "box", "wrap", "inner", "c1")
+_PARAGRAPH_STYLES = (
+    *["<p>{}</p>"] * 6,
+    *("<div><p>{}</p></div>", "<div><div><p>{}</p></div></div>", "{}<br><br>"),
+)
 
 
 def made_up_pages(count: int, seed: int) -> list[tuple[str, str]]:
@@ -26,6 +30,7 @@ class _Layout:
         self._rng, self._blocks = rng, []
         self._named, self._semantic = rng.random() < 0.85, rng.random() < 0.6
         self._longest = rng.choice([3, 12, 40, 120, 120, 400] if self._named else [60, 150])
+        self._style = rng.choice(_PARAGRAPH_STYLES)
         letters = string.ascii_lowercase
         self._words = ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(80)]
         self._words += [f"{word}{rng.choice('.,')}" for word in self._words[: rng.randint(0, 20)]]
@@ -38,7 +43,7 @@ class _Layout:
         for sidebar in self._some(0.3, self._sidebar, self._sidebar):
             middle.insert(self._rng.choice([0, len(middle)]), sidebar)
         top = self._some(0.5, self._notice, self._header, self._menu, self._notice)
-        bottom = self._some(0.2, self._comments, self._notice) + self._some(0.85, self._footer)
+        bottom = self._some(0.2, self._comments, self._notice) + self._some(0.6, self._footer)
         columns = self._maybe_in(0.15, "div", "with-sidebar", "".join(middle))
         body = "".join([*top, columns, *bottom])
         for _ in range(self._rng.choice([0, 0, 1, 1, 3])):
@@ -60,11 +65,18 @@ class _Layout:
         body = self._maybe_in(0.3, "section", "entry-content", "".join(parts))
         extras = self._menu, self._footer, self._comments, self._form
         ending = self._some(0.12 * self._named, *extras)
-        if self._chance(0.12):
-            return title + "".join(parts)
+        if self._named and self._chance(0.25):
+            unmarked = title + "".join(parts)
+            return self._rng.choice([unmarked, self._plain(unmarked)])
         if self._chance(0.1):
             return title + self._region("article", "post", "".join([body, *ending]))
-        return self._region("article", "post", "".join([title, body, *ending]))
+        whole = self._region("article", "post", "".join([title, body, *ending]))
+        # What follows a marked article is no part of it, whatever it is or is not called.
+        return "".join([whole, *self._some(0.15 * self._named, self._unmarked_prose)])
+
+    def _unmarked_prose(self) -> str:
+        count = self._rng.randint(1, 4)
+        return self._plain("".join(self._plain(self._paragraph()) for _ in range(count)))
 
     def _passage(self) -> str:
         kind, count = self._rng.random(), self._rng.randint(1, 4)
@@ -87,7 +99,7 @@ class _Layout:
         if self._chance(0.2):
             start = self._rng.randrange(len(words))
             words[start : start + 3] = [f'<a href="/">{" ".join(words[start : start + 3])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return (self._style if tag == "p" else f"<{tag}>{{}}</{tag}>").format(" ".join(words))
 
     def _menu(self) -> str:
         longest = self._rng.choice([1, 2, 8])

@@ -33,6 +33,9 @@ LAYOUTS = {
     "clutter inside": f"""<article><h1>New harbour</h1><p>{FIRST}<div class="ad-slot">{ASIDE}</div>
         <p>{SECOND}<p hidden>Never shown.</p><form><p>Get our letter</p><button>Go</button></form>
         <div class="comments"><p>{ASIDE}</p></div><footer>Filed under ports</footer></article>""",
+    "wrapped paragraphs": f"""<nav><ul>{MENU}</ul></nav><div><h1>New harbour</h1>
+        <div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div><footer>{ASIDE}</footer>""",
+    "line breaks": f"<ul>{MENU}</ul><div><h1>New harbour</h1>{FIRST}<br><br>{SECOND}</div>",
     "page form": f"<form><nav><ul>{MENU}</ul></nav><div id=content>{STORY}</div></form>",
     "bare": f"""<title>Tab</title><style>p{{}}</style>{STORY}
         <script>w('<p>no</p>')</script><!-- c -->""",
