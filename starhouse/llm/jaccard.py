@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.cells import LINKED, PLACED, CellSearch
 from starhouse.llm.shards import SHARD_BYTES, ShardedCorpus
 from starhouse.operators.components import connected_components
-from starhouse.operators.frames import unused_name
+from starhouse.operators.frames import union_all, unused_name
 from starhouse.operators.joins import lookup
 from starhouse.sources.scratch import materialize
 
@@ -53,16 +53,10 @@ class JaccardJoin:
         placed = self._place(docs)
         members = self._members(placed)
         links = materialize(self._compare(members.withColumn("leading", F.col("tiles"))), "links")
-        copies = _copies(placed)
-        roots = connected_components(_edges(links, placed, copies)).toDF("doc_id", "root")
-        counts = (
-            links.select("digest", "n_links")
-            .union(copies.select("digest", F.col("copies") - 1))
-            .groupBy("digest")
-            .agg(F.sum("n_links").alias("n_links"))
-        )
+        linked = _linked_sets(placed, links)
+        roots = connected_components(_edges(links, placed, linked)).toDF("doc_id", "root")
         rows = placed.select("doc_id", "n_shingles", "digest")
-        counted = lookup(rows.where("digest IS NOT NULL"), counts, "digest", salt_by=["doc_id"])
+        counted = lookup(rows.where("digest IS NOT NULL"), linked.drop("root"), "digest")
         rows = counted.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
         return lookup(rows, roots, "doc_id", keys_like=placed).select(
             "doc_id",
@@ -81,7 +75,7 @@ class JaccardJoin:
         placed = self._place(docs)
         members = self._members(placed)
         links = self._compare(members.withColumn("leading", F.lit(1)))
-        roots = connected_components(_edges(links, placed, _copies(placed)))
+        roots = connected_components(_edges(links, placed, _linked_sets(placed)))
         roots = materialize(roots.toDF("doc_id", "root"), "roots")
         crowded = materialize(members.where("tiles > 1"), "crowded")
         if not crowded.isEmpty():
@@ -163,18 +157,23 @@ class JaccardJoin:
         return tasks.groupBy("cell", "indexed", "probing").applyInArrow(join_tiles, LINKED)
 
 
-def _copies(placed: DataFrame) -> DataFrame:
-    """The sets that several rows have, with the number of ``copies`` and their least id."""
-    return (
-        placed.where("digest IS NOT NULL")
+def _linked_sets(placed: DataFrame, *links: DataFrame) -> DataFrame:
+    """The sets with copies or ``links``: each one's least id, and the ``n_links`` of its rows.
+
+    Written down, it is a plain table, whose join with a set of very many copies Spark can split.
+    """
+    rows = [placed.select("digest", "doc_id", F.lit(1).alias("n_links"))]
+    sets = (
+        union_all(rows + [found.select("digest", "n_links") for found in links])
+        .where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .agg(F.min("doc_id").alias("root"), (F.sum("n_links") - 1).alias("n_links"))
     )
+    return materialize(sets.where("n_links > 0"), "sets")
 
 
-def _edges(links: DataFrame, placed: DataFrame, copies: DataFrame) -> DataFrame:
+def _edges(links: DataFrame, placed: DataFrame, linked: DataFrame) -> DataFrame:
     """The stars among different sets, and one from the first row of each set to its copies."""
     rows = placed.select("doc_id", "digest").where("digest IS NOT NULL")
-    to_first = lookup(rows, copies, "digest", "inner")
+    to_first = lookup(rows, linked, "digest", "inner")
     return links.select("doc_id", "root").union(to_first.select("doc_id", "root"))
