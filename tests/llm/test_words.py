@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from starhouse.llm import ragged
 from starhouse.llm.chunks import PADDING, cut_chunks
@@ -49,7 +50,7 @@ def test_chunks_cover_every_byte_and_overlap(sizes):
 
 
 @pytest.mark.parametrize("fan_out", [3, 100])
-def test_a_tally_gives_each_shard_the_totals_of_its_repeated_keys(spark, fan_out):
+def test_each_shard_gets_the_totals_of_its_repeated_keys_though_tasks_die(spark, fan_out):
     rng = Random(1)
     numbers = {doc_id: [7, *rng.sample(range(-300, 300), 9)] for doc_id in range(-20, 40)}
     rows = [(doc_id, " ".join(map(str, own))) for doc_id, own in numbers.items()]
@@ -58,6 +59,8 @@ def test_a_tally_gives_each_shard_the_totals_of_its_repeated_keys(spark, fan_out
         return split_words(shard.texts).strings().cast(pa.int64()).to_numpy()
 
     def describe(shard):
+        if shard.number % 3 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
         keys = keys_of(shard)
         return Occurrences(keys, keys % shard.total, np.repeat(shard.doc_ids.to_numpy(), 10))
 
