@@ -4,15 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.sources.parquet import read_parquet, write_parquet
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that outlives any of them."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope.get() or _shared_root(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -28,6 +32,20 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(made, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Put the scratch folders that this thread makes in the ``with`` block into a temporary one.
+
+    A frame that reads them must be written elsewhere before the block ends.
+    """
+    with temporary_folder(spark, purpose) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only within the ``with`` block."""

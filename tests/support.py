@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -76,3 +77,8 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The names in the session's shared working folder."""
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
