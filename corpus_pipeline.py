@@ -14,7 +14,7 @@ from starhouse.llm.pii.detection import label_by_patterns, mask_personal_data, t
 from starhouse.llm.quality import score_quality, train_quality
 from starhouse.llm.tables import read_corpus
 from starhouse.sources.parquet import read_parquet, write_parquet
-from starhouse.sources.scratch import materialize, temporary_folder
+from starhouse.sources.scratch import new_folder, scratch_scope, temporary_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -81,14 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents table, each reading the Parquet of the one before.
 
     The tables lie in the shared folder that ``spark.checkpoint.dir`` names, so a lost executor
-    costs only part of one stage. Those between the stages are removed at the end. Columns other
-    than those of the documents table are dropped, and no documents give no rows.
+    costs only part of one stage. A stage's working tables, which may hold unmasked text, go when
+    it ends, and the tables between stages when the last one does. Columns other than those of the
+    documents table are dropped, and no documents give no rows.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    *earlier, (last_name, last) = STAGES
     with temporary_folder(spark, "pipeline") as folder:
-        for name, stage in earlier:
-            kept = stage(spark, docs, sf_dir)
-            write_parquet(kept, f"{folder}/{name}")
-            docs = read_parquet(spark, [f"{folder}/{name}"], kept.schema)
-        return materialize(last(spark, docs, sf_dir), last_name)
+        outputs = [*(f"{folder}/{name}" for name, _ in STAGES[:-1]), new_folder(spark, "tokens")]
+        for (name, stage), output in zip(STAGES, outputs, strict=True):
+            with scratch_scope(spark, name):
+                kept = stage(spark, docs, sf_dir)
+                write_parquet(kept, output)
+            docs = read_parquet(spark, [output], kept.schema)
+    return docs
