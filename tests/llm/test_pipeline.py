@@ -10,7 +10,7 @@ from starhouse.llm.tables import CORPUS_SCHEMAS, read_corpus
 from starhouse.sources.scratch import materialize
 from starhouse.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
-from tests.support import frame
+from tests.support import frame, scratch_folders
 
 GOOD, JUNK = range(150), range(150, 200)
 COPY, NEAR_COPY, PRIVATE, LONG = range(200, 204)
@@ -78,5 +78,13 @@ def test_every_row_of_the_mix_is_tokenized(tables):
     assert all(len(row.tokens) == 4 * row.n_tokens for row in coded)
 
 
+def test_a_run_leaves_nothing_behind_but_its_tokens(spark, tmp_path):
+    rows = [(1, "one text", "xx", "a"), (2, "One text", "xx", "a"), (3, "another", "xx", "a")]
+    folder, before = write_folder(spark, tmp_path, rows, []), scratch_folders(spark)
+    tokens = corpus_pipeline.run(spark, folder)
+    assert [name.partition("-")[0] for name in scratch_folders(spark) - before] == ["tokens"]
+    assert sorted(row.doc_id for row in tokens.collect()) == [1, 3]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
