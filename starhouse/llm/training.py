@@ -1,13 +1,16 @@
 """What the small numpy models share: bounded training samples, and an optimiser."""
 
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.batches import text_or_empty
+from starhouse.operators.frames import named
+from starhouse.sources.scratch import materialize
 
 
 def fold_of(folds: int) -> Column:
@@ -16,19 +19,27 @@ def fold_of(folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -> list[tuple]:
-    """At most ``max_rows`` rows with ``max_bytes`` in the column ``text``, in order of a hash."""
-    order, size = F.xxhash64(*rows.columns), F.octet_length(text)
-    so_far = F.sum(size).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    first = rows.where(size <= max_bytes).orderBy(order).limit(max_rows)
-    within = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return [tuple(row) for row in within.select(rows.columns).collect()]
+    """At most ``max_rows`` rows with ``max_bytes`` in the column ``text``, in order of a hash.
+
+    The cut is found from hashes and sizes alone, so however long the texts are, no task gathers
+    more of them than the bound. A text that is null or exceeds the bound by itself is passed over.
+    """
+    measures = named(order=F.xxhash64(*rows.columns), size=F.octet_length(text), row=F.struct("*"))
+    fitting = rows.select(measures).where(F.col("size") <= max_bytes)
+    first = fitting.select("order", "size").orderBy("order").take(max_rows)
+    totals = accumulate(size for _, size in first)
+    chosen = [order for (order, _), total in zip(first, totals) if total <= max_bytes]
+    if not chosen:
+        return []
+    within = fitting.where(F.col("order") <= chosen[-1]).select("order", "row")
+    found = dict(within.dropDuplicates(["order"]).collect())
+    return [tuple(found[order]) for order in chosen]
 
 
 def texts_of(docs: DataFrame, doc_ids: Iterable[int]) -> DataFrame:
-    """One ``text`` for each of a bounded list of ids. The list reaches the scan as a filter."""
-    listed = ", ".join(f"{doc_id:d}L" for doc_id in doc_ids) or "NULL"
-    chosen = docs.where(f"doc_id IN ({listed})")
-    return chosen.groupBy("doc_id").agg(F.min(text_or_empty()).alias("text"))
+    """A written table with one ``text`` for each of a bounded list of ids, from a single scan."""
+    chosen = docs.where(_is_listed(doc_ids))
+    return materialize(chosen.groupBy("doc_id").agg(F.min(text_or_empty()).alias("text")), "sample")
 
 
 def labelled_sample(
@@ -51,9 +62,9 @@ def labelled_sample(
         for label in (0, 1)
     ]
     doc_ids = chosen[0].union(chosen[1]).collect()
-    texts, truth = [], []
+    sample, texts, truth = texts_of(docs, (row.doc_id for row in doc_ids)), [], []
     for label in (0, 1):
-        own = texts_of(docs, (row.doc_id for row in doc_ids if row.label == label))
+        own = sample.where(_is_listed(row.doc_id for row in doc_ids if row.label == label))
         texts += [text for _, text in bounded_sample(own, "text", max_rows // 2, max_bytes // 2)]
         truth += [label] * (len(texts) - len(truth))
     return pa.array(texts, pa.string()), np.array(truth, np.int32)
@@ -97,3 +108,9 @@ class Adam:
             mean[at] += 0.1 * (gradient - mean[at])
             square[at] += 0.01 * (gradient**2 - square[at])
             self._weights[name][at] -= rate * mean[at] / (np.sqrt(square[at]) + 1e-6)
+
+
+def _is_listed(doc_ids: Iterable[int]) -> Column:
+    """As one SQL text, since ``isin`` makes a call to the JVM for every value."""
+    listed = ", ".join(f"{doc_id:d}L" for doc_id in doc_ids) or "NULL"
+    return F.expr(f"doc_id IN ({listed})")

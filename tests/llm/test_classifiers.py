@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starhouse.llm import quality, toxicity
-from starhouse.llm.training import labelled_sample
+from starhouse.llm.training import bounded_sample, labelled_sample
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.llm.gradients import assert_gradients
 from tests.support import frame
@@ -90,6 +90,13 @@ def test_the_training_sample_keeps_its_bounds_and_ignores_the_layout(spark):
     assert np.bincount(labelled_sample(docs, labels, 40, 100)[1]).tolist() == [5, 4]
 
 
+def test_a_sample_counts_repeated_rows_and_passes_over_texts_that_cannot_fit(spark):
+    rows = frame(spark, "text STRING, size INT", [("abcd", 1)] * 500 + [(None, 2), ("x" * 99, 3)])
+    assert bounded_sample(rows, "text", 100, 30) == [("abcd", 1)] * 7
+    assert bounded_sample(rows, "text", 2, 30) == [("abcd", 1)] * 2
+    assert bounded_sample(rows, "text", 100, 3) == []
+
+
 def test_each_language_gets_the_threshold_that_separates_its_documents(spark):
     scores = {"en": (0.1, 0.9), "de": (0.055, 0.305), None: (0.705, 0.95)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in [0, 1] * 20]
