@@ -81,10 +81,11 @@ class JaccardJoin:
         if not crowded.isEmpty():
             links = self._compare(self._outliers_first(crowded, roots))
             roots = connected_components(roots.union(links.select("doc_id", "root")))
-        later = unused_name("later", docs)
-        dropped = roots.select(F.col(roots.columns[0]).alias(later))
-        kept = docs.join(dropped, F.col("doc_id") == F.col(later), "left_anti")
-        return kept.dropDuplicates(["doc_id", "text"])
+            roots = materialize(roots.toDF("doc_id", "root"), "roots")
+        kept = _without_ids(docs, roots)
+        # Folding repeated rows shuffles every text, so the ids are asked first if there can be any.
+        repeated = placed.groupBy("doc_id").count().where("count > 1")
+        return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
     def _place(self, docs: DataFrame) -> DataFrame:
         corpus, search = ShardedCorpus(docs, self.shard_bytes), self._search()
@@ -177,3 +178,10 @@ def _edges(links: DataFrame, placed: DataFrame, linked: DataFrame) -> DataFrame:
     rows = placed.select("doc_id", "digest").where("digest IS NOT NULL")
     to_first = lookup(rows, linked, "digest", "inner")
     return links.select("doc_id", "root").union(to_first.select("doc_id", "root"))
+
+
+def _without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``docs`` whose id ``dropped`` lacks. The rows of a hot id, or of none, are dealt out."""
+    key, doc_id = unused_name("id", docs), F.col("doc_id").cast("long")
+    ids = dropped.select(doc_id.alias(key))
+    return lookup(docs.withColumn(key, doc_id), ids, key, "left_anti", salt_by=["text"]).drop(key)

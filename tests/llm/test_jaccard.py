@@ -9,7 +9,9 @@ import pytest
 
 from starhouse.llm.count_tree import CountTree
 from starhouse.llm.jaccard import JaccardJoin
+from starhouse.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, some_words, with_clashes, words_of
+from tests.support import NO_BROADCAST, physical_plan, session_conf
 
 
 def brute_force(rows, width, percent):
@@ -67,6 +69,21 @@ def test_one_document_of_each_group_stays_even_in_crowded_cells(spark, rows):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
 
 
+def test_few_drops_among_unique_ids_leave_the_kept_texts_unshuffled(spark):
+    docs = materialize(documents(spark, [(1, "a b"), (2, "A b"), (3, None), (None, "a b")]), "docs")
+    kept = JaccardJoin().keep_first(docs)
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, None])
+
+
+def test_a_crowd_of_rows_without_an_id_is_dealt_out_and_kept(spark):
+    docs = spark.range(40_000).selectExpr("if(id < 2, id, NULL) AS doc_id", "hex(id div 2) AS text")
+    with session_conf(spark, NO_BROADCAST):
+        kept = JaccardJoin().keep_first(docs)
+        assert "_salt" in physical_plan(kept)
+        assert dict(kept.groupBy("doc_id").count().collect()) == {0: 1, None: 19_999}
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:14], words[:12], words[20:34], words[20:31]]
