@@ -48,11 +48,10 @@ def ingest_orders(
     holds a line break, turn ``quoted_line_breaks`` off so that Spark can split large files.
 
     Spark reads a file once, as it first sees it, so files must be moved into the folder whole. The
-    stream refuses to start while an order file is still empty, since its rows would be lost.
+    stream neither starts nor stores a batch while an order file is still empty, since its rows
+    would be lost. Started again once the file is filled, it repeats that batch and takes them.
     """
-    for file in list_delivery(spark, source_dir):
-        if fnmatchcase(file.name, pattern) and not file.is_folder and not file.size:
-            raise SourceFileError(f"{file.name} is still empty; move files in once they are whole")
+    _refuse_empty_files(spark, source_dir, pattern)
     file_system = FileSystem(spark, source_dir)
     folder = file_system.qualified(source_dir)
     path_in_folder = F.substr("_metadata.file_path", F.lit(len(file_system.uri(folder)) + 2))
@@ -71,6 +70,7 @@ def ingest_orders(
     )
 
     def stage(batch: DataFrame, store: Store) -> None:
+        _refuse_empty_files(spark, source_dir, pattern)
         tags = {"batch_id": F.lit(store.notes[BATCH_ID]), "place": F.monotonically_increasing_id()}
         store.append(STREAMED_ORDERS, batch.withColumns(tags))
 
@@ -88,5 +88,11 @@ def as_raw_orders(streamed: DataFrame) -> DataFrame:
     return number_rows(_sortable(streamed), "row_no", arrival).select(RAW_ORDERS.names)
 
 
+def _refuse_empty_files(spark: SparkSession, source_dir: str, pattern: str) -> None:
+    for file in list_delivery(spark, source_dir):
+        if fnmatchcase(file.name, pattern) and not file.is_folder and not file.size:
+            raise SourceFileError(f"{file.name} is still empty; move files in once they are whole")
+
+
 def _sortable(streamed: DataFrame) -> DataFrame:
     return streamed.withColumn("piece_name_length", F.length("piece"))

@@ -105,6 +105,23 @@ def test_the_stream_does_not_start_on_a_file_that_is_still_empty(spark, tmp_path
         ingest.ingest_orders(spark, str(tmp_path), output)
 
 
+def test_a_file_that_a_running_stream_sees_empty_is_staged_once_filled(spark, tmp_path, output):
+    watched = tmp_path / "in"
+    watched.mkdir()
+    running = ingest.ingest_orders(spark, str(watched), output, every="1 second")
+    (watched / "orders_1.csv").touch()
+    try:
+        with pytest.raises(StreamingQueryException, match="orders_1.csv is still empty"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+
+    (watched / "orders_1.csv").write_text(f"{HEADER}\nA\nB\n")
+    ingest.ingest_orders(spark, str(watched), output).awaitTermination()
+    staged = Store(spark, output, ingest.INGEST_TABLES).read(ingest.STREAMED_ORDERS)
+    assert values(ingest.as_raw_orders(staged), "order_id") == ["A", "B"]
+
+
 def test_a_running_stream_splits_large_files_and_keeps_their_order(spark, tmp_path, output):
     watched = tmp_path / "in"
     watched.mkdir()
