@@ -64,9 +64,10 @@ def running_totals(
         F.expr(f"_before_zone[{at}] + _before_block[{at}] + _within[{at}]").alias(name)
         for at, name in enumerate(weights)
     )
+    # Spark overestimates the few offsets, and would rather broadcast the rows to them.
     return (
         blocked.withColumn("_within", within)
-        .join(offsets.join(zones, zone), block)
+        .join(offsets.join(zones, zone).hint("shuffle_hash"), block)
         .select(*rows.columns, *totals)
     )
 
