@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.cleaning import entities
 from starhouse.config import Synonyms
+from starhouse.functions.text import tidy
 from starhouse.operators.frames import is_small, tidy_columns
 from starhouse.operators.rules import Rule, accepted
 from starhouse.session import run_together
@@ -77,5 +78,6 @@ class LabelledSources:
         raw = self.raw.orders
         if is_small(raw):
             # Spark scans a few megabytes in one task, but parsing them is work for several.
-            raw = raw.repartition("row_no")
+            # Dealt out by id, they need no second shuffle to find repeated orders.
+            raw = raw.repartition(tidy("order_id"))
         return entities.label_orders(raw, customers, products, self.synonyms.statuses, uniqueness)
