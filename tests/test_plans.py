@@ -1,4 +1,4 @@
-"""How often the costly steps scan and shuffle when nothing is small enough to broadcast."""
+"""How often the costly steps scan and shuffle, above all when nothing can be broadcast."""
 
 import re
 
@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.cleaning.entities import label_orders
-from starhouse.cleaning.queries import clean_products
+from starhouse.cleaning.queries import clean_products, label_sources
 from starhouse.operators.merge import upsert
-from starhouse.quality.queries import gate_violations, recheck_orders_on_new_dimensions
+from starhouse.operators.numbering import number_rows
+from starhouse.quality.queries import gate_suite, gate_violations, recheck_orders_on_new_dimensions
 from starhouse.reports.sales import order_details
 from starhouse.sources.scratch import materialize
 from starhouse.sources.tables import read_table, read_tables, table_path
@@ -37,6 +38,22 @@ def test_judging_by_old_and_new_dimensions_moves_the_orders_no_more_than_once(sp
     assert scans == 1 and shuffles <= 3 + 6
 
 
+def test_a_small_order_table_is_spread_and_deduplicated_by_one_shuffle(spark, data_folder):
+    orders = label_sources(spark, data_folder("sf0.001")).orders
+    assert scans_and_shuffles(orders, "raw_orders") == (1, 1)
+
+
+def test_orphans_are_counted_by_one_aggregate_per_dimension(spark, folder):
+    plan = physical_plan(gate_suite(spark, folder))
+    assert "LeftAnti" not in plan and plan.count("Exchange hashpartitioning(id#") == 2
+
+
+def test_numbered_rows_stay_in_their_partitions_to_meet_their_offsets(spark, data_folder):
+    events = read_table(spark, data_folder("sf0.001"), "raw_web_events")
+    last_join = re.search(r"\w+Join .*", physical_plan(number_rows(events, "id")))[0]
+    assert last_join.startswith("ShuffledHashJoin") and "BuildRight" in last_join
+
+
 def test_an_upsert_is_one_join(spark, folder):
     stored = read_table(spark, folder, "fact_orders")
     merged = upsert(stored, materialize(stored, "offered"), ["order_id"]).drop("origin")
