@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small delivery still uses every core; partitions of a large one are far above this size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Beyond this many paths a read first runs a task for each, which waits behind other jobs.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The JVM only interprets methods above this size; Spark then does better without fusing.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Clean and rejected rows leave one task for two folders; two open files spare a sort.
