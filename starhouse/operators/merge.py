@@ -9,6 +9,8 @@ from starhouse.operators.frames import is_small
 from starhouse.operators.joins import lookup
 from starhouse.operators.key_filter import KeyFilter
 
+_SLICES = 256
+
 
 def upsert(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert every offered row whole, removing the stored rows that it conflicts with.
@@ -30,9 +32,16 @@ def real_changes(stored: DataFrame, offered: DataFrame, key: str, part: Column)
 
     A row changes nothing if its key is stored exactly once, with the same values. ``parts`` lists
     the value of ``part`` for the row itself and for the stored rows that it replaces. Only a digest
-    of each stored row is shuffled, and the copies of a key are folded before that.
+    of each stored row is shuffled, and the copies of a key are folded before that. Large tables are
+    compared by the sums of their digests, slice by slice, then key by key where those differ, so
+    that unchanged rows are not shuffled either.
     """
-    digest = F.xxhash64(*offered.columns, *map(F.isnull, offered.columns))
+    digest = _digest(offered.columns)
+    if not is_small(offered) and stored.select(offered.columns).dtypes == offered.dtypes:
+        unsettled = _in_differing_slice(stored, offered, key)
+        sides = stored.where(unsettled), offered.where(unsettled)
+        differing = KeyFilter(_differing_keys(*sides, key))
+        stored, offered = (differing.split(side, key)[0] for side in sides)
     versions = stored.groupBy(key).agg(
         F.when(F.count("*") == 1, F.min(digest)).alias("_digest"),
         F.collect_set(part).alias("_parts"),
@@ -121,6 +130,16 @@ def _differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return keys.where("key IS NULL OR NOT paired").select("key")
 
 
+def _in_differing_slice(stored: DataFrame, offered: DataFrame, key: str) -> Column:
+    """Whether a row's key is null, or hashes to a slice that is not the same in both tables."""
+    slice_no = F.pmod(F.hash(key), F.lit(_SLICES))
+    digest = _digest(offered.columns).cast("decimal(20,0)")
+    signed = offered.select(slice_no, digest).union(stored.select(slice_no, -digest))
+    balances = signed.toDF("slice", "digest").groupBy("slice").agg(F.sum("digest").alias("rest"))
+    differing = [row.slice for row in balances.where("rest != 0").collect()]
+    return F.lit(True) if len(differing) == _SLICES else F.isnull(key) | slice_no.isin(differing)
+
+
 def _without_keys(stored: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
     kept = stored
     for keys in key_tables:

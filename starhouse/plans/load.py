@@ -12,7 +12,7 @@ from starhouse.operators.merge import real_changes, upsert
 from starhouse.operators.numbering import number_rows
 from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, ORDERS, Entity
 from starhouse.session import run_together
-from starhouse.sources.scratch import temporary_table
+from starhouse.sources.scratch import materialize, scratch_scope
 from starhouse.sources.store import Store
 from starhouse.sources.tables import ShopTables
 
@@ -134,8 +134,9 @@ def _merge_by_month(offered: DataFrame, stored: DataFrame, warehouse: Store) ->
         months = {part.key for part in warehouse.parts(table)}
         warehouse.replace_keys(table, months, upsert(stored, offered, ORDERS.unique), order_month())
         return
-    differing = real_changes(stored, offered, ORDERS.record_key, order_month())
-    with temporary_table(differing, "changed-orders") as changed:
+    with scratch_scope(warehouse.spark, "changed-orders"):
+        differing = real_changes(stored, offered, ORDERS.record_key, order_month())
+        changed = materialize(differing, "rows")
         if months := distinct_values(changed, F.explode("parts")):
             affected = warehouse.read_keys(table, months).select(stored.columns)
             merged = upsert(affected, changed, ORDERS.unique)

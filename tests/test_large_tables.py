@@ -131,6 +131,14 @@ def test_only_differing_rows_are_shuffled_to_label_changes(fact):
     assert bag(labelled.select("change")) == {("same",): ROWS - 3, ("added",): 2, ("changed",): 1}
 
 
+def test_orders_that_are_offered_again_are_not_shuffled(fact):
+    stored = fact.replace({"O1": None}).union(fact.where("order_id = 'O3'"))
+    offered = fact.replace({"O1": None, "O2": "new", "C2": "C3"})
+    changed = real_changes(stored, offered, "order_id", order_month())
+    assert 0 < shuffled_rows(changed, "amount") < ROWS / 10
+    assert values(changed, "order_id", "order_id") == [None, "O3", "O7", "new"]
+
+
 def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fact, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
