@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.frames import cast_to, distinct_values, union_all
+from starhouse.operators.frames import cast_to, distinct_values, is_small, union_all
+from starhouse.operators.key_filter import KeyFilter
 from starhouse.operators.merge import real_changes, upsert
 from starhouse.operators.numbering import number_rows
 from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, ORDERS, Entity
@@ -129,18 +130,29 @@ def _merge_by_month(offered: DataFrame, stored: DataFrame, warehouse: Store) ->
 
     A fact that was taken over in one piece is divided into months by its first load.
     """
-    table = ORDERS.warehouse_table
+    table, small = ORDERS.warehouse_table, is_small(stored) and is_small(offered)
     if not (warehouse.parts(table) and warehouse.is_divided(table)):
         months = {part.key for part in warehouse.parts(table)}
-        warehouse.replace_keys(table, months, upsert(stored, offered, ORDERS.unique), order_month())
+        merged = upsert(stored, offered, ORDERS.unique)
+        warehouse.replace_keys(table, months, merged, order_month(), gather=small)
         return
     with scratch_scope(warehouse.spark, "changed-orders"):
         differing = real_changes(stored, offered, ORDERS.record_key, order_month())
         changed = materialize(differing, "rows")
         if months := distinct_values(changed, F.explode("parts")):
             affected = warehouse.read_keys(table, months).select(stored.columns)
-            merged = upsert(affected, changed, ORDERS.unique)
-            warehouse.replace_keys(table, months, merged, order_month())
+            merged = _upsert_orders(affected, changed)
+            warehouse.replace_keys(table, months, merged, order_month(), gather=small)
+
+
+def _upsert_orders(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """An upsert in which the stored orders that surely stay take no part in the join."""
+    key = ORDERS.record_key
+    if is_small(stored) or is_small(changed.select(key)):
+        return upsert(stored, changed, ORDERS.unique)
+    contested, kept = KeyFilter(changed.select(key)).split(stored, key)
+    merged = upsert(contested, changed, ORDERS.unique)
+    return merged.unionByName(kept.withColumn("origin", F.lit("kept")))
 
 
 def _with_new_ids(snapshot: DataFrame, stored: DataFrame) -> DataFrame:

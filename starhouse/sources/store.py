@@ -89,14 +89,19 @@ class Store:
         """The rows of the parts with these keys, and of any part that is not divided by key yet."""
         return self.read(table, self._holding(table, keys))
 
-    def replace_keys(self, table: str, keys: Collection[str], rows: DataFrame, key: Column) -> None:
+    def replace_keys(
+        self, table: str, keys: Collection[str], rows: DataFrame, key: Column, gather: bool = True
+    ) -> None:
         """Write ``rows`` in place of those of :meth:`read_keys`, as one part per value of ``key``.
 
-        Those values must be fit for a folder name.
+        Those values must be fit for a folder name. With ``gather`` off, nothing is shuffled and
+        each task writes a file for every key it holds, which suits many rows with few keys.
         """
         folder = self._new_folder(table)
         keyed = cast_to(rows, self.schemas[table]).withColumn("split", key)
-        write_parquet(keyed.hint("rebalance", "split"), f"{self.path}/{folder}", "split")
+        if gather:
+            keyed = keyed.hint("rebalance", "split")
+        write_parquet(keyed, f"{self.path}/{folder}", "split")
         names = sorted(entry.name for entry in self._files.entries(f"{self.path}/{folder}"))
         written = [Part(f"{folder}/{name}", key=name.removeprefix("split=")) for name in names]
         replaced = set(self._holding(table, keys))

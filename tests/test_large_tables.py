@@ -139,6 +139,17 @@ def test_orders_that_are_offered_again_are_not_shuffled(fact):
     assert values(changed, "order_id", "order_id") == [None, "O3", "O7", "new"]
 
 
+def test_a_first_load_divides_the_fact_without_a_shuffle(large, fact, tmp_path):
+    cleaned = open_cleaned(large, str(tmp_path / "cleaned"))
+    cleaned.replace("clean_orders", fact.selectExpr("*", "1 AS row_no", "'f' AS source_file"))
+    warehouse = open_warehouse(large, str(tmp_path / "warehouse"))
+    with writes_to("fact_orders") as written:
+        load(cleaned, warehouse, [ORDERS])
+    assert [shuffled_rows(rows, "amount") for rows in written] == [0]
+    assert [part.key for part in warehouse.parts("fact_orders")] == ["2025-01", "2025-02"]
+    assert bag(warehouse.read("fact_orders")) == bag(fact)
+
+
 def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fact, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
