@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.frames import is_small
+from starhouse.sources.scratch import materialize
+
+MAX_BITMAP_WORDS = 1 << 21
+
 _BLOCK_BITS = 16
 _ZONE_BITS = 24
 _SLICES_PER_GROUP = 256
@@ -20,6 +25,23 @@ def number_rows(
     return running_totals(rows, {name: F.lit(1)}, order, by)
 
 
+def number_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """As :func:`number_rows` by a unique ``row_no``, but without shuffling the rows if it can.
+
+    A bitmap of the row numbers in use is broadcast, with the rows up to each of its 64-bit words.
+    If that would take more than ``MAX_BITMAP_WORDS``, the rows are shuffled after all.
+    """
+    word = F.shiftright("row_no", 6)
+    if is_small(rows) or rows.agg(F.approx_count_distinct(word)).first()[0] > MAX_BITMAP_WORDS:
+        return number_rows(rows, name)
+    used = F.expr("bit_or(shiftleft(1L, int(row_no & 63))) AS _used")
+    words = materialize(rows.groupBy(word.alias("_word")).agg(used), "row-numbers")
+    totals = running_totals(words, {"_through": F.bit_count("_used")}, ["_word"])
+    place = F.expr("_through - bit_count(_used & shiftleft(-2L, int(row_no & 63)))")
+    placed = rows.join(F.broadcast(totals), word == F.col("_word"))
+    return placed.select(*rows.columns, place.alias(name))
+
+
 def running_totals(
     rows: DataFrame,
     weights: Mapping[str, Column],

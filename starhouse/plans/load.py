@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starhouse.operators.frames import cast_to, distinct_values, is_small, union_all
 from starhouse.operators.key_filter import KeyFilter
 from starhouse.operators.merge import real_changes, upsert
-from starhouse.operators.numbering import number_rows
+from starhouse.operators.numbering import number_in_place
 from starhouse.schemas import DIMENSIONS, ENTITIES, FACTS, ORDERS, Entity
 from starhouse.session import run_together
 from starhouse.sources.scratch import materialize, scratch_scope
@@ -122,7 +122,8 @@ def _merge(entity: Entity, offered: DataFrame, warehouse: Store) -> None:
     elif entity.unique:
         warehouse.replace(table, upsert(stored, cast_to(offered, schema), entity.unique))
     else:
-        warehouse.replace(table, _with_new_ids(offered, stored))
+        with scratch_scope(warehouse.spark, "event-ids"):
+            warehouse.replace(table, _with_new_ids(offered, stored))
 
 
 def _merge_by_month(offered: DataFrame, stored: DataFrame, warehouse: Store) -> None:
@@ -158,4 +159,4 @@ def _upsert_orders(stored: DataFrame, changed: DataFrame) -> DataFrame:
 def _with_new_ids(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     """Events have no natural key, so a snapshot replaces them all, under ids never used before."""
     last_id = stored.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
-    return number_rows(snapshot, "id").withColumn("id", F.col("id") + last_id)
+    return number_in_place(snapshot, "id").withColumn("id", F.col("id") + last_id)

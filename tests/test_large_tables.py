@@ -150,6 +150,17 @@ def test_a_first_load_divides_the_fact_without_a_shuffle(large, fact, tmp_path):
     assert bag(warehouse.read("fact_orders")) == bag(fact)
 
 
+def test_rows_are_numbered_where_they_lie(large):
+    positions = [-(2**63), *range(-130, 130), *range(200, 900, 7), 2**33 + 63, 2**63 - 1]
+    rows = frame(large, "row_no long, page string", [(at, "/") for at in reversed(positions)])
+    expected = list(range(1, len(positions) + 1))
+    numbered = numbering.number_in_place(rows, "id")
+    assert (shuffled_rows(numbered, "page"), values(numbered, "id")) == (0, expected)
+    with patch.object(numbering, "MAX_BITMAP_WORDS", 2):
+        numbered = numbering.number_in_place(rows, "id")
+    assert "Broadcast" not in physical_plan(numbered) and values(numbered, "id") == expected
+
+
 def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fact, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
