@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from starhouse.config import GateLimits
-from starhouse.operators.frames import named, union_all
+from starhouse.operators.frames import is_small, named, union_all
 from starhouse.plans.load import WAREHOUSE_TABLES, order_month, read_star_schema
 from starhouse.quality.gates import QualityGateError, enforce_gates
-from starhouse.quality.violations import OFFENDS, ROW_CHECKS, RowCheck, mark_offenders
+from starhouse.quality.violations import OFFENDS, ROW_CHECKS, RowCheck, mark_offenders, suspect_keys
 from starhouse.schemas import BIGINT, ENTITIES, MONEY_TOTAL, ORDERS, TEXT, columns, with_rejection
+from starhouse.sources.scratch import scratch_scope
 from starhouse.sources.store import Store
 
 REMOVED_TABLES = {
@@ -71,7 +72,8 @@ def repair(
             statuses = ",".join(map(str, error.values)) if error.values else None
             halt = error.position, error.gate, error.observed, statuses, str(error)
             if error.measure in ROW_CHECKS:
-                moved = _move_offenders(warehouse, ROW_CHECKS[error.measure], limits)
+                with scratch_scope(warehouse.spark, "repair"):
+                    moved = _move_offenders(warehouse, ROW_CHECKS[error.measure], limits)
         fact = warehouse.read(ORDERS.warehouse_table)
         totals = fact.agg(F.count("*"), F.zeroifnull(F.sum("amount"))).first()
         steps.append(RepairStep(number, moved, *totals, *halt))
@@ -82,15 +84,25 @@ def repair(
 def _move_offenders(warehouse: Store, check: RowCheck, limits: GateLimits) -> int:
     """Of the order fact, only the months that lose a row are written again."""
     table, star = check.entity.warehouse_table, read_star_schema(warehouse)
-    marked = mark_offenders(warehouse.read(table), check, star, limits)
+    suspects = suspect_keys(check, star)
+
+    def mark(rows: DataFrame) -> DataFrame:
+        if not suspects:
+            return mark_offenders(rows, check, star, limits)
+        unsure, sound = suspects.split(rows, check.column)
+        judged = mark_offenders(unsure, check, star, limits)
+        return judged.unionByName(sound.withColumn(OFFENDS, F.lit(False)))
+
+    marked = mark(warehouse.read(table))
     stamp = named(reason=F.lit(check.gate), rejected_at=F.current_timestamp())
     offenders = marked.where(OFFENDS).select("*", *stamp)
     if check.entity is ORDERS:
         listed = F.array_join(F.collect_set(order_month()), " ")
         moved = warehouse.append(f"rej_{table}", offenders, months=listed)
         months = set(moved["months"].split())
-        affected = mark_offenders(warehouse.read_keys(table, months), check, star, limits)
-        warehouse.replace_keys(table, months, affected.where(~F.col(OFFENDS)), order_month())
+        affected = warehouse.read_keys(table, months)
+        staying = mark(affected).where(~F.col(OFFENDS))
+        warehouse.replace_keys(table, months, staying, order_month(), gather=is_small(affected))
     else:
         moved = warehouse.append(f"rej_{table}", offenders)
         warehouse.replace(table, marked.where(~F.col(OFFENDS)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starhouse.cleaning.labelled import LabelledSources
 from starhouse.config import GateLimits
-from starhouse.operators.frames import named, union_all
+from starhouse.operators.frames import is_small, named, union_all
 from starhouse.operators.joins import lookup
+from starhouse.operators.key_filter import KeyFilter, repeated_keys, unlisted_keys
 from starhouse.operators.rules import accepted
 from starhouse.quality import gates
 from starhouse.schemas import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, TEXT, WEB_EVENTS, Entity
@@ -80,6 +81,19 @@ def mark_offenders(
     return joined.select(*rows.columns, offends.alias(OFFENDS))
 
 
+def suspect_keys(check: RowCheck, warehouse: ShopTables) -> KeyFilter | None:
+    """A filter of the offending values, if marking the offenders would shuffle a large table."""
+    rows = getattr(warehouse, check.entity.name)
+    if is_small(rows):
+        return None
+    if check.dimension:
+        listed = getattr(warehouse, check.dimension.name).select(check.dimension.record_key)
+        return unlisted_keys(rows.select(check.column), listed)
+    if check.gate == gates.NO_DUPLICATE_IDS:
+        return repeated_keys(rows, F.col(check.column))
+    return None
+
+
 def list_load_obstacles(labelled: LabelledSources) -> DataFrame:
     """The checks that come before a load, each with its ``observed`` count and if it ``passed``.
 

@@ -161,6 +161,18 @@ def test_rows_are_numbered_where_they_lie(large):
     assert "Broadcast" not in physical_plan(numbered) and values(numbered, "id") == expected
 
 
+def test_a_repair_shuffles_only_suspect_rows(large, fact, tmp_path):
+    warehouse = open_for_repair(large, str(tmp_path / "warehouse"))
+    customer = ("C1", "Ann", "ann@s.test", "India", None)
+    warehouse.replace("dim_customers", frame(large, DIM_CUSTOMERS, [customer]))
+    warehouse.replace("dim_products", frame(large, DIM_PRODUCTS, [("P1", "Kite", "Toys", 1)]))
+    warehouse.replace("fact_orders", fact.replace({"O2": "O1"}))
+    with writes_to("fact_orders") as written, patch("starhouse.plans.repair.scratch_scope"):
+        steps = repair(warehouse, frame(large, "reason STRING", []), GateLimits(1, 1, 1))
+    assert [step[1:3] for step in steps] == [(1, ROWS - 1), (2, ROWS - 3), (0, ROWS - 3)]
+    assert 0 < sum(shuffled_rows(rows, "amount") for rows in written) < ROWS / 10
+
+
 def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fact, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
