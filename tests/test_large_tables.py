@@ -173,6 +173,15 @@ def test_a_repair_shuffles_only_suspect_rows(large, fact, tmp_path):
     assert 0 < sum(shuffled_rows(rows, "amount") for rows in written) < ROWS / 10
 
 
+def test_gzipped_pieces_read_like_plain_ones(spark, tmp_path):
+    (tmp_path / "products.csv").mkdir()
+    for number in (9, 10):
+        text = f"price,product_id\r\n{number},P{number}\r\n".encode()
+        Path(tmp_path, "products.csv", f"part-{number}.csv.gz").write_bytes(gzip.compress(text))
+    rows = read_csv(spark, open_files(spark, list_delivery(spark, str(tmp_path))), PRODUCT_FIELDS)
+    assert (values(rows, "product_id"), values(rows, "price")) == (["P9", "P10"], ["9", "10"])
+
+
 def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fact, tmp_path):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
 
