@@ -73,6 +73,7 @@ class LabelledSources:
         customers: DataFrame,
         products: DataFrame,
         uniqueness: Rule = entities.FIRST_PER_ORDER_ID,
+        described: bool = True,
     ) -> DataFrame:
         """Every order row with the verdict that these dimensions and this uniqueness rule give."""
         raw = self.raw.orders
@@ -80,4 +81,5 @@ class LabelledSources:
             # Spark scans a few megabytes in one task, but parsing them is work for several.
             # Dealt out by id, they need no second shuffle to find repeated orders.
             raw = raw.repartition(tidy("order_id"))
-        return entities.label_orders(raw, customers, products, self.synonyms.statuses, uniqueness)
+        statuses = self.synonyms.statuses
+        return entities.label_orders(raw, customers, products, statuses, uniqueness, described)

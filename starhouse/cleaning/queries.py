@@ -40,7 +40,12 @@ def clean_entity(
 ) -> Store:
     """A new store with the clean and the rejected rows of one entity."""
     cleaned = open_cleaned(spark, new_folder(spark, "cleaned"))
-    store_entity(getattr(label_sources(spark, data_dir, synonyms), entity.name), cleaned, entity)
+    sources = label_sources(spark, data_dir, synonyms)
+    if entity is ORDERS:
+        labelled = sources.orders_against(*sources.dimensions, described=False)
+    else:
+        labelled = getattr(sources, entity.name)
+    store_entity(labelled, cleaned, entity)
     cleaned.commit()
     return cleaned
 

@@ -192,3 +192,9 @@ def test_a_split_write_needs_no_sort_and_leaves_the_session_as_it_was(large, fac
     with patch.object(DataFrameWriter, "parquet", recording):
         Store(large, str(tmp_path), {}).write_split("both", fact, F.col("amount") < 9)
     assert min(seen) >= 2 and large.conf.get(setting, None) is None
+
+
+def test_cleaning_orders_alone_sets_the_doubtful_ones_apart(large, data_folder):
+    with writes_to("clean_orders") as written:
+        orders = clean_orders(large, data_folder("sf0.001")).count()
+    assert shuffled_rows(written[0], "amount") < orders
