@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.cleaning.queries import clean_entity, label_sources
+from starhouse.operators.frames import is_small
 from starhouse.operators.rules import accepted
 from starhouse.operators.sessions import sessionize
 from starhouse.plans.load import load, open_warehouse, order_month
@@ -99,7 +100,8 @@ def refresh_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     before = _replaced("daily_order_trend", sales.daily_totals(fact_before), trend_dir)
 
     warehouse = open_warehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.replace_keys(ORDERS.warehouse_table, (), fact_before, order_month())
+    small = is_small(fact_before)
+    warehouse.replace_keys(ORDERS.warehouse_table, (), fact_before, order_month(), gather=small)
     months_before = warehouse.parts(ORDERS.warehouse_table)
     load(clean_entity(spark, data_dir, ORDERS), warehouse, [ORDERS])
 

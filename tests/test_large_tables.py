@@ -198,3 +198,11 @@ def test_cleaning_orders_alone_sets_the_doubtful_ones_apart(large, data_folder):
     with writes_to("clean_orders") as written:
         orders = clean_orders(large, data_folder("sf0.001")).count()
     assert shuffled_rows(written[0], "amount") < orders
+
+
+def test_a_trend_refresh_gathers_no_month_of_a_large_fact(spark, large, data_folder):
+    with writes_to("fact_orders") as written:
+        refreshed = refresh_daily_trend(large, data_folder("awkward"))
+    plans = [rows._jdf.queryExecution().analyzed().toString() for rows in written]
+    assert ["Rebalance" in plan for plan in plans] == [False, False]
+    assert bag(refreshed) == bag(refresh_daily_trend(spark, data_folder("awkward")))
