@@ -133,9 +133,10 @@ def _merge_by_month(offered: DataFrame, stored: DataFrame, warehouse: Store) ->
     """
     table, small = ORDERS.warehouse_table, is_small(stored) and is_small(offered)
     if not (warehouse.parts(table) and warehouse.is_divided(table)):
-        months = {part.key for part in warehouse.parts(table)}
-        merged = upsert(stored, offered, ORDERS.unique)
-        warehouse.replace_keys(table, months, merged, order_month(), gather=small)
+        months, keys = {part.key for part in warehouse.parts(table)}, ORDERS.unique
+        with scratch_scope(warehouse.spark, "offered-orders"):
+            merged = _upsert_orders(stored, offered) if months else upsert(stored, offered, keys)
+            warehouse.replace_keys(table, months, merged, order_month(), gather=small)
         return
     with scratch_scope(warehouse.spark, "changed-orders"):
         differing = real_changes(stored, offered, ORDERS.record_key, order_month())

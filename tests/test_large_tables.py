@@ -206,3 +206,15 @@ def test_a_trend_refresh_gathers_no_month_of_a_large_fact(spark, large, data_fol
     plans = [rows._jdf.queryExecution().analyzed().toString() for rows in written]
     assert ["Rebalance" in plan for plan in plans] == [False, False]
     assert bag(refreshed) == bag(refresh_daily_trend(spark, data_folder("awkward")))
+
+
+def test_stored_orders_that_stay_are_not_shuffled_by_a_load(large, fact, tmp_path):
+    warehouse = open_warehouse(large, str(tmp_path / "warehouse"))
+    warehouse.replace("fact_orders", fact)
+    offered = fact.where("order_id = 'O7'").replace({"C2": "C3"})
+    cleaned = open_cleaned(large, str(tmp_path / "cleaned"))
+    cleaned.replace("clean_orders", offered.selectExpr("*", "1 AS row_no", "'f' AS source_file"))
+    with writes_to("fact_orders") as written, patch("starhouse.plans.load.scratch_scope"):
+        load(cleaned, warehouse, [ORDERS])
+    assert shuffled_rows(written[0], "amount") < ROWS / 10
+    assert bag(warehouse.read("fact_orders")) == bag(fact.replace({"C2": "C3"}))
